@@ -45,3 +45,26 @@ def cycles(course: DataFrame) -> DataFrame:
 
 def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
     return cycles(Tables(spark, root).course)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+_WALK_CTE = """
+edges AS (
+  SELECT id, prerequisite_course_id AS nxt FROM course
+  WHERE prerequisite_course_id IN (SELECT id FROM course)),
+walk AS (
+  SELECT id AS origin, nxt AS cur, 1 AS depth, least(id, nxt) AS low FROM edges
+  UNION ALL
+  SELECT w.origin, e.nxt, w.depth + 1, least(w.low, e.nxt)
+  FROM walk w JOIN edges e ON e.id = w.cur
+  WHERE w.cur <> w.origin AND w.depth < (SELECT count(*) FROM course))"""
+
+PREREQUISITE_CLOSURE_SQL = f"""WITH RECURSIVE {_WALK_CTE}
+SELECT origin AS course_id, cur AS required_course_id, min(depth)::INTEGER AS depth
+FROM walk GROUP BY ALL"""
+
+PREREQUISITE_CYCLES_SQL = f"""WITH RECURSIVE {_WALK_CTE}
+SELECT origin AS course_id, min(depth)::INTEGER AS cycle_length, arg_min(low, depth) AS cycle_min_id
+FROM walk WHERE cur = origin GROUP BY origin"""

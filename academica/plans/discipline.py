@@ -174,3 +174,54 @@ def write_warn_then_suspend(spark: SparkSession, root: str, store_root: str,
         "student": (REPLACE, suspend(students, chosen)),
         "audit_trail": (APPEND, audit_rows),
     }, when=as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+_WARNINGS_CTE = """
+new_warnings AS (
+  SELECT r.student_id, count(*)::BIGINT AS fail_count,
+         concat('fail in', count(*), 'course') AS warning_reason,
+         TIMESTAMP '2025-01-01 00:00:00' AS warning_date
+  FROM (SELECT DISTINCT * FROM exam_result WHERE status = 'FAIL') e
+  JOIN registration r ON r.id = e.registration_id
+  GROUP BY r.student_id HAVING count(*) >= 2)"""
+
+_CANDIDATES_CTE = """
+candidates AS (
+  SELECT w.student_id, s.academic_status AS old_status, w.warnings, w.latest_warning
+  FROM (SELECT student_id, count(*)::BIGINT AS warnings, max(warning_date) AS latest_warning
+        FROM student_warning WHERE student_id IS NOT NULL
+        GROUP BY student_id HAVING count(*) >= 3) w
+  JOIN student s ON s.id = w.student_id)"""
+
+WARNING_ISSUANCE_SQL = f"WITH {_WARNINGS_CTE} SELECT * FROM new_warnings"
+
+SUSPENSION_CANDIDATES_SQL = f"WITH {_CANDIDATES_CTE} SELECT * FROM candidates"
+
+STUDENT_SUSPENSION_SQL = f"""WITH {_CANDIDATES_CTE}
+SELECT s.id, s.name,
+       CASE WHEN c.student_id IS NOT NULL THEN 'Suspended' ELSE s.academic_status END
+         AS academic_status,
+       s.total_credits
+FROM student s LEFT JOIN candidates c ON c.student_id = s.id"""
+
+SUSPENSION_AUDIT_SQL = f"""WITH {_CANDIDATES_CTE}
+SELECT student_id, old_status, (4 + row_number() OVER (ORDER BY student_id))::BIGINT AS audit_id,
+       'Student' AS table_name, 'UPDATE' AS operation,
+       strftime(latest_warning, '%Y-%m-%d %H:%M:%S') AS old_data,
+       '2025-01-01 00:00:00' AS new_data, TIMESTAMP '2025-01-01 00:00:00' AS logged_at
+FROM candidates"""
+
+WARN_THEN_SUSPEND_SQL = f"""WITH {_WARNINGS_CTE},
+enlarged AS (
+  SELECT student_id, warning_date FROM student_warning
+  UNION ALL SELECT student_id, warning_date FROM new_warnings),
+counted AS (
+  SELECT student_id, count(*)::BIGINT AS warnings, max(warning_date) AS latest_warning
+  FROM enlarged WHERE student_id IS NOT NULL GROUP BY student_id HAVING count(*) >= 3)
+SELECT c.student_id, s.academic_status AS old_status, c.warnings, c.latest_warning,
+       c.student_id IN (SELECT student_id FROM new_warnings WHERE student_id IS NOT NULL)
+         AS new_warning
+FROM counted c JOIN student s ON s.id = c.student_id"""

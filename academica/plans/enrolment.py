@@ -382,3 +382,83 @@ def write_strict_gate(spark: SparkSession, root: str, store_root: str,
         "registration": (APPEND, rows),
         "failed_batches": (APPEND, batches.filter(~F.col("committed"))),
     })
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+_GATE_CTE = """
+requests AS (SELECT DISTINCT ON (change_id) * FROM register_change WHERE op = 'INSERT'),
+passed AS (
+  SELECT DISTINCT r.student_id, r.course_id FROM registration r
+  WHERE r.id IN (SELECT registration_id FROM exam_result WHERE status = 'PASS')),
+judged AS (
+  SELECT q.change_id, q.registration_id, q.student_id, q.course_id, q.ts,
+         c.prerequisite_course_id,
+         CASE WHEN c.id IS NULL THEN 'UNKNOWN_COURSE'
+              WHEN c.prerequisite_course_id IS NULL THEN 'NO_PREREQUISITE'
+              WHEN EXISTS (SELECT 1 FROM passed p WHERE p.student_id = q.student_id
+                           AND p.course_id = c.prerequisite_course_id) THEN 'PREREQUISITE_MET'
+              ELSE 'PREREQUISITE_NOT_MET' END AS verdict
+  FROM requests q LEFT JOIN course c ON c.id = q.course_id),
+gated AS (
+  SELECT *, verdict IN ('NO_PREREQUISITE', 'PREREQUISITE_MET') AS eligible FROM judged)"""
+
+REGISTRATION_GATE_SQL = f"WITH {_GATE_CTE} SELECT * FROM gated"
+
+REGISTRATION_GATE_STRICT_SQL = f"""WITH {_GATE_CTE}
+SELECT CAST(ts AS DATE) AS batch_date, student_id, count(*)::BIGINT AS requests,
+       count_if(NOT eligible)::BIGINT AS rejected, count_if(NOT eligible) = 0 AS committed
+FROM gated GROUP BY ALL"""
+
+GATE_REJECTIONS_BY_COURSE_SQL = f"""WITH {_GATE_CTE}
+SELECT course_id, verdict, count(*)::BIGINT AS requests,
+       count(DISTINCT student_id)::BIGINT AS students
+FROM gated GROUP BY ALL"""
+
+REGISTER_CHANGE_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT ON (change_id) * FROM register_change),
+r AS (
+  SELECT *, CASE WHEN op IS NULL OR op NOT IN ('INSERT', 'DELETE', 'UPDATE') THEN 'UNKNOWN_OP'
+                 WHEN op IN ('DELETE', 'UPDATE') AND registration_id IS NULL
+                 THEN 'MISSING_TARGET' END AS reason
+  FROM d)
+SELECT change_id, op, registration_id, student_id, course_id, ts, reason IS NULL AS valid, reason
+FROM r"""
+
+REGISTRATION_ID_ASSIGNMENT_SQL = """
+WITH m AS (
+  SELECT coalesce(max(id), 0) AS top FROM (
+    SELECT id FROM registration UNION ALL SELECT registration_id FROM register_change)),
+needing AS (SELECT DISTINCT change_id FROM register_change
+            WHERE op = 'INSERT' AND registration_id IS NULL)
+SELECT change_id, (m.top + row_number() OVER (ORDER BY change_id))::BIGINT AS registration_id
+FROM needing, m"""
+
+REGISTRATION_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT ON (change_id) * FROM register_change
+           WHERE op IN ('INSERT', 'DELETE')),
+p AS (SELECT *, concat('STUDENT ID = ', student_id, ' ,COURCE ID = ', course_id) AS payload FROM d)
+SELECT change_id, change_id AS audit_id, 'Register' AS table_name,
+       CASE WHEN op = 'INSERT' THEN 'INSERTING' ELSE 'DELETING' END AS operation,
+       CASE WHEN op = 'DELETE' THEN payload END AS old_data,
+       CASE WHEN op = 'INSERT' THEN payload END AS new_data,
+       ts AS logged_at
+FROM p"""
+
+CHECK_DELETE_RESTRICT_SQL = """
+WITH d AS (SELECT DISTINCT change_id, registration_id FROM register_change
+           WHERE op = 'DELETE' AND registration_id IS NOT NULL)
+SELECT d.change_id, d.registration_id, count(DISTINCT e.id)::BIGINT AS blocking_results
+FROM d JOIN exam_result e ON e.registration_id = d.registration_id GROUP BY ALL"""
+
+COURSE_ENROLMENT_COUNTS_SQL = """
+SELECT course_id, count(*)::BIGINT AS registrations,
+       count(DISTINCT student_id)::BIGINT AS students
+FROM registration WHERE course_id IS NOT NULL GROUP BY course_id"""
+
+DUPLICATE_REGISTRATIONS_SQL = """
+SELECT student_id, course_id, count(*)::BIGINT AS registrations,
+       list_sort(list(id)) AS registration_ids
+FROM registration WHERE student_id IS NOT NULL AND course_id IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""

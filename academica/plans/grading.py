@@ -241,3 +241,82 @@ def write_grade_updates(spark: SparkSession, root: str, store_root: str,
         "exam_result": (REPLACE, apply_grade_updates(t.grade_update, t.exam_result)),
         "grade_update_verdict": (REPLACE, judge_batches(t.grade_update, t.exam_result)),
     })
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+_LOADED_CTE = """
+distinct_rows AS (SELECT DISTINCT * FROM exam_result),
+classified AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+         score IS NULL OR regexp_matches(score, '^ *$') AS blank,
+         CASE WHEN regexp_matches(score, '^ *(-?[0-9]+) *$')
+              THEN TRY_CAST(regexp_extract(score, '^ *(-?[0-9]+) *$', 1) AS INTEGER) END AS parsed
+  FROM distinct_rows),
+loaded AS (
+  SELECT id, registration_id, parsed AS score, grade, status FROM classified
+  WHERE versions = 1 AND (blank OR parsed IS NOT NULL)),
+lettered AS (
+  SELECT *, CASE WHEN score < 50 THEN 'F' WHEN score < 60 THEN 'C' WHEN score < 70 THEN 'D'
+                 WHEN score < 80 THEN 'B' WHEN score < 90 THEN 'B+' ELSE 'A+' END AS letter_grade
+  FROM loaded)"""
+
+EXAM_RESULT_LOAD_SQL = f"WITH {_LOADED_CTE} SELECT * FROM loaded"
+
+EXAM_RESULT_QUARANTINE_SQL = f"""WITH {_LOADED_CTE}
+SELECT id, registration_id, score, grade, status,
+       CASE WHEN versions > 1 THEN 'KEY_CONFLICT' ELSE 'BAD_SCORE' END AS reason
+FROM classified WHERE versions > 1 OR NOT (blank OR parsed IS NOT NULL)"""
+
+LETTER_GRADES_SQL = f"WITH {_LOADED_CTE} SELECT id, score, letter_grade FROM lettered"
+
+LETTER_GRADE_RULE_SQL = f"WITH {_LOADED_CTE} SELECT DISTINCT score, letter_grade FROM lettered"
+
+LETTER_GRADE_CHAR2_SQL = f"""WITH {_LOADED_CTE}
+SELECT DISTINCT score, rpad(letter_grade, 2, ' ') AS letter FROM lettered"""
+
+LETTER_GRADE_DISTRIBUTION_SQL = f"""WITH {_LOADED_CTE}
+SELECT r.course_id, l.letter_grade, count(*)::BIGINT AS results
+FROM lettered l JOIN registration r ON r.id = l.registration_id
+WHERE r.course_id IS NOT NULL GROUP BY ALL"""
+
+STUDENT_TRANSCRIPT_SQL = f"""WITH {_LOADED_CTE}
+SELECT r.student_id, s.name AS student_name, r.course_id, c.name AS course_name,
+       l.id AS result_id, l.score, l.letter_grade, l.status
+FROM lettered l JOIN registration r ON r.id = l.registration_id
+JOIN student s ON s.id = r.student_id JOIN course c ON c.id = r.course_id"""
+
+_ITEMS_CTE = """
+items AS (
+  SELECT batch_id, i::INTEGER AS pos, result_ids[i] AS result_id, grades[i] AS grade
+  FROM grade_update,
+       range(1, greatest(len(result_ids), len(grades)) + 1) AS t(i))"""
+
+GRADE_UPDATE_ITEMS_SQL = f"WITH {_ITEMS_CTE} SELECT * FROM items"
+
+CHECK_KEYS_EXIST_SQL = f"""WITH {_ITEMS_CTE}
+SELECT batch_id, pos, result_id FROM items
+WHERE result_id IS NOT NULL AND result_id NOT IN (SELECT id FROM exam_result)"""
+
+_JUDGED_CTE = f"""{_ITEMS_CTE},
+missing AS (
+  SELECT batch_id, list_sort(list(DISTINCT result_id)) AS ids FROM items
+  WHERE result_id IS NOT NULL AND result_id NOT IN (SELECT id FROM exam_result)
+  GROUP BY batch_id),
+judged AS (
+  SELECT g.batch_id, len(g.result_ids)::INTEGER AS items,
+         len(g.result_ids) = len(g.grades)
+           AND list_count(g.result_ids) = len(g.result_ids)
+           AND list_count(g.grades) = len(g.grades)
+           AND m.ids IS NULL AS committed,
+         coalesce(m.ids, []::BIGINT[]) AS missing_ids
+  FROM grade_update g LEFT JOIN missing m USING (batch_id))"""
+
+BULK_GRADE_UPDATE_SQL = f"WITH {_JUDGED_CTE} SELECT * FROM judged"
+
+GRADED_RESULTS_AFTER_UPDATES_SQL = f"""WITH {_JUDGED_CTE},
+applied AS (
+  SELECT i.*, row_number() OVER (PARTITION BY result_id ORDER BY i.batch_id DESC, pos DESC) AS rn
+  FROM items i JOIN judged j USING (batch_id) WHERE j.committed)
+SELECT result_id AS id, grade AS final_grade, batch_id AS last_batch_id FROM applied WHERE rn = 1"""

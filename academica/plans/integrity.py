@@ -141,3 +141,59 @@ def write_landing(spark: SparkSession, root: str, store_root: str,
         outputs[name] = (REPLACE, good)
         outputs[f"{name}_quarantine"] = (REPLACE, bad)
     return TableStore(spark, store_root).run(make_run_id("load", run_name), outputs)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+def _not_null_sql() -> str:
+    parts = []
+    for name, cols in REQUIRED.items():
+        for c in cols:
+            blank = f" OR CAST({c} AS VARCHAR) = ''" if c not in ("id",) else ""
+            parts.append(f"SELECT DISTINCT '{name}' AS table_name, '{c}' AS column_name, "
+                         f"id AS row_id FROM (SELECT DISTINCT * FROM {name}) "
+                         f"WHERE {c} IS NULL{blank}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _primary_key_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, {key} AS key_value, count(*)::BIGINT AS rows "
+        f"FROM {name} GROUP BY {key} HAVING count(*) > 1 OR {key} IS NULL"
+        for name, key in PRIMARY_KEYS.items())
+
+
+def _foreign_key_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT DISTINCT '{child}' AS child_table, '{col}' AS child_column, c.id AS child_id, "
+        f"c.{col} AS missing_value FROM {child} c "
+        f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent})"
+        for child, col, parent, key in FOREIGN_KEYS)
+
+
+def _length_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT DISTINCT '{name}' AS table_name, '{c}' AS column_name, id AS row_id, "
+        f"octet_length(encode({c}))::INTEGER AS byte_length FROM {name} "
+        f"WHERE octet_length(encode({c})) > {limit}"
+        for name, limits in BYTE_LIMITS.items() for c, limit in limits.items())
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_PRIMARY_KEY_SQL = _primary_key_sql()
+CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
+CHECK_LENGTH_SQL = _length_sql()
+
+INTEGRITY_REPORT_SQL = (
+    "WITH coverage(table_name, check_name) AS (VALUES "
+    + ", ".join(f"('{t}', '{c}')" for t, c in COVERAGE) + "),\n"
+    f"nn AS ({CHECK_NOT_NULL_SQL}),\npk AS ({CHECK_PRIMARY_KEY_SQL}),\n"
+    f"fk AS ({CHECK_FOREIGN_KEY_SQL}),\nln AS ({CHECK_LENGTH_SQL}),\n"
+    "counted AS (\n"
+    "  SELECT table_name, 'not_null' AS check_name FROM nn\n"
+    "  UNION ALL SELECT table_name, 'primary_key' FROM pk\n"
+    "  UNION ALL SELECT child_table, 'foreign_key' FROM fk\n"
+    "  UNION ALL SELECT table_name, 'length' FROM ln)\n"
+    "SELECT v.table_name, v.check_name, count(c.table_name)::BIGINT AS violations\n"
+    "FROM coverage v LEFT JOIN counted c USING (table_name, check_name) GROUP BY ALL")

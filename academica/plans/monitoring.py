@@ -170,3 +170,99 @@ def locked_account_sessions(spark: SparkSession, root: str) -> DataFrame:
                                                           "username", "left_semi")
     return (_user_sessions(sessions).join(closed, "username")
             .select("username", "account_status", "sessions", "first_seen", "last_seen"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+BLOCKED_SESSIONS_SQL = """
+SELECT DISTINCT * FROM session_snapshot WHERE blocking_session IS NOT NULL"""
+
+WAITING_SESSIONS_SQL = """
+SELECT DISTINCT s.snapshot_ts, s.inst_id, s.sid, s.serial, s.status, s.username
+FROM session_snapshot s
+WHERE EXISTS (SELECT 1 FROM session_snapshot w
+              WHERE w.blocking_session IS NOT NULL AND w.snapshot_ts = s.snapshot_ts
+                AND w.inst_id = s.inst_id AND w.sid = s.sid)"""
+
+BLOCKER_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM session_snapshot),
+w AS (SELECT snapshot_ts, inst_id, blocking_session AS sid, count(*)::BIGINT AS waiters
+      FROM d WHERE blocking_session IS NOT NULL GROUP BY ALL)
+SELECT w.snapshot_ts, w.inst_id, w.sid, d.serial, d.status, d.username,
+       d.sid IS NOT NULL AS present, w.waiters
+FROM w LEFT JOIN d ON d.snapshot_ts = w.snapshot_ts AND d.inst_id = w.inst_id AND d.sid = w.sid"""
+
+ROOT_BLOCKERS_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM session_snapshot),
+waits AS (SELECT snapshot_ts, inst_id, sid, blocking_session FROM d
+          WHERE blocking_session IS NOT NULL),
+walk AS (
+  SELECT snapshot_ts, inst_id, sid, blocking_session AS cur, 1 AS hops FROM waits
+  UNION ALL
+  SELECT k.snapshot_ts, k.inst_id, k.sid, w.blocking_session, k.hops + 1
+  FROM walk k JOIN waits w ON w.snapshot_ts = k.snapshot_ts AND w.inst_id = k.inst_id
+                          AND w.sid = k.cur
+  WHERE k.hops <= 200),
+heads AS (
+  SELECT k.* FROM walk k
+  WHERE NOT EXISTS (SELECT 1 FROM waits w WHERE w.snapshot_ts = k.snapshot_ts
+                    AND w.inst_id = k.inst_id AND w.sid = k.cur))
+SELECT w.snapshot_ts, w.inst_id, w.sid, h.cur AS root_sid, h.hops::INTEGER AS hops,
+       h.cur IS NULL AS in_cycle
+FROM waits w LEFT JOIN heads h ON h.snapshot_ts = w.snapshot_ts AND h.inst_id = w.inst_id
+                              AND h.sid = w.sid"""
+
+DEADLOCK_CYCLES_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM session_snapshot),
+edges AS (
+  SELECT a.snapshot_ts, a.inst_id, a.sid, a.blocking_session AS nxt FROM d a
+  WHERE a.blocking_session IS NOT NULL AND EXISTS (
+    SELECT 1 FROM d b WHERE b.snapshot_ts = a.snapshot_ts AND b.inst_id = a.inst_id
+                        AND b.sid = a.blocking_session)),
+walk AS (
+  SELECT snapshot_ts, inst_id, sid, nxt AS cur, 1 AS steps, least(sid, nxt) AS low FROM edges
+  UNION ALL
+  SELECT k.snapshot_ts, k.inst_id, k.sid, e.nxt, k.steps + 1, least(k.low, e.nxt)
+  FROM walk k JOIN edges e ON e.snapshot_ts = k.snapshot_ts AND e.inst_id = k.inst_id
+                          AND e.sid = k.cur
+  WHERE k.cur <> k.sid AND k.steps <= 200)
+SELECT snapshot_ts, inst_id, sid, min(steps)::INTEGER AS cycle_size,
+       arg_min(low, steps) AS cycle_min_sid
+FROM walk WHERE cur = sid GROUP BY ALL"""
+
+PRIVILEGES_OF_SQL = """
+SELECT DISTINCT grantee, privilege, admin_option FROM privilege_grant
+WHERE grantee = 'APP_BATCH'"""
+
+HAS_PRIVILEGE_SQL = """
+SELECT DISTINCT grantee, privilege, admin_option FROM privilege_grant
+WHERE grantee = 'APP_BATCH' AND privilege = 'CREATE SESSION'"""
+
+ACCOUNT_STATUS_SQL = """
+SELECT username, account_status FROM db_account WHERE username = 'APP_BATCH'"""
+
+PRIVILEGE_REPORT_SQL = """
+WITH g AS (SELECT DISTINCT grantee, privilege, admin_option FROM privilege_grant),
+p AS (
+  SELECT grantee, list_sort(list(DISTINCT privilege)) AS privileges,
+         coalesce(list_sort(list(DISTINCT privilege) FILTER (WHERE admin_option = 'YES')),
+                  []::VARCHAR[]) AS admin_privileges
+  FROM g GROUP BY grantee)
+SELECT p.grantee, p.privileges, p.admin_privileges, a.account_status
+FROM p LEFT JOIN db_account a ON a.username = p.grantee"""
+
+SESSIONS_WITHOUT_CREATE_SESSION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM session_snapshot WHERE username IS NOT NULL)
+SELECT username, count(*)::BIGINT AS sessions, min(snapshot_ts) AS first_seen,
+       max(snapshot_ts) AS last_seen
+FROM d WHERE username NOT IN (
+  SELECT grantee FROM privilege_grant WHERE privilege = 'CREATE SESSION')
+GROUP BY username"""
+
+LOCKED_ACCOUNT_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM session_snapshot)
+SELECT a.username, a.account_status, count(*)::BIGINT AS sessions,
+       min(d.snapshot_ts) AS first_seen, max(d.snapshot_ts) AS last_seen
+FROM d JOIN db_account a ON a.username = d.username
+WHERE a.account_status <> 'OPEN' GROUP BY ALL"""

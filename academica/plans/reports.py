@@ -136,3 +136,39 @@ def students_named(student: DataFrame, name: str) -> DataFrame:
 
 def student_lookup_by_name(spark: SparkSession, root: str, name: str = "") -> DataFrame:
     return students_named(Tables(spark, root).student, name)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each statement states a job's result over the raw tables, for comparison in tests.
+
+_REPORT_CTE = """
+report AS (
+  SELECT r.course_id, r.student_id, e.id AS result_id, e.grade, e.status
+  FROM (SELECT DISTINCT * FROM exam_result) e JOIN registration r ON r.id = e.registration_id
+  WHERE r.course_id IS NOT NULL)"""
+
+COURSE_REPORT_SQL = f"WITH {_REPORT_CTE} SELECT * FROM report"
+
+COURSE_REPORT_FOR_COURSE_SQL = f"WITH {_REPORT_CTE} SELECT * FROM report WHERE course_id = 2"
+
+COURSE_SUMMARY_SQL = f"""WITH {_REPORT_CTE}
+SELECT course_id, count_if(status = 'PASS')::BIGINT AS pass_count,
+       (count(*) - count_if(status = 'PASS'))::BIGINT AS fail_count
+FROM report GROUP BY course_id"""
+
+COURSE_SUMMARY_FOR_COURSE_SQL = f"""WITH {_REPORT_CTE}
+SELECT 2::BIGINT AS course_id, count_if(status = 'PASS')::BIGINT AS pass_count,
+       (count(*) - count_if(status = 'PASS'))::BIGINT AS fail_count
+FROM report WHERE course_id = 2"""
+
+EXAM_SCHEDULE_SQL = """
+SELECT e.id AS exam_id, c.name AS course_name, e.exam_date, e.exam_type
+FROM exam e JOIN course c ON c.id = e.course_id"""
+
+STUDENT_EXAM_TIMETABLE_SQL = """
+SELECT DISTINCT r.student_id, e.id AS exam_id, e.course_id, c.name AS course_name,
+       e.exam_date, e.exam_type
+FROM registration r JOIN exam e ON e.course_id = r.course_id JOIN course c ON c.id = e.course_id
+WHERE r.student_id IS NOT NULL"""
+
+STUDENT_LOOKUP_BY_NAME_SQL = "SELECT * FROM student WHERE name = ''"
