@@ -6,15 +6,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from academica.plans.enrolment import GATE_COLUMNS, audit_rows, judge_requests
+from academica.plans.enrolment import GATE_COLUMNS, audit_rows, judge_requests, merge_changes
 from academica.plans.monitoring import SESSION_COLUMNS
 from academica.session import checkpoint_root
-from academica.sources.schemas import SCHEMAS
+from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
+from academica.sources.store import APPEND, REPLACE, TableStore
 from academica.sources.tables import Tables, stream_table, table_path
 
 
+# Audit rows as the streaming merge stores them: keyed by the change they record.
+AUDIT_WITH_CHANGE = T.StructType([T.StructField("change_id", T.LongType())] + AUDIT_TRAIL.fields)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
@@ -94,10 +100,9 @@ def registration_gate_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_registration_gate(spark, table_path(root, "register_change"), root,
                                     f"{base}/out", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
-    schema = GATE_COLUMNS
     return (spark.read.parquet(f"{base}/out/accepted")
             .unionByName(spark.read.parquet(f"{base}/out/rejected"))
-            .select(*schema))
+            .select(*GATE_COLUMNS))
 
 
 def registration_audit_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +122,64 @@ def blocked_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
                                          available_now=True)
     query.awaitTermination()
     return spark.read.schema(SCHEMAS["session_snapshot"]).parquet(f"{base}/out")
+
+
+# ---------------------------------------------------------------- registration merge
+
+def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
+                             store_root: str, checkpoint: str, available_now: bool = False,
+                             interval: str = "1 minute",
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the registration table current from the change feed.
+
+    Each micro-batch (1) appends its new, de-duplicated changes to a change log
+    and (2) derives the registration table from the base table in
+    ``lookup_root`` and the whole log with ``merge_changes``, then (3) commits
+    the new table version, the audit rows of changes not audited before, and
+    the log portion as one run of the table store, keyed by the batch id.
+
+    The store's commit makes the three changes visible together, so readers
+    always see a consistent table; a replayed batch finds its run committed and
+    does nothing.  Deriving from the whole log keeps the result identical to the
+    batch merge however the feed is split, because new registration ids depend
+    on the largest id named anywhere in the feed, which is only known once the
+    feed has been read.
+    """
+    changes = (stream_table(spark, source, "register_change", max_files_per_trigger)
+               .dropDuplicates(["change_id"]))
+    store_schema = SCHEMAS["register_change"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        store = TableStore(session, store_root)
+        run = f"batch-{batch_id}"
+        if store.is_committed(run):
+            return
+        t = Tables(session, lookup_root)
+        logged = store.read("change_log", store_schema)
+        new = batch.select(*store_schema.fieldNames()).join(
+            logged.select("change_id"), "change_id", "left_anti")
+        store.stage(run, "change_log", new)
+        feed = logged.unionByName(session.read.schema(store_schema).parquet(
+            store.folder("change_log", run)))
+        table, audit, _ = merge_changes(feed, t.registration, t.course, t.exam_result)
+        audited = store.read("audit_trail", AUDIT_WITH_CHANGE)
+        fresh = audit.join(audited.select("change_id"), "change_id", "left_anti")
+        store.stage(run, "registration", table)
+        store.stage(run, "audit_trail", fresh.select(*AUDIT_WITH_CHANGE.fieldNames()))
+        store.commit(run, {"change_log": APPEND, "registration": REPLACE,
+                           "audit_trail": APPEND})
+
+    writer = (changes.writeStream.foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def registration_merge_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming merge over the whole register_change table; return the table."""
+    base = _scratch(spark, "registration_merge_stream")
+    query = start_registration_merge(spark, table_path(root, "register_change"), root,
+                                     f"{base}/store", f"{base}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return TableStore(spark, f"{base}/store").read(
+        "registration", SCHEMAS["registration"], Tables(spark, root).registration)
