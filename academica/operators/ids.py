@@ -27,19 +27,26 @@ def _range_of(key: Column, bounds: list) -> Column:
 
 
 def assign_ids(df: DataFrame, order_by: list[str], id_col: str,
-               start: int | Column = 1, num_ranges: int | None = None) -> DataFrame:
+               start: int | Column = 1, num_ranges: int | None = None,
+               bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending ``order_by`` order (NULLs first).
 
     ``order_by`` must be unique per row for the numbering to be repeatable; its
     first column must be numeric, since the ranges are cut on it.  ``start`` is
     an int or a Column such as a scalar subquery.
+
+    The range bounds only balance the work: any bounds give the same numbers.
+    ``bounds_from`` may name a cheaper DataFrame with the same first column
+    (such as the raw table ``df`` was derived from) to take them from, so the
+    quantile pass does not run ``df``'s whole plan.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = order_by[0]
     probs = [i / n for i in range(1, n)]
+    sample = bounds_from if bounds_from is not None else df
     # n-1 quantiles of one column: a bounded list brought to the driver once.
-    bounds = sorted(set(df.approxQuantile(first, probs, 0.001))) if n > 1 else []
+    bounds = sorted(set(sample.approxQuantile(first, probs, 0.001))) if n > 1 else []
     keys = [F.col(c) for c in order_by]
     ranged = df.withColumn("_range", _range_of(F.col(first), bounds))
     local = ranged.withColumn(

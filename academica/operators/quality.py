@@ -20,16 +20,19 @@ def check_not_null(df: DataFrame, table: str, cols: list[str], key: str = "id")
     """(table_name, column_name, row_id) for each row and required column that is missing.
 
     Missing means NULL, or a string of length 0; blanks count as a value.
-    Exact repeated rows report once.
+    Exact repeated rows report once; distinct rows sharing an id report each.
+    Offending rows are filtered first and only they are de-duplicated, so the
+    shuffle carries the violations, not the table.
     """
-    rows = df.select(*{key, *cols}).dropDuplicates()
     types = dict(df.dtypes)
-    parts = []
+    parts, any_missing = [], F.lit(False)
     for c in cols:
         missing = F.col(c).isNull()
         if types[c] == "string":
             missing = missing | (F.length(c) == 0)
         parts.append(F.when(missing, F.lit(c)))
+        any_missing = any_missing | missing
+    rows = df.filter(any_missing).dropDuplicates()
     # One row per (row, missing column): explode the array of missing names.
     return (rows.select(F.col(key).alias("row_id"),
                         F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull()))
@@ -52,13 +55,14 @@ def check_foreign_key(child: DataFrame, child_table: str, column: str, parent: D
                       parent_key: str = "id", child_key: str = "id") -> DataFrame:
     """(child_table, child_column, child_id, missing_value) for dangling references.
 
-    NULL references pass.  Exact repeated child rows report once.
+    NULL references pass.  Exact repeated child rows report once; only the
+    dangling rows are de-duplicated, after the anti join.
     """
-    refs = (child.filter(F.col(column).isNotNull())
-            .select(F.col(child_key).alias("child_id"), F.col(column).alias("missing_value"))
-            .dropDuplicates())
-    keys = parent.select(F.col(parent_key).alias("missing_value"))
-    return (refs.join(keys, "missing_value", "left_anti")
+    keys = parent.select(F.col(parent_key).alias(column))
+    dangling = (child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+                .dropDuplicates())
+    return (dangling.select(F.col(child_key).alias("child_id"),
+                            F.col(column).alias("missing_value"))
             .select(F.lit(child_table).alias("child_table"),
                     F.lit(column).alias("child_column"), "child_id", "missing_value"))
 
@@ -68,10 +72,13 @@ def check_length(df: DataFrame, table: str, limits: dict[str, int], key: str = "
     """(table_name, column_name, row_id, byte_length) for text over its UTF-8 byte limit.
 
     Bytes, not characters: 128 two-byte characters exceed a 255-byte limit.
-    NULL passes; exact repeated rows report once.
+    NULL passes; exact repeated rows report once (only offending rows are
+    de-duplicated).
     """
-    cols = list(limits)
-    rows = df.select(key, *cols).dropDuplicates()
+    over = F.lit(False)
+    for c, limit in limits.items():
+        over = over | F.coalesce(F.octet_length(c) > limit, F.lit(False))
+    rows = df.filter(over).dropDuplicates()
     parts = [F.when(F.octet_length(c) > limit,
                     F.struct(F.lit(c).alias("column_name"),
                              F.octet_length(c).alias("byte_length")))

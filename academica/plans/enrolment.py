@@ -162,7 +162,8 @@ def new_registration_ids(register_change: DataFrame, registration: DataFrame) ->
     top = F.coalesce(used.agg(F.max("id")).scalar(), F.lit(0))
     needing = insert_requests(register_change).filter(F.col("registration_id").isNull())
     return assign_ids(needing.select("change_id"), ["change_id"], "registration_id",
-                      start=top + F.lit(1))
+                      start=top + F.lit(1),
+                      bounds_from=register_change.filter(F.col("registration_id").isNull()))
 
 
 def registration_id_assignment(spark: SparkSession, root: str) -> DataFrame:
@@ -268,15 +269,23 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     exist at that point change nothing (UNKNOWN_ID).
     """
     valid = validate_changes(register_change).filter("valid").drop("valid", "reason")
-    verdicts = judge_requests(valid.filter(F.col("op") == "INSERT"), course, registration,
-                              exam_result).select("change_id", "eligible", "verdict")
-    new_ids = new_registration_ids(register_change, registration).withColumnRenamed(
-        "registration_id", "_new_id")
-    events = (valid.join(verdicts, "change_id", "left")
-              .join(new_ids, "change_id", "left")
-              .select("change_id", "op", "student_id", "course_id", "ts", "verdict",
-                      F.coalesce("eligible", F.lit(False)).alias("eligible"),
-                      F.coalesce("registration_id", "_new_id").alias("id")))
+    judged = judge_requests(valid.filter(F.col("op") == "INSERT"), course, registration,
+                            exam_result)
+    # Inserts without an id are numbered in place (no join back on change_id).
+    used = (registration.select("id")
+            .unionByName(register_change.select(F.col("registration_id").alias("id"))))
+    top = F.coalesce(used.agg(F.max("id")).scalar(), F.lit(0))
+    numbered = assign_ids(judged.filter(F.col("registration_id").isNull()).drop(
+        "registration_id"), ["change_id"], "registration_id", start=top + F.lit(1),
+        bounds_from=register_change.filter(F.col("registration_id").isNull()))
+    others = valid.filter(F.col("op") != "INSERT").select(
+        *valid.columns, F.lit(None).cast("string").alias("verdict"),
+        F.lit(False).alias("eligible"))
+    columns = ["change_id", "op", "student_id", "course_id", "ts", "verdict", "eligible",
+               F.col("registration_id").alias("id")]
+    events = (judged.filter(F.col("registration_id").isNotNull()).select(*columns)
+              .unionByName(numbered.select(*columns))
+              .unionByName(others.select(*columns)))
     restricted = (exam_result.filter(F.col("registration_id").isNotNull())
                   .select(F.col("registration_id").alias("id")).distinct()
                   .withColumn("_restricted", F.lit(True)))

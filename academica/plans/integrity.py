@@ -26,8 +26,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _suspects(t: Tables, name: str) -> DataFrame:
+    """Distinct rows of ``name`` that miss a required value or break a byte limit.
+
+    The not-null and length checks both start from this set, so each table's
+    offending rows are shuffled once; the rest of the table is only scanned.
+    """
+    df = getattr(t, name)
+    types = dict(df.dtypes)
+    bad = F.lit(False)
+    for c in REQUIRED.get(name, []):
+        bad = bad | F.col(c).isNull()
+        if types[c] == "string":
+            bad = bad | (F.length(c) == 0)
+    for c, limit in BYTE_LIMITS.get(name, {}).items():
+        bad = bad | F.coalesce(F.octet_length(c) > limit, F.lit(False))
+    return df.filter(bad).dropDuplicates()
+
+
 def not_null_violations(t: Tables) -> DataFrame:
-    return _union([check_not_null(getattr(t, name), name, cols)
+    return _union([check_not_null(_suspects(t, name), name, cols)
                    for name, cols in REQUIRED.items()])
 
 
@@ -42,7 +60,7 @@ def foreign_key_violations(t: Tables) -> DataFrame:
 
 
 def length_violations(t: Tables) -> DataFrame:
-    return _union([check_length(getattr(t, name), name, limits)
+    return _union([check_length(_suspects(t, name), name, limits)
                    for name, limits in BYTE_LIMITS.items()])
 
 
@@ -151,7 +169,7 @@ def _not_null_sql() -> str:
     for name, cols in REQUIRED.items():
         for c in cols:
             blank = f" OR CAST({c} AS VARCHAR) = ''" if c not in ("id",) else ""
-            parts.append(f"SELECT DISTINCT '{name}' AS table_name, '{c}' AS column_name, "
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS column_name, "
                          f"id AS row_id FROM (SELECT DISTINCT * FROM {name}) "
                          f"WHERE {c} IS NULL{blank}")
     return "\nUNION ALL\n".join(parts)
@@ -166,16 +184,16 @@ def _primary_key_sql() -> str:
 
 def _foreign_key_sql() -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT DISTINCT '{child}' AS child_table, '{col}' AS child_column, c.id AS child_id, "
-        f"c.{col} AS missing_value FROM {child} c "
+        f"SELECT '{child}' AS child_table, '{col}' AS child_column, c.id AS child_id, "
+        f"c.{col} AS missing_value FROM (SELECT DISTINCT * FROM {child}) c "
         f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent})"
         for child, col, parent, key in FOREIGN_KEYS)
 
 
 def _length_sql() -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT DISTINCT '{name}' AS table_name, '{c}' AS column_name, id AS row_id, "
-        f"octet_length(encode({c}))::INTEGER AS byte_length FROM {name} "
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, id AS row_id, "
+        f"octet_length(encode({c}))::INTEGER AS byte_length FROM (SELECT DISTINCT * FROM {name}) "
         f"WHERE octet_length(encode({c})) > {limit}"
         for name, limits in BYTE_LIMITS.items() for c, limit in limits.items())
 
