@@ -225,3 +225,21 @@ SELECT c.student_id, s.academic_status AS old_status, c.warnings, c.latest_warni
        c.student_id IN (SELECT student_id FROM new_warnings WHERE student_id IS NOT NULL)
          AS new_warning
 FROM counted c JOIN student s ON s.id = c.student_id"""
+
+
+def write_suspensions(spark: SparkSession, root: str, store_root: str,
+                      as_of: dt.datetime = AS_OF) -> bool:
+    """Rewrite the student table with suspensions and append their audit rows, as one run."""
+    t = Tables(spark, root)
+    store = TableStore(spark, store_root)
+    students = store.read("student", SCHEMAS["student"], t.student)
+    warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
+    audit = store.read("audit_trail", AUDIT_TRAIL)
+    chosen = candidates(students, warnings)
+    first = F.coalesce(audit.agg(F.max("audit_id")).scalar() + F.lit(1),
+                       F.lit(FIRST_SUSPENSION_AUDIT_ID))
+    rows = suspension_audit_rows(chosen, as_of, first).select(*AUDIT_TRAIL.fieldNames())
+    return store.run(make_run_id("suspension", as_of.isoformat()), {
+        "student": (REPLACE, suspend(students, chosen)),
+        "audit_trail": (APPEND, rows),
+    }, when=as_of)

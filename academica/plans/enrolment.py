@@ -289,6 +289,18 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     restricted = (exam_result.filter(F.col("registration_id").isNotNull())
                   .select(F.col("registration_id").alias("id")).distinct()
                   .withColumn("_restricted", F.lit(True)))
+    # Changes to ids that are neither in the table nor inserted by an accepted
+    # request change nothing.  They are settled by an anti join, which adaptive
+    # execution can split when one id is very frequent, and never reach the
+    # per-id window below.
+    live_ids = (registration.select("id")
+                .unionByName(events.filter((F.col("op") == "INSERT") & F.col("eligible"))
+                             .select("id"))
+                .distinct())
+    dead = (events.join(live_ids, "id", "left_anti")
+            .withColumn("outcome", F.when(F.col("op") == "INSERT", F.lit("NOT_ELIGIBLE"))
+                        .otherwise(F.lit("UNKNOWN_ID"))))
+    events = events.join(live_ids, "id", "left_semi")
     initial = registration.select("id", F.struct("student_id", "course_id").alias("_init"))
     ev = (events.join(initial, "id", "left").join(restricted, "id", "left")
           .withColumn("_existed", F.col("_init").isNotNull())
@@ -336,8 +348,9 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
                        .otherwise(F.col("student_id")),
                        F.when(F.col("op") == "DELETE", F.col("_current.course_id"))
                        .otherwise(F.col("course_id")))
-    outcomes = ev.select("change_id", "op", F.col("id").alias("registration_id"), "student_id",
-                         "course_id", "ts", "verdict", "outcome")
+    outcome_cols = ["change_id", "op", F.col("id").alias("registration_id"), "student_id",
+                    "course_id", "ts", "verdict", "outcome"]
+    outcomes = ev.select(*outcome_cols).unionByName(dead.select(*outcome_cols))
     return new_table, audit, outcomes
 
 
@@ -471,3 +484,14 @@ SELECT student_id, course_id, count(*)::BIGINT AS registrations,
        list_sort(list(id)) AS registration_ids
 FROM registration WHERE student_id IS NOT NULL AND course_id IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2"""
+
+
+def write_change_validation(spark: SparkSession, root: str, store_root: str,
+                            run_name: str = "feed") -> bool:
+    """Write valid changes to one table and invalid rows, with their reason, to a quarantine."""
+    checked = register_change_validation(spark, root)
+    store = TableStore(spark, store_root)
+    return store.run(make_run_id("register_change_validation", run_name), {
+        "register_change_valid": (APPEND, checked.filter("valid").drop("valid", "reason")),
+        "register_change_quarantine": (APPEND, checked.filter(~F.col("valid")).drop("valid")),
+    })

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from academica.operators.ids import run_id as make_run_id
 from academica.operators.quality import (check_foreign_key, check_length, check_not_null,
-                                         check_primary_key)
+                                         check_primary_key, fail_if_any)
 from academica.sources.schemas import BYTE_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED
 from academica.sources.store import REPLACE, TableStore
 from academica.sources.tables import Tables
@@ -161,6 +161,23 @@ def write_landing(spark: SparkSession, root: str, store_root: str,
     return TableStore(spark, store_root).run(make_run_id("load", run_name), outputs)
 
 
+def write_checked(spark: SparkSession, root: str, store_root: str,
+                  run_name: str = "checked") -> bool:
+    """Write every record table only when no integrity check finds a violation.
+
+    Raises ``IntegrityError`` (and writes nothing) on the first check that
+    returns rows; each check is one action that stops at its first row.
+    """
+    t = Tables(spark, root)
+    for what, rows in (("not_null", not_null_violations(t)),
+                       ("primary_key", primary_key_violations(t)),
+                       ("foreign_key", foreign_key_violations(t)),
+                       ("length", length_violations(t))):
+        fail_if_any(rows, what)
+    outputs = {name: (REPLACE, getattr(t, name)) for name in PRIMARY_KEYS}
+    return TableStore(spark, store_root).run(make_run_id("checked", run_name), outputs)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 

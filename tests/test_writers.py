@@ -102,3 +102,32 @@ def test_gate_and_landing_writers(spark, small_dir, scratch):
     assert grading.write_exam_result_load(spark, small_dir, f"{scratch}/load")
     assert enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit")
     assert not enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit")
+
+
+def test_change_validation_writer_splits_feed(spark, small_dir, scratch):
+    assert enrolment.write_change_validation(spark, small_dir, scratch)
+    store = TableStore(spark, scratch)
+    checked = enrolment.register_change_validation(spark, small_dir)
+    valid = store.read("register_change_valid", SCHEMAS["register_change"]).count()
+    bad = store.read("register_change_quarantine", checked.drop("valid").schema).collect()
+    assert valid == checked.where("valid").count()
+    assert len(bad) == checked.where("NOT valid").count()
+    assert all(r.reason in ("UNKNOWN_OP", "MISSING_TARGET") for r in bad)
+
+
+def test_suspension_writer_changes_students_and_audit_together(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    chosen = discipline.suspension_candidates(spark, small_dir).count()
+    assert discipline.write_suspensions(spark, small_dir, scratch)
+    assert not discipline.write_suspensions(spark, small_dir, scratch)
+    store = TableStore(spark, scratch)
+    assert store.read("audit_trail", AUDIT_TRAIL).count() == chosen
+    assert store.read("student", SCHEMAS["student"], t.student).count() == t.student.count()
+
+
+def test_strict_write_refuses_tables_with_violations(spark, small_dir, scratch):
+    import pytest
+    from academica.operators.quality import IntegrityError
+    with pytest.raises(IntegrityError):
+        integrity.write_checked(spark, small_dir, scratch)
+    assert TableStore(spark, scratch).committed_runs() == []
