@@ -129,6 +129,18 @@ def student_exam_timetable(spark: SparkSession, root: str) -> DataFrame:
                     "exam_type"))
 
 
+def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """(student_id, exam_date, exams, exam_ids): two or more of a student's exams at one time.
+
+    Built on the timetable (distinct student and exam pairs); partial
+    aggregation per (student, time) runs before the shuffle.
+    """
+    return (student_exam_timetable(spark, root).groupBy("student_id", "exam_date")
+            .agg(F.count(F.lit(1)).alias("exams"),
+                 F.array_sort(F.collect_list("exam_id")).alias("exam_ids"))
+            .filter(F.col("exams") >= 2))
+
+
 def students_named(student: DataFrame, name: str) -> DataFrame:
     """Students whose name equals ``name`` exactly: no trimming, case folding or normalising."""
     return student.filter(F.col("name") == F.lit(name))
@@ -171,4 +183,8 @@ SELECT DISTINCT r.student_id, e.id AS exam_id, e.course_id, c.name AS course_nam
 FROM registration r JOIN exam e ON e.course_id = r.course_id JOIN course c ON c.id = e.course_id
 WHERE r.student_id IS NOT NULL"""
 
+EXAM_CLASHES_SQL = f"""WITH timetable AS ({STUDENT_EXAM_TIMETABLE_SQL})
+SELECT student_id, exam_date, count(*)::BIGINT AS exams, list_sort(list(exam_id)) AS exam_ids
+FROM timetable GROUP BY ALL HAVING count(*) >= 2"""
+
 STUDENT_LOOKUP_BY_NAME_SQL = "SELECT * FROM student WHERE name = ''"

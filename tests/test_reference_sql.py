@@ -42,6 +42,7 @@ JOBS = {
     "course_summary_for_course": reports.course_summary_for_course,
     "exam_schedule": reports.exam_schedule,
     "student_exam_timetable": reports.student_exam_timetable,
+    "exam_clashes": reports.exam_clashes,
     "student_lookup_by_name": reports.student_lookup_by_name,
     "warning_issuance": discipline.warning_issuance,
     "suspension_candidates": discipline.suspension_candidates,
