@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from academica.functions.text import timestamp_text, warning_reason
 from academica.operators.ids import assign_ids, assign_ids_after, run_id as make_run_id
+from academica.operators.keyed import update_by_key
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
 from academica.sources.store import APPEND, REPLACE, TableStore
 from academica.sources.tables import Tables
@@ -76,11 +77,10 @@ def suspension_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def suspend(student: DataFrame, chosen: DataFrame) -> DataFrame:
     """The student table with academic_status 'Suspended' for the chosen students."""
-    hit = chosen.select(F.col("student_id").alias("id"), F.lit(True).alias("_hit"))
-    return (student.join(hit, "id", "left")
-            .withColumn("academic_status",
-                        F.when(F.col("_hit"), F.lit(SUSPENDED)).otherwise(F.col("academic_status")))
-            .select(*SCHEMAS["student"].fieldNames()))
+    changes = chosen.select(F.col("student_id").alias("id"),
+                            F.lit(SUSPENDED).alias("academic_status"))
+    return update_by_key(student, changes, "id", ["academic_status"]).select(
+        *SCHEMAS["student"].fieldNames())
 
 
 def student_suspension(spark: SparkSession, root: str) -> DataFrame:

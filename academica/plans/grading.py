@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from academica.functions.grading import (letter_grade, pad_char, parse_score,
                                          register_letter_grade_function, score_is_valid)
 from academica.operators.ids import run_id as make_run_id
+from academica.operators.keyed import update_by_key
 from academica.operators.quality import check_keys_exist
 from academica.sources.schemas import SCHEMAS
 from academica.sources.store import REPLACE, TableStore
@@ -212,11 +213,9 @@ def graded_results_after_updates(spark: SparkSession, root: str) -> DataFrame:
 def apply_grade_updates(grade_update: DataFrame, exam_result: DataFrame) -> DataFrame:
     """The exam_result table after all committed batches; status is not recomputed."""
     final = final_grades(grade_update, exam_result).select(
-        "id", "final_grade", F.lit(True).alias("_hit"))
-    return (exam_result.join(final, "id", "left")
-            .withColumn("grade", F.when(F.col("_hit"), F.col("final_grade"))
-                        .otherwise(F.col("grade")))
-            .select(*SCHEMAS["exam_result"].fieldNames()))
+        "id", F.col("final_grade").alias("grade"))
+    return update_by_key(exam_result, final, "id", ["grade"]).select(
+        *SCHEMAS["exam_result"].fieldNames())
 
 
 # ---------------------------------------------------------------- writers
