@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from academica.functions.grading import (letter_grade, pad_char, parse_score,
                                          register_letter_grade_function, score_is_valid)
@@ -24,18 +23,20 @@ KEY_CONFLICT, BAD_SCORE = "KEY_CONFLICT", "BAD_SCORE"
 
 
 def _classified(exam_result: DataFrame) -> DataFrame:
-    """Distinct raw rows with ``reason`` (NULL when loadable) and the parsed score.
+    """Distinct raw rows with ``reason`` (NULL when loadable).
 
-    Rows are hash-partitioned on ``id`` once: the de-duplication and the count
-    of distinct rows per id both run on that partitioning, so the job shuffles
-    the results a single time.
+    Exact copies are removed by hashing whole rows, which spreads the rows of
+    any one id over many tasks.  Ids held by two or more distinct rows are found
+    with a partial aggregation on the id alone; they are rare, so adaptive
+    execution broadcasts them back to the rows without shuffling the rows again.
     """
-    rows = exam_result.repartition("id").dropDuplicates()
-    per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    return (rows.withColumn("_versions", per_id)
-            .withColumn("reason", F.when(F.col("_versions") > 1, F.lit(KEY_CONFLICT))
+    rows = exam_result.dropDuplicates()
+    conflicts = (rows.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
+                 .filter(F.col("_versions") > 1).select("id", F.lit(True).alias("_conflict")))
+    return (rows.join(conflicts, "id", "left")
+            .withColumn("reason", F.when(F.col("_conflict"), F.lit(KEY_CONFLICT))
                         .when(~score_is_valid("score"), F.lit(BAD_SCORE)))
-            .drop("_versions"))
+            .drop("_conflict"))
 
 
 def load_exam_results(exam_result: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,9 +119,15 @@ def _row_reasons(df: DataFrame, name: str) -> DataFrame:
         reasons.append(F.when(missing, F.lit(f"NOT_NULL:{c}")))
     for c, limit in BYTE_LIMITS.get(name, {}).items():
         reasons.append(F.when(F.octet_length(c) > limit, F.lit(f"LENGTH:{c}")))
-    holders = F.count(F.lit(1)).over(Window.partitionBy(key))
-    reasons.append(F.when(F.col(key).isNotNull() & (holders > 1), F.lit("PRIMARY_KEY")))
-    return (df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull())))
+    # Keys held by several distinct rows: a partial aggregation on the key, then
+    # a join of the (few) shared keys back to the rows.
+    shared = (df.filter(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("_holders")).filter(F.col("_holders") > 1)
+              .select(key, F.lit(True).alias("_shared")))
+    reasons.append(F.when(F.col("_shared"), F.lit("PRIMARY_KEY")))
+    return (df.join(shared, key, "left")
+            .withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
+            .drop("_shared"))
 
 
 def load_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -134,7 +140,7 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, Da
     out = {}
     for name in PRIMARY_KEYS:
         df = getattr(t, name)
-        flagged = _row_reasons(df.repartition(PRIMARY_KEYS[name]).dropDuplicates(), name)
+        flagged = _row_reasons(df.dropDuplicates(), name)
         good = flagged.filter(F.size("reasons") == 0).drop("reasons")
         bad = flagged.filter(F.size("reasons") > 0)
         out[name] = (good, bad)
