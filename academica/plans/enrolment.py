@@ -58,22 +58,46 @@ def passed_pairs(registration: DataFrame, exam_result: DataFrame) -> DataFrame:
             .select("student_id", "course_id").distinct())
 
 
+def passed_pairs_for(needed: DataFrame, registration: DataFrame,
+                     exam_result: DataFrame) -> DataFrame:
+    """The pairs of ``needed`` (student_id, course_id) that have a result exactly 'PASS'.
+
+    Used for small request sets (one micro-batch): the needed pairs and then
+    the matching registration ids are small enough to broadcast, so the large
+    tables are scanned once and never shuffled.
+    """
+    wanted = (needed.filter(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+              .distinct())
+    regs = registration.join(wanted, ["student_id", "course_id"], "left_semi")
+    passes = (exam_result.filter(F.col("status") == "PASS")
+              .select(F.col("registration_id").alias("id")))
+    return regs.join(passes, "id", "left_semi").select("student_id", "course_id").distinct()
+
+
 def judge_requests(requests: DataFrame, course: DataFrame, registration: DataFrame,
-                   exam_result: DataFrame) -> DataFrame:
+                   exam_result: DataFrame, narrow: bool = False) -> DataFrame:
     """Requests with ``prerequisite_course_id``, ``verdict`` and ``eligible``.
 
     The course table is small and keyed by id, so the first join is a lookup
     (broadcast when its measured size allows).  The pass check joins on
     (student_id, prerequisite); rows without a prerequisite carry a NULL key and
     are spread by adaptive skew handling if they pile up in one partition.
+    With ``narrow`` the passes are looked up only for the requested pairs, the
+    cheaper plan when ``requests`` is a small batch.
     """
     courses = course.select(F.col("id").alias("course_id"), "prerequisite_course_id",
                             F.lit(True).alias("_known"))
-    passes = passed_pairs(registration, exam_result).select(
-        "student_id", F.col("course_id").alias("prerequisite_course_id"),
-        F.lit(True).alias("_passed"))
-    judged = (requests.join(courses, "course_id", "left")
-              .join(passes, ["student_id", "prerequisite_course_id"], "left"))
+    with_course = requests.join(courses, "course_id", "left")
+    if narrow:
+        pairs = passed_pairs_for(
+            with_course.select("student_id",
+                               F.col("prerequisite_course_id").alias("course_id")),
+            registration, exam_result)
+    else:
+        pairs = passed_pairs(registration, exam_result)
+    passes = pairs.select("student_id", F.col("course_id").alias("prerequisite_course_id"),
+                          F.lit(True).alias("_passed"))
+    judged = with_course.join(passes, ["student_id", "prerequisite_course_id"], "left")
     verdict = (F.when(F.col("_known").isNull(), F.lit(UNKNOWN_COURSE))
                .when(F.col("prerequisite_course_id").isNull(), F.lit(NO_PREREQUISITE))
                .when(F.col("_passed"), F.lit(PREREQUISITE_MET))

@@ -35,7 +35,9 @@ def start_registration_gate(spark: SparkSession, source: str, lookup_root: str,
     Redelivered change_ids are dropped by the stateful de-duplication.  Each
     micro-batch re-reads course, registration and exam_result from
     ``lookup_root``, so verdicts use the tables as they are when the batch runs;
-    a verdict once written is final.  Output folders are keyed by batch id and
+    a verdict once written is final.  Passes are looked up only for the batch's
+    own (student, prerequisite) pairs, so a batch costs scans, not shuffles, of
+    the large tables.  Output folders are keyed by batch id and
     overwritten on replay.
     """
     requests = (stream_table(spark, source, "register_change", max_files_per_trigger)
@@ -44,8 +46,8 @@ def start_registration_gate(spark: SparkSession, source: str, lookup_root: str,
 
     def route(batch: DataFrame, batch_id: int) -> None:
         t = Tables(batch.sparkSession, lookup_root)
-        judged = judge_requests(batch, t.course, t.registration, t.exam_result).select(
-            *GATE_COLUMNS)
+        judged = judge_requests(batch, t.course, t.registration, t.exam_result,
+                                narrow=True).select(*GATE_COLUMNS)
         for name, rows in (("accepted", judged.filter("eligible")),
                            ("rejected", judged.filter(~F.col("eligible")))):
             rows.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
