@@ -154,18 +154,22 @@ def gate_rejections_by_course(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- change feed
 
+def change_reason() -> Column:
+    """Why a change is invalid ('UNKNOWN_OP', 'MISSING_TARGET'), NULL when it is valid."""
+    known = F.coalesce(F.col("op").isin(*OPS), F.lit(False))
+    return (F.when(~known, F.lit("UNKNOWN_OP"))
+            .when(F.col("op").isin("DELETE", "UPDATE") & F.col("registration_id").isNull(),
+                  F.lit("MISSING_TARGET")))
+
+
 def validate_changes(register_change: DataFrame) -> DataFrame:
     """One row per change_id with ``valid`` and the first failing ``reason``.
 
     'UNKNOWN_OP' when op is not exactly INSERT, DELETE or UPDATE (case matters);
     'MISSING_TARGET' when a DELETE or UPDATE names no registration_id.
     """
-    known = F.coalesce(F.col("op").isin(*OPS), F.lit(False))
-    reason = (F.when(~known, F.lit("UNKNOWN_OP"))
-              .when(F.col("op").isin("DELETE", "UPDATE") & F.col("registration_id").isNull(),
-                    F.lit("MISSING_TARGET")))
     return (distinct_changes(register_change)
-            .withColumn("reason", reason)
+            .withColumn("reason", change_reason())
             .withColumn("valid", F.col("reason").isNull())
             .select(*SCHEMAS["register_change"].fieldNames(), "valid", "reason"))
 
@@ -310,6 +314,24 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     events = (judged.filter(F.col("registration_id").isNotNull()).select(*columns)
               .unionByName(numbered.select(*columns))
               .unionByName(others.select(*columns)))
+    rows, audit, outcomes = fold_changes(events, registration, exam_result)
+    untouched = registration.join(rows.select("id"), "id", "left_anti")
+    new_table = (untouched.select("id", "student_id", "course_id")
+                 .unionByName(rows.filter("present").select("id", "student_id", "course_id")))
+    return new_table, audit, outcomes
+
+
+def fold_changes(events: DataFrame, registration: DataFrame, exam_result: DataFrame
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply change events to the rows they name, in change_id order per id.
+
+    ``events`` has (change_id, op, student_id, course_id, ts, verdict, eligible,
+    id).  Returns (one row per live id that the events name, with ``present``
+    telling whether it exists afterwards; audit rows of applied inserts and
+    deletes; the outcome of every event).  ``registration`` and
+    ``exam_result`` give the rows' state before the events and the results that
+    restrict deletes.
+    """
     restricted = (exam_result.filter(F.col("registration_id").isNotNull())
                   .select(F.col("registration_id").alias("id")).distinct()
                   .withColumn("_restricted", F.lit(True)))
@@ -360,11 +382,9 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
                   F.max_by(F.struct("student_id", "course_id"),
                            F.when(writes_values, F.col("change_id"))).alias("_last"),
                   F.first("_init").alias("_init")))
-    changed = (final.filter("_exists")
-               .select("id", F.coalesce("_last", "_init").alias("v"))
-               .select("id", "v.student_id", "v.course_id"))
-    untouched = registration.join(ev.select("id").distinct(), "id", "left_anti")
-    new_table = untouched.select("id", "student_id", "course_id").unionByName(changed)
+    rows = (final.select("id", F.coalesce("_last", "_init").alias("v"),
+                         F.col("_exists").alias("present"))
+            .select("id", "v.student_id", "v.course_id", "present"))
 
     applied = ev.filter(F.col("outcome") == "APPLIED")
     audit = audit_rows(applied,
@@ -375,7 +395,8 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     outcome_cols = ["change_id", "op", F.col("id").alias("registration_id"), "student_id",
                     "course_id", "ts", "verdict", "outcome"]
     outcomes = ev.select(*outcome_cols).unionByName(dead.select(*outcome_cols))
-    return new_table, audit, outcomes
+    return rows, audit, outcomes
+
 
 
 def register_change_merge(spark: SparkSession, root: str) -> DataFrame:

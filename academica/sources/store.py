@@ -76,14 +76,17 @@ class TableStore:
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/_commits/run={run_id}"))
 
-    def read(self, table: str, schema: T.StructType, base: DataFrame | None = None
-             ) -> DataFrame:
+    def read(self, table: str, schema: T.StructType, base: DataFrame | None = None,
+             snapshot: list[tuple[str, str, str, int]] | None = None) -> DataFrame:
         """Committed state of ``table``.
 
         For an append table: ``base`` (if given) plus every committed run.  For a
-        replace table: the latest committed run, else ``base``.
+        replace table: the latest committed run, else ``base``.  Pass the same
+        ``snapshot`` (from ``committed_runs``) to read several tables as of one
+        moment.
         """
-        runs = [(run, kind, seq) for run, t, kind, seq in self.committed_runs() if t == table]
+        listing = self.committed_runs() if snapshot is None else snapshot
+        runs = [(run, kind, seq) for run, t, kind, seq in listing if t == table]
         if not runs:
             if base is None:
                 return self.spark.createDataFrame([], schema)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from academica.plans.enrolment import GATE_COLUMNS, audit_rows, judge_requests, merge_changes
+from academica.operators.ids import assign_ids
+from academica.plans.enrolment import (GATE_COLUMNS, audit_rows, change_reason, fold_changes,
+                                       judge_requests)
 from academica.plans.monitoring import SESSION_COLUMNS
 from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
@@ -128,49 +130,111 @@ def blocked_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registration merge
 
+# The change log kept by the streaming merge: every change with its validity
+# and, for valid inserts, the gate's verdict at arrival.
+CHANGE_LOG = T.StructType(SCHEMAS["register_change"].fields + [
+    T.StructField("valid", T.BooleanType()), T.StructField("verdict", T.StringType()),
+    T.StructField("eligible", T.BooleanType())])
+# Current rows of registrations that changes have named: an overlay on the base table.
+OVERLAY = T.StructType(SCHEMAS["registration"].fields + [
+    T.StructField("present", T.BooleanType())])
+
+
+def current_registration(spark: SparkSession, store_root: str, base: DataFrame) -> DataFrame:
+    """The registration table kept by the streaming merge, as of its last commit.
+
+    Base rows not named by any change, plus the overlay rows that exist, plus
+    the rows of accepted inserts that arrived without an id.
+    """
+    store = TableStore(spark, store_root)
+    snap = store.committed_runs()
+    overlay = store.read("registration_overlay", OVERLAY, snapshot=snap)
+    fresh = store.read("registration_new", SCHEMAS["registration"], snapshot=snap)
+    cols = ["id", "student_id", "course_id"]
+    return (base.join(overlay.select("id"), "id", "left_anti").select(*cols)
+            .unionByName(overlay.filter("present").select(*cols))
+            .unionByName(fresh.select(*cols)))
+
+
 def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
                              store_root: str, checkpoint: str, available_now: bool = False,
                              interval: str = "1 minute",
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the registration table current from the change feed.
 
-    Each micro-batch (1) appends its new, de-duplicated changes to a change log
-    and (2) derives the registration table from the base table in
-    ``lookup_root`` and the whole log with ``merge_changes``, then (3) commits
-    the new table version, the audit rows of changes not audited before, and
-    the log portion as one run of the table store, keyed by the batch id.
-
-    The store's commit makes the three changes visible together, so readers
-    always see a consistent table; a replayed batch finds its run committed and
-    does nothing.  Deriving from the whole log keeps the result identical to the
-    batch merge however the feed is split, because new registration ids depend
-    on the largest id named anywhere in the feed, which is only known once the
-    feed has been read.
+    Changes that name a registration id are applied per id: each micro-batch
+    re-folds, in change_id order, every logged change of the ids it touches
+    (so a late change slots into its place) and replaces those ids' rows in an
+    overlay on the base table.  Inserts that arrive without an id get ids after
+    the largest id named anywhere in the feed so far; no other change can name
+    those ids, so they form their own small table, renumbered each batch.
+
+    Each batch commits its log portion, the new overlay, the new-id rows and
+    its audit rows as one run of the table store, keyed by the batch id: readers
+    always see a consistent table, and a replayed batch finds its run committed
+    and does nothing.  After the whole feed the table equals the batch merge.
     """
     changes = (stream_table(spark, source, "register_change", max_files_per_trigger)
                .dropDuplicates(["change_id"]))
-    store_schema = SCHEMAS["register_change"]
+    base_cols = SCHEMAS["register_change"].fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         store = TableStore(session, store_root)
         run = f"batch-{batch_id}"
-        if store.is_committed(run):
+        snap = store.committed_runs()
+        if any(r == run for r, *_ in snap):
             return
         t = Tables(session, lookup_root)
-        logged = store.read("change_log", store_schema)
-        new = batch.select(*store_schema.fieldNames()).join(
-            logged.select("change_id"), "change_id", "left_anti")
-        store.stage(run, "change_log", new)
-        feed = logged.unionByName(session.read.schema(store_schema).parquet(
-            store.folder("change_log", run)))
-        table, audit, _ = merge_changes(feed, t.registration, t.course, t.exam_result)
-        audited = store.read("audit_trail", AUDIT_WITH_CHANGE)
-        fresh = audit.join(audited.select("change_id"), "change_id", "left_anti")
-        store.stage(run, "registration", table)
-        store.stage(run, "audit_trail", fresh.select(*AUDIT_WITH_CHANGE.fieldNames()))
-        store.commit(run, {"change_log": APPEND, "registration": REPLACE,
-                           "audit_trail": APPEND})
+        checked = batch.withColumn("reason", change_reason())
+        checked = checked.withColumn("valid", F.col("reason").isNull())
+        is_insert = F.col("valid") & (F.col("op") == "INSERT")
+        judged = judge_requests(checked.filter(is_insert).select(*base_cols, "valid"),
+                                t.course, t.registration, t.exam_result, narrow=True)
+        rest = checked.filter(~is_insert).select(
+            *base_cols, "valid", F.lit(None).cast("string").alias("verdict"),
+            F.lit(None).cast("boolean").alias("eligible"))
+        store.stage(run, "change_log",
+                    judged.select(*CHANGE_LOG.fieldNames()).unionByName(rest))
+        arrived = session.read.schema(CHANGE_LOG).parquet(store.folder("change_log", run))
+        log = store.read("change_log", CHANGE_LOG, snapshot=snap).unionByName(arrived)
+
+        # Ids named by this batch, and every logged change of those ids.
+        named = arrived.filter(F.col("valid") & F.col("registration_id").isNotNull())
+        touched = named.select(F.col("registration_id").alias("id")).distinct()
+        events = (log.filter(F.col("valid") & F.col("registration_id").isNotNull())
+                  .join(touched.select(F.col("id").alias("registration_id")),
+                        "registration_id", "left_semi")
+                  .select("change_id", "op", "student_id", "course_id", "ts", "verdict",
+                          F.coalesce("eligible", F.lit(False)).alias("eligible"),
+                          F.col("registration_id").alias("id")))
+        base_rows = t.registration.join(touched, "id", "left_semi")
+        results = t.exam_result.join(touched.select(F.col("id").alias("registration_id")),
+                                     "registration_id", "left_semi")
+        rows, audit, _ = fold_changes(events, base_rows, results)
+        overlay = (store.read("registration_overlay", OVERLAY, snapshot=snap)
+                   .join(touched, "id", "left_anti").unionByName(rows))
+        audited = store.read("audit_trail", AUDIT_WITH_CHANGE, snapshot=snap).select("change_id")
+        explicit_audit = audit.join(audited, "change_id", "left_anti")
+
+        # Inserts without an id: numbered after the largest id named so far.
+        used = t.registration.select("id").unionByName(
+            log.select(F.col("registration_id").alias("id")))
+        top = F.coalesce(used.agg(F.max("id")).scalar(), F.lit(0))
+        id_less = log.filter(F.col("valid") & (F.col("op") == "INSERT")
+                             & F.col("registration_id").isNull())
+        numbered = assign_ids(id_less.select("change_id", "student_id", "course_id", "eligible"),
+                              ["change_id"], "id", start=top + F.lit(1))
+        fresh = numbered.filter("eligible").select("id", "student_id", "course_id")
+        new_audit = audit_rows(arrived.filter(is_insert & F.col("registration_id").isNull()
+                                              & F.col("eligible")))
+
+        store.stage(run, "registration_overlay", overlay)
+        store.stage(run, "registration_new", fresh)
+        store.stage(run, "audit_trail", explicit_audit.unionByName(new_audit)
+                    .select(*AUDIT_WITH_CHANGE.fieldNames()))
+        store.commit(run, {"change_log": APPEND, "registration_overlay": REPLACE,
+                           "registration_new": REPLACE, "audit_trail": APPEND})
 
     writer = (changes.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -183,5 +247,4 @@ def registration_merge_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_registration_merge(spark, table_path(root, "register_change"), root,
                                      f"{base}/store", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
-    return TableStore(spark, f"{base}/store").read(
-        "registration", SCHEMAS["registration"], Tables(spark, root).registration)
+    return current_registration(spark, f"{base}/store", Tables(spark, root).registration)

@@ -80,7 +80,8 @@ def test_merge_stream_survives_restart(spark, odd_dir, scratch):
     _run_in_two_goes(jobs.start_registration_merge, spark, flat, source,
                      spark, source, odd_dir, f"{scratch}/store", f"{scratch}/ck")
     store = TableStore(spark, f"{scratch}/store")
-    table = store.read("registration", SCHEMAS["registration"])
+    table = jobs.current_registration(spark, f"{scratch}/store",
+                                      Tables(spark, odd_dir).registration)
     batch = enrolment.register_change_merge(spark, odd_dir)
     assert sorted(table.collect()) == sorted(batch.collect())
     audit = store.read("audit_trail", jobs.AUDIT_WITH_CHANGE)
