@@ -25,7 +25,7 @@ def timestamp_text(col: Column | str) -> Column:
 
 
 def registration_payload(student_id: Column | str, course_id: Column | str) -> Column:
-    """Audit payload of an enrolment row, in the record system's fixed wording.
+    """Audit payload of an enrolment row, in its fixed stored wording.
 
     'STUDENT ID = <student> ,COURCE ID = <course>', a NULL id as empty text.
     The spelling 'COURCE' is part of the stored format.
@@ -36,6 +36,6 @@ def registration_payload(student_id: Column | str, course_id: Column | str) -> C
 
 
 def warning_reason(fail_count: Column | str) -> Column:
-    """Warning text 'fail in<count>course', with no blanks, as the record system words it."""
+    """Warning text 'fail in<count>course', with no blanks: the stored reason format."""
     n = F.col(fail_count) if isinstance(fail_count, str) else fail_count
     return concat_text("fail in", n, "course")

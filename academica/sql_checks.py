@@ -11,7 +11,7 @@ from __future__ import annotations
 from academica.plans import curriculum as c, discipline as d, enrolment as e
 from academica.plans import grading as g, integrity as i, monitoring as m, reports as r
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "exam_result_load": g.EXAM_RESULT_LOAD_SQL,
     "exam_result_quarantine": g.EXAM_RESULT_QUARANTINE_SQL,
     "letter_grades": g.LETTER_GRADES_SQL,

@@ -8,10 +8,10 @@ import pytest
 
 from academica.plans import (curriculum, discipline, enrolment, grading, integrity, monitoring,
                              reports)
-from academica.sql_checks import ORACLE_SQL
+from academica.sql_checks import REFERENCE_SQL
 from academica.streaming import jobs as streams
 from conftest import data_root
-from oracle import compare, duck
+from sql_compare import compare, duck
 
 JOBS = {
     "exam_result_load": grading.exam_result_load,
@@ -72,12 +72,12 @@ JOBS = {
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(ORACLE_SQL) == set(JOBS)
+    assert set(REFERENCE_SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
-    extra, missing = compare(JOBS[name](spark, path), duck(path), ORACLE_SQL[name])
+    extra, missing = compare(JOBS[name](spark, path), duck(path), REFERENCE_SQL[name])
     assert not extra and not missing, (list(extra)[:3], list(missing)[:3])
