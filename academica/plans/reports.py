@@ -141,6 +141,50 @@ def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("exams") >= 2))
 
 
+def professor_course_load(spark: SparkSession, root: str) -> DataFrame:
+    """(professor_id, name, department, courses, registrations, students) per professor.
+
+    Every professor appears, with zeros when teaching nothing; courses whose
+    professor_id is NULL or names no professor are counted on one row with a
+    NULL professor_id.  Registrations are counted per course first (partial
+    aggregation), so a popular course adds one row to the join, not many.
+    """
+    t = Tables(spark, root)
+    per_course = (t.registration.filter(F.col("course_id").isNotNull())
+                  .groupBy("course_id")
+                  .agg(F.count(F.lit(1)).alias("regs")))
+    pairs = (t.registration.filter(F.col("course_id").isNotNull()
+                                   & F.col("student_id").isNotNull())
+             .select("course_id", "student_id").distinct())
+    professors = t.professor.select(F.col("id").alias("professor_id"), "name", "department")
+    known = professors.select("professor_id", F.lit(True).alias("_known"))
+    courses = (t.course.select(F.col("id").alias("course_id"), "professor_id")
+               .join(known, "professor_id", "left")
+               .withColumn("professor_id",
+                           F.when(F.col("_known"), F.col("professor_id"))).drop("_known"))
+    load = (courses.join(per_course, "course_id", "left")
+            .groupBy("professor_id")
+            .agg(F.count(F.lit(1)).alias("courses"),
+                 F.coalesce(F.sum("regs"), F.lit(0)).cast("bigint").alias("registrations")))
+    students = (courses.join(pairs, "course_id").groupBy("professor_id")
+                .agg(F.count_distinct("student_id").alias("students"))
+                .withColumnRenamed("professor_id", "_pid"))
+    # Null-safe match, so the unassigned row (NULL professor_id) keeps its count.
+    with_counts = (load.join(students, load["professor_id"].eqNullSafe(students["_pid"]), "left")
+                   .drop("_pid"))
+    staff = (professors.join(with_counts.filter(F.col("professor_id").isNotNull()),
+                             "professor_id", "left"))
+    unassigned = (with_counts.filter(F.col("professor_id").isNull())
+                  .select("professor_id", F.lit(None).cast("string").alias("name"),
+                          F.lit(None).cast("string").alias("department"), "courses",
+                          "registrations", "students"))
+    cols = ["professor_id", "name", "department", "courses", "registrations", "students"]
+    return (staff.select(*cols).unionByName(unassigned.select(*cols))
+            .select("professor_id", "name", "department",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("courses", "registrations", "students")]))
+
+
 def students_named(student: DataFrame, name: str) -> DataFrame:
     """Students whose name equals ``name`` exactly: no trimming, case folding or normalising."""
     return student.filter(F.col("name") == F.lit(name))
@@ -187,4 +231,21 @@ EXAM_CLASHES_SQL = f"""WITH timetable AS ({STUDENT_EXAM_TIMETABLE_SQL})
 SELECT student_id, exam_date, count(*)::BIGINT AS exams, list_sort(list(exam_id)) AS exam_ids
 FROM timetable GROUP BY ALL HAVING count(*) >= 2"""
 
+PROFESSOR_COURSE_LOAD_SQL = """
+WITH c AS (
+  SELECT co.id AS course_id, p.id AS professor_id
+  FROM course co LEFT JOIN professor p ON p.id = co.professor_id),
+per AS (
+  SELECT c.professor_id, count(DISTINCT c.course_id) AS courses, count(r.id) AS registrations,
+         count(DISTINCT r.student_id) AS students
+  FROM c LEFT JOIN registration r ON r.course_id = c.course_id
+  GROUP BY c.professor_id)
+SELECT p.id AS professor_id, p.name, p.department, coalesce(per.courses, 0)::BIGINT AS courses,
+       coalesce(per.registrations, 0)::BIGINT AS registrations,
+       coalesce(per.students, 0)::BIGINT AS students
+FROM professor p LEFT JOIN per ON per.professor_id = p.id
+UNION ALL
+SELECT NULL, NULL, NULL, courses::BIGINT, registrations::BIGINT, students::BIGINT
+FROM per WHERE professor_id IS NULL"""
+
 STUDENT_LOOKUP_BY_NAME_SQL = "SELECT * FROM student WHERE name = ''"

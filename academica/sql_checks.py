@@ -41,6 +41,7 @@ REFERENCE_SQL: dict[str, str] = {
     "exam_schedule": r.EXAM_SCHEDULE_SQL,
     "student_exam_timetable": r.STUDENT_EXAM_TIMETABLE_SQL,
     "exam_clashes": r.EXAM_CLASHES_SQL,
+    "professor_course_load": r.PROFESSOR_COURSE_LOAD_SQL,
     "student_lookup_by_name": r.STUDENT_LOOKUP_BY_NAME_SQL,
     "warning_issuance": d.WARNING_ISSUANCE_SQL,
     "suspension_candidates": d.SUSPENSION_CANDIDATES_SQL,

@@ -43,6 +43,7 @@ JOBS = {
     "exam_schedule": reports.exam_schedule,
     "student_exam_timetable": reports.student_exam_timetable,
     "exam_clashes": reports.exam_clashes,
+    "professor_course_load": reports.professor_course_load,
     "student_lookup_by_name": reports.student_lookup_by_name,
     "warning_issuance": discipline.warning_issuance,
     "suspension_candidates": discipline.suspension_candidates,
