@@ -21,7 +21,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Remove a round's checkpoint files once the next round no longer needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
