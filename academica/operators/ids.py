@@ -52,8 +52,10 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str,
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*keys)))
     # One row per range with the number of rows in earlier ranges.  It has at
-    # most n rows, a proven bound, so it is broadcast.
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # most n rows, a proven bound, so it is broadcast.  The sizes are read off
+    # the numbered rows, which are already partitioned by range, so the input
+    # is shuffled once and its plan runs once.
+    sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_range",
         F.coalesce(F.sum("_size").over(Window.orderBy("_range")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from academica.functions.text import registration_payload
 from academica.operators.ids import assign_ids, run_id as make_run_id
 from academica.operators.quality import check_delete_restrict
+from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
 from academica.sources.store import APPEND, REPLACE, TableStore
 from academica.sources.tables import Tables
@@ -314,6 +315,11 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     events = (judged.filter(F.col("registration_id").isNotNull()).select(*columns)
               .unionByName(numbered.select(*columns))
               .unionByName(others.select(*columns)))
+    # The events feed several branches below; writing them once to the shared
+    # checkpoint folder runs the validation, gate and numbering plan a single
+    # time and cuts the lineage a lost executor would otherwise replay.
+    checkpoint_root(register_change.sparkSession)
+    events = events.checkpoint()
     rows, audit, outcomes = fold_changes(events, registration, exam_result)
     untouched = registration.join(rows.select("id"), "id", "left_anti")
     new_table = (untouched.select("id", "student_id", "course_id")
