@@ -142,3 +142,12 @@ def test_score_quantiles_within_rank_bound(spark, mid_dir):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_operators_accept_empty_and_null_keys(spark):
+    empty = spark.createDataFrame([], "k bigint, v string")
+    assert assign_ids(empty, ["k"], "n", start=5).collect() == []
+    nulls = spark.createDataFrame([(None, "a"), (None, "b")], "k bigint, v string")
+    assert [r.n for r in sorted(assign_ids(nulls, ["k", "v"], "n").collect())] == [1, 2]
+    edges = spark.createDataFrame([], "src bigint, dst bigint")
+    assert chain_closure(edges, "src", "dst").collect() == []
