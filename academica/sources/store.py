@@ -13,6 +13,9 @@ only when a small commit record lands after every data folder is written:
 * A retry of a committed run does nothing (``is_committed``).
 * ``append`` tables read as the union of all committed runs; ``replace`` tables
   read as the folder of the latest committed run, falling back to a base table.
+* ``compact`` rewrites an append table's committed state into one run of kind
+  ``compacted``; readers start from the latest compacted run and add only the
+  runs committed after it, so the number of folders read stays bounded.
 
 One writer per store is assumed; readers may run concurrently.
 """
@@ -32,7 +35,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
-APPEND, REPLACE = "append", "replace"
+APPEND, REPLACE, COMPACTED = "append", "replace", "compacted"
 
 
 class TableStore:
@@ -86,20 +89,35 @@ class TableStore:
         moment.
         """
         listing = self.committed_runs() if snapshot is None else snapshot
-        runs = [(run, kind, seq) for run, t, kind, seq in listing if t == table]
+        runs = sorted(((run, kind, seq) for run, t, kind, seq in listing if t == table),
+                      key=lambda r: r[2])
         if not runs:
             if base is None:
                 return self.spark.createDataFrame([], schema)
             return base
-        kind = runs[0][1]
         reader = self.spark.read.schema(schema)
-        if kind == REPLACE:
-            latest = max(runs, key=lambda r: r[2])[0]
-            return reader.parquet(self.folder(table, latest))
-        paths = [self.folder(table, run) for run, _, _ in sorted(runs, key=lambda r: r[2])]
-        data = reader.parquet(*paths)
+        if runs[-1][1] == REPLACE:
+            return reader.parquet(self.folder(table, runs[-1][0]))
+        start = max((i for i, (_, kind, _) in enumerate(runs) if kind == COMPACTED), default=None)
+        if start is not None:
+            runs, base = runs[start:], None        # a compacted run holds the base too
+        data = reader.parquet(*[self.folder(table, run) for run, _, _ in runs])
         return data if base is None else base.unionByName(data)
 
+    def compact(self, table: str, schema: T.StructType, run_id: str,
+                base: DataFrame | None = None) -> bool:
+        """Rewrite the committed state of append table ``table`` as one run.
+
+        Nothing is removed: earlier folders stay in place and are simply no
+        longer read.  Returns False when ``run_id`` was committed before.
+        """
+        if self.is_committed(run_id):
+            return False
+        state = self.read(table, schema, base)
+        self.stage(run_id, table, state)
+        self.commit(run_id, {table: COMPACTED})
+        return True
+
     def run(self, run_id: str, outputs: dict[str, tuple[str, DataFrame]],
             when: dt.datetime | None = None) -> bool:
         """Stage every output, then commit them together.

@@ -159,7 +159,8 @@ def current_registration(spark: SparkSession, store_root: str, base: DataFrame)
 def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
                              store_root: str, checkpoint: str, available_now: bool = False,
                              interval: str = "1 minute",
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = 50) -> StreamingQuery:
     """Keep the registration table current from the change feed.
 
     Changes that name a registration id are applied per id: each micro-batch
@@ -173,6 +174,8 @@ def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
     its audit rows as one run of the table store, keyed by the batch id: readers
     always see a consistent table, and a replayed batch finds its run committed
     and does nothing.  After the whole feed the table equals the batch merge.
+    Every ``compact_every`` batches the change log and audit trail are
+    compacted, so each batch reads a bounded number of folders.
     """
     changes = (stream_table(spark, source, "register_change", max_files_per_trigger)
                .dropDuplicates(["change_id"]))
@@ -235,6 +238,9 @@ def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
                     .select(*AUDIT_WITH_CHANGE.fieldNames()))
         store.commit(run, {"change_log": APPEND, "registration_overlay": REPLACE,
                            "registration_new": REPLACE, "audit_trail": APPEND})
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            store.compact("change_log", CHANGE_LOG, f"compact-change_log-{batch_id}")
+            store.compact("audit_trail", AUDIT_WITH_CHANGE, f"compact-audit_trail-{batch_id}")
 
     writer = (changes.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

@@ -77,8 +77,9 @@ def test_merge_stream_survives_restart(spark, odd_dir, scratch):
     parts = _land(spark, odd_dir, "register_change", 3, f"{scratch}/landing")
     flat = [os.path.join(p, f) for p in parts for f in os.listdir(p) if f.endswith(".parquet")]
     source = f"{scratch}/source"
-    _run_in_two_goes(jobs.start_registration_merge, spark, flat, source,
-                     spark, source, odd_dir, f"{scratch}/store", f"{scratch}/ck")
+    _run_in_two_goes(lambda *a, **k: jobs.start_registration_merge(*a, compact_every=2, **k),
+                     spark, flat, source, spark, source, odd_dir, f"{scratch}/store",
+                     f"{scratch}/ck")
     store = TableStore(spark, f"{scratch}/store")
     table = jobs.current_registration(spark, f"{scratch}/store",
                                       Tables(spark, odd_dir).registration)

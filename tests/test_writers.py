@@ -131,3 +131,18 @@ def test_strict_write_refuses_tables_with_violations(spark, small_dir, scratch):
     with pytest.raises(IntegrityError):
         integrity.write_checked(spark, small_dir, scratch)
     assert TableStore(spark, scratch).committed_runs() == []
+
+
+def test_compaction_keeps_the_state_and_later_appends(spark, scratch):
+    store = TableStore(spark, scratch)
+    schema = SCHEMAS["registration"]
+    base = spark.createDataFrame([(1, 1, 1)], schema)
+    for i in range(2, 5):
+        store.run(f"r{i}", {"registration": (APPEND, spark.createDataFrame([(i, i, 1)], schema))})
+    before = sorted(store.read("registration", schema, base).collect())
+    assert store.compact("registration", schema, "c1", base)
+    assert not store.compact("registration", schema, "c1", base)
+    assert sorted(store.read("registration", schema, base).collect()) == before
+    store.run("r9", {"registration": (APPEND, spark.createDataFrame([(9, 9, 1)], schema))})
+    after = sorted(r.id for r in store.read("registration", schema, base).collect())
+    assert after == [1, 2, 3, 4, 9]
