@@ -546,3 +546,51 @@ def write_change_validation(spark: SparkSession, root: str, store_root: str,
         "register_change_valid": (APPEND, checked.filter("valid").drop("valid", "reason")),
         "register_change_quarantine": (APPEND, checked.filter(~F.col("valid")).drop("valid")),
     })
+
+REGISTER_CHANGE_MERGE_SQL = f"""WITH {_GATE_CTE},
+distinct_changes AS (SELECT DISTINCT ON (change_id) * FROM register_change),
+valid AS (
+  SELECT * FROM distinct_changes
+  WHERE op IN ('INSERT', 'DELETE', 'UPDATE')
+    AND NOT (op IN ('DELETE', 'UPDATE') AND registration_id IS NULL)),
+top AS (
+  SELECT coalesce(max(id), 0) AS m FROM (
+    SELECT id FROM registration UNION ALL SELECT registration_id FROM register_change)),
+new_ids AS (
+  SELECT change_id, top.m + row_number() OVER (ORDER BY change_id) AS new_id
+  FROM (SELECT DISTINCT change_id FROM register_change
+        WHERE op = 'INSERT' AND registration_id IS NULL), top),
+events AS (
+  SELECT v.change_id, v.op, v.student_id, v.course_id,
+         coalesce(v.registration_id, n.new_id) AS id, coalesce(g.eligible, false) AS eligible
+  FROM valid v LEFT JOIN gated g USING (change_id) LEFT JOIN new_ids n USING (change_id)),
+restricted AS (SELECT DISTINCT registration_id AS id FROM exam_result
+               WHERE registration_id IS NOT NULL),
+marked AS (
+  SELECT e.*, r.id IS NOT NULL AS existed, x.id IS NOT NULL AS restr,
+         {{'s': r.student_id, 'c': r.course_id}} AS initial,
+         CASE WHEN e.op = 'INSERT' AND e.eligible THEN true
+              WHEN e.op = 'DELETE' AND x.id IS NULL THEN false END AS sets
+  FROM events e LEFT JOIN registration r ON r.id = e.id LEFT JOIN restricted x ON x.id = e.id),
+ordered AS (
+  SELECT *, coalesce(last_value(sets IGNORE NULLS) OVER (
+              PARTITION BY id ORDER BY change_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), existed) AS exists_before
+  FROM marked),
+applied AS (
+  SELECT *, CASE WHEN op = 'INSERT' THEN eligible AND NOT exists_before
+                 WHEN op = 'DELETE' THEN exists_before AND NOT restr
+                 ELSE exists_before END AS done
+  FROM ordered),
+final AS (
+  SELECT id,
+         coalesce(arg_max(sets, change_id) FILTER (WHERE sets IS NOT NULL), bool_or(existed))
+           AS present,
+         arg_max({{'s': student_id, 'c': course_id}}, change_id)
+           FILTER (WHERE done AND op IN ('INSERT', 'UPDATE')) AS written,
+         any_value(initial) AS initial
+  FROM applied GROUP BY id)
+SELECT r.id, r.student_id, r.course_id FROM registration r
+WHERE NOT EXISTS (SELECT 1 FROM events e WHERE e.id = r.id)
+UNION ALL
+SELECT id, coalesce(written, initial).s, coalesce(written, initial).c FROM final WHERE present"""

@@ -29,6 +29,8 @@ REFERENCE_SQL: dict[str, str] = {
     "gate_rejections_by_course": e.GATE_REJECTIONS_BY_COURSE_SQL,
     "register_change_validation": e.REGISTER_CHANGE_VALIDATION_SQL,
     "registration_id_assignment": e.REGISTRATION_ID_ASSIGNMENT_SQL,
+    "register_change_merge": e.REGISTER_CHANGE_MERGE_SQL,
+    "registration_merge_stream": e.REGISTER_CHANGE_MERGE_SQL,
     "registration_audit": e.REGISTRATION_AUDIT_SQL,
     "registration_audit_stream": e.REGISTRATION_AUDIT_SQL,
     "check_delete_restrict": e.CHECK_DELETE_RESTRICT_SQL,
