@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from academica.operators.ids import run_id as make_run_id
 from academica.operators.quality import (check_foreign_key, check_length, check_not_null,
                                          check_primary_key, fail_if_any)
-from academica.sources.schemas import BYTE_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED
+from academica.sources.schemas import BYTE_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS
 from academica.sources.store import REPLACE, TableStore
 from academica.sources.tables import Tables
 
@@ -226,6 +226,26 @@ CHECK_PRIMARY_KEY_SQL = _primary_key_sql()
 CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
 CHECK_LENGTH_SQL = _length_sql()
 
+def _landing_sql() -> str:
+    parts = []
+    for name, key in PRIMARY_KEYS.items():
+        types = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields}
+        bad = [f"{c} IS NULL" for c in REQUIRED[name]]
+        bad += [f"{c} = ''" for c in REQUIRED[name] if types[c] == "string"]
+        bad += [f"coalesce(octet_length(encode({c})) > {n}, false)"
+                for c, n in BYTE_LIMITS.get(name, {}).items()]
+        bad.append(f"{key} IN (SELECT {key} FROM d WHERE {key} IS NOT NULL "
+                   f"GROUP BY {key} HAVING count(*) > 1)")
+        flagged = " OR ".join(bad)
+        parts.append(
+            f"(WITH d AS (SELECT DISTINCT * FROM {name}) "
+            f"SELECT '{name}' AS table_name, count_if(NOT ({flagged}))::BIGINT AS loaded_rows, "
+            f"count_if({flagged})::BIGINT AS quarantined_rows FROM d)")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_ACADEMIC_TABLES_SQL = _landing_sql()
+
 INTEGRITY_REPORT_SQL = (
     "WITH coverage(table_name, check_name) AS (VALUES "
     + ", ".join(f"('{t}', '{c}')" for t, c in COVERAGE) + "),\n"

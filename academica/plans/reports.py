@@ -73,7 +73,9 @@ def course_report_lines(registration: DataFrame, exam_result: DataFrame,
     totals = rows.agg(*_pass_fail())
     passed = totals.select("pass_count").scalar()
     failed = totals.select("fail_count").scalar()
-    return report_lines(rows, line, ["result_id"],
+    # Result ids can repeat (corrected rows), so every printed column orders the
+    # lines: rows that tie print the same text, and numbering stays repeatable.
+    return report_lines(rows, line, ["result_id", "student_id", "grade", "status"],
                         header=f"Course {course_id}: student_id  grade  status",
                         footer=[concat_text("Students passed: ", passed),
                                 concat_text("Students failed: ", failed)])
@@ -248,4 +250,25 @@ UNION ALL
 SELECT NULL, NULL, NULL, courses::BIGINT, registrations::BIGINT, students::BIGINT
 FROM per WHERE professor_id IS NULL"""
 
+COURSE_REPORT_TEXT_SQL = f"""WITH {_REPORT_CTE},
+r AS (SELECT * FROM report WHERE course_id = 2),
+n AS (SELECT count(*) AS total, count_if(status = 'PASS') AS passed FROM r)
+SELECT 0::BIGINT AS line_no, 'Course 2: student_id  grade  status' AS line
+UNION ALL
+SELECT row_number() OVER (ORDER BY result_id, student_id NULLS FIRST, grade NULLS FIRST,
+                                   status NULLS FIRST)::BIGINT,
+       concat(student_id, '  ', grade, '  ', status) FROM r
+UNION ALL SELECT (total + 1)::BIGINT, concat('Students passed: ', passed) FROM n
+UNION ALL SELECT (total + 2)::BIGINT, concat('Students failed: ', total - passed) FROM n"""
+
+EXAM_SCHEDULE_TEXT_SQL = f"""WITH s AS ({EXAM_SCHEDULE_SQL}),
+n AS (SELECT count(*) AS total FROM s)
+SELECT 0::BIGINT AS line_no, 'No exams are scheduled.' AS line FROM n WHERE total = 0
+UNION ALL
+SELECT 0::BIGINT, 'Course  Exam date  Exam type' FROM n WHERE total > 0
+UNION ALL
+SELECT row_number() OVER (ORDER BY exam_id)::BIGINT,
+       concat(course_name, '  ', strftime(exam_date, '%Y-%m-%d %H:%M:%S'), '  ', exam_type)
+FROM s"""
+
 STUDENT_LOOKUP_BY_NAME_SQL = "SELECT * FROM student WHERE name = ''"

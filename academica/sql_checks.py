@@ -41,6 +41,8 @@ REFERENCE_SQL: dict[str, str] = {
     "course_summary": r.COURSE_SUMMARY_SQL,
     "course_summary_for_course": r.COURSE_SUMMARY_FOR_COURSE_SQL,
     "exam_schedule": r.EXAM_SCHEDULE_SQL,
+    "exam_schedule_text": r.EXAM_SCHEDULE_TEXT_SQL,
+    "course_report_text": r.COURSE_REPORT_TEXT_SQL,
     "student_exam_timetable": r.STUDENT_EXAM_TIMETABLE_SQL,
     "exam_clashes": r.EXAM_CLASHES_SQL,
     "professor_course_load": r.PROFESSOR_COURSE_LOAD_SQL,
@@ -67,6 +69,7 @@ REFERENCE_SQL: dict[str, str] = {
     "check_foreign_key": i.CHECK_FOREIGN_KEY_SQL,
     "check_length": i.CHECK_LENGTH_SQL,
     "integrity_report": i.INTEGRITY_REPORT_SQL,
+    "load_academic_tables": i.LOAD_ACADEMIC_TABLES_SQL,
     "prerequisite_closure": c.PREREQUISITE_CLOSURE_SQL,
     "prerequisite_cycles": c.PREREQUISITE_CYCLES_SQL,
 }
