@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from academica.operators.ids import run_id as make_run_id
 from academica.operators.quality import (check_foreign_key, check_length, check_not_null,
-                                         check_primary_key, fail_if_any)
+                                         fail_if_any)
 from academica.sources.schemas import BYTE_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS
 from academica.sources.store import REPLACE, TableStore
 from academica.sources.tables import Tables
@@ -50,8 +50,16 @@ def not_null_violations(t: Tables) -> DataFrame:
 
 
 def primary_key_violations(t: Tables) -> DataFrame:
-    return _union([check_primary_key(getattr(t, name), name, key)
+    """Key values held by several rows, or NULL, in every record table.
+
+    The (table, key) pairs of all tables are counted in one aggregation, so the
+    tables share a single shuffle instead of one each.
+    """
+    keys = _union([getattr(t, name).select(F.lit(name).alias("table_name"),
+                                           F.col(key).cast("bigint").alias("key_value"))
                    for name, key in PRIMARY_KEYS.items()])
+    return (keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+            .filter((F.col("rows") > 1) | F.col("key_value").isNull()))
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
