@@ -70,10 +70,15 @@ class TableStore:
         """Write ``df`` as this run's data for ``table``; a retry overwrites it."""
         df.write.mode("overwrite").parquet(self.folder(table, run_id))
 
-    def commit(self, run_id: str, kinds: dict[str, str],
-               when: dt.datetime | None = None) -> None:
-        """Publish the staged folders of ``run_id``; ``kinds`` maps table to append/replace."""
-        seq = 1 + max((s for *_, s in self.committed_runs()), default=0)
+    def commit(self, run_id: str, kinds: dict[str, str], when: dt.datetime | None = None,
+               snapshot: list[tuple[str, str, str, int]] | None = None) -> None:
+        """Publish the staged folders of ``run_id``; ``kinds`` maps table to append/replace.
+
+        ``snapshot`` is a listing taken by this writer earlier (one writer per
+        store), saving a second read of the commit log.
+        """
+        listing = self.committed_runs() if snapshot is None else snapshot
+        seq = 1 + max((s for *_, s in listing), default=0)
         when = when or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(t, k, seq, when) for t, k in sorted(kinds.items())]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
@@ -111,11 +116,12 @@ class TableStore:
         Nothing is removed: earlier folders stay in place and are simply no
         longer read.  Returns False when ``run_id`` was committed before.
         """
-        if self.is_committed(run_id):
+        snap = self.committed_runs()
+        if any(run == run_id for run, *_ in snap):
             return False
-        state = self.read(table, schema, base)
+        state = self.read(table, schema, base, snapshot=snap)
         self.stage(run_id, table, state)
-        self.commit(run_id, {table: COMPACTED})
+        self.commit(run_id, {table: COMPACTED}, snapshot=snap)
         return True
 
     def run(self, run_id: str, outputs: dict[str, tuple[str, DataFrame]],
@@ -125,10 +131,11 @@ class TableStore:
         ``outputs`` maps table name to (kind, DataFrame).  Returns False, doing
         nothing, when ``run_id`` was committed before.
         """
-        if self.is_committed(run_id):
+        snap = self.committed_runs()
+        if any(run == run_id for run, *_ in snap):
             return False
         for table, (_, df) in outputs.items():
             self.stage(run_id, table, df)
-        self.commit(run_id, {t: k for t, (k, _) in outputs.items()}, when)
+        self.commit(run_id, {t: k for t, (k, _) in outputs.items()}, when, snapshot=snap)
         return True
 

@@ -237,7 +237,7 @@ def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
         store.stage(run, "audit_trail", explicit_audit.unionByName(new_audit)
                     .select(*AUDIT_WITH_CHANGE.fieldNames()))
         store.commit(run, {"change_log": APPEND, "registration_overlay": REPLACE,
-                           "registration_new": REPLACE, "audit_trail": APPEND})
+                           "registration_new": REPLACE, "audit_trail": APPEND}, snapshot=snap)
         if compact_every and batch_id and batch_id % compact_every == 0:
             store.compact("change_log", CHANGE_LOG, f"compact-change_log-{batch_id}")
             store.compact("audit_trail", AUDIT_WITH_CHANGE, f"compact-audit_trail-{batch_id}")
