@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def timestamp_text(col: Column | str) -> Column:
     return F.date_format(col, TIMESTAMP_TEXT)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time, whatever the time zones.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def registration_payload(student_id: Column | str, course_id: Column | str) -> Column:
     """Audit payload of an enrolment row, in its fixed stored wording.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from academica.functions.text import timestamp_text, warning_reason
+from academica.functions.text import timestamp_text, wall_clock, warning_reason
 from academica.operators.ids import assign_ids, assign_ids_after, run_id as make_run_id
 from academica.operators.keyed import update_by_key
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
@@ -44,7 +44,7 @@ def failing_students(exam_result: DataFrame, registration: DataFrame,
             .filter(F.col("fail_count") >= min_fails)
             .select("student_id", "fail_count",
                     warning_reason("fail_count").alias("warning_reason"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("warning_date")))
+                    wall_clock(as_of).alias("warning_date")))
 
 
 def warning_issuance(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -96,7 +96,7 @@ def suspension_audit_rows(chosen: DataFrame, as_of: dt.datetime = AS_OF,
     'yyyy-MM-dd HH:mm:ss'; audit ids are consecutive from ``first_id`` in
     student order.  student_id and old_status are returned for checking only.
     """
-    when = F.lit(as_of).cast("timestamp_ntz")
+    when = wall_clock(as_of)
     rows = chosen.select("student_id", "old_status",
                          F.lit("Student").alias("table_name"),
                          F.lit("UPDATE").alias("operation"),
