@@ -213,3 +213,21 @@ def test_waiting_sessions_match_within_snapshot(spark, tmp_path):
     frame(spark, "session_snapshot", rows).write.parquet(path)
     got = monitoring.waiting_sessions(spark, str(tmp_path)).collect()
     assert [(r.snapshot_ts, r.sid) for r in got] == [(t1, 10)]
+
+
+def test_run_time_literal_ignores_time_zones(spark):
+    from academica.functions.text import timestamp_text, wall_clock
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.range(1).select(timestamp_text(wall_clock(T0)).alias("t")).collect()[0]
+            assert row.t == "2024-10-01 09:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from academica.session import checkpoint_root
+    assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert spark.sparkContext.getCheckpointDir() is not None
