@@ -19,6 +19,11 @@ from academica.sources.store import APPEND, REPLACE, TableStore
 from academica.sources.tables import Tables, stream_table, table_path
 
 
+# Verdict rows as the streaming gate writes them.
+GATE_SCHEMA = T.StructType(
+    [f for f in SCHEMAS["register_change"].fields if f.name != "op"]
+    + [T.StructField("prerequisite_course_id", T.LongType()),
+       T.StructField("verdict", T.StringType()), T.StructField("eligible", T.BooleanType())])
 # Audit rows as the streaming merge stores them: keyed by the change they record.
 AUDIT_WITH_CHANGE = T.StructType([T.StructField("change_id", T.LongType())] + AUDIT_TRAIL.fields)
 
@@ -104,8 +109,10 @@ def registration_gate_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_registration_gate(spark, table_path(root, "register_change"), root,
                                     f"{base}/out", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
-    return (spark.read.parquet(f"{base}/out/accepted")
-            .unionByName(spark.read.parquet(f"{base}/out/rejected"))
+    # Declared schema: a folder may hold no rows when every request went the other way.
+    reader = spark.read.schema(GATE_SCHEMA)
+    return (reader.parquet(f"{base}/out/accepted")
+            .unionByName(reader.parquet(f"{base}/out/rejected"))
             .select(*GATE_COLUMNS))
 
 
