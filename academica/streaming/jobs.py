@@ -122,7 +122,7 @@ def registration_audit_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_registration_audit(spark, table_path(root, "register_change"), f"{base}/out",
                                      f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.schema(AUDIT_WITH_CHANGE).parquet(f"{base}/out")
 
 
 def blocked_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
