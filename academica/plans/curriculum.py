@@ -32,6 +32,7 @@ def closure(course: DataFrame) -> DataFrame:
 
 
 def prerequisite_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every course's direct and indirect prerequisites with the fewest steps to each."""
     return closure(Tables(spark, root).course)
 
 
@@ -44,6 +45,7 @@ def cycles(course: DataFrame) -> DataFrame:
 
 
 def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Courses lying on a prerequisite cycle, with the cycle's length and smallest id."""
     return cycles(Tables(spark, root).course)
 
 

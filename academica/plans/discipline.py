@@ -48,6 +48,7 @@ def failing_students(exam_result: DataFrame, registration: DataFrame,
 
 
 def warning_issuance(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """New warnings for students with two or more FAIL results, dated ``as_of``."""
     t = Tables(spark, root)
     return failing_students(t.exam_result, t.registration, as_of)
 
@@ -71,6 +72,7 @@ def candidates(student: DataFrame, warning: DataFrame, min_warnings: int = MIN_W
 
 
 def suspension_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Students with three or more warnings, with status and latest warning date."""
     t = Tables(spark, root)
     return candidates(t.student, t.student_warning)
 
@@ -84,6 +86,7 @@ def suspend(student: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def student_suspension(spark: SparkSession, root: str) -> DataFrame:
+    """The student table with every suspension candidate set to 'Suspended'."""
     t = Tables(spark, root)
     return suspend(t.student, candidates(t.student, t.student_warning))
 
@@ -109,6 +112,7 @@ def suspension_audit_rows(chosen: DataFrame, as_of: dt.datetime = AS_OF,
 
 
 def suspension_audit(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """One audit row per suspended student, ids from 5 upward."""
     t = Tables(spark, root)
     return suspension_audit_rows(candidates(t.student, t.student_warning), as_of)
 
@@ -132,6 +136,7 @@ def warn_then_suspend_rows(exam_result: DataFrame, registration: DataFrame,
 
 
 def warn_then_suspend(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Students suspended when this run's new warnings join the old ones."""
     t = Tables(spark, root)
     return warn_then_suspend_rows(t.exam_result, t.registration, t.student, t.student_warning,
                                   as_of)[1]

@@ -116,6 +116,7 @@ def gate(register_change: DataFrame, course: DataFrame, registration: DataFrame,
 
 
 def registration_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The prerequisite gate's verdict for every registration request of the feed."""
     t = Tables(spark, root)
     return gate(t.register_change, t.course, t.registration, t.exam_result)
 
@@ -143,6 +144,7 @@ def strict_batches(judged: DataFrame) -> DataFrame:
 
 
 def registration_gate_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Per student and day: requests, rejections, and whether the batch commits."""
     return strict_batches(registration_gate(spark, root))
 
 
@@ -176,6 +178,7 @@ def validate_changes(register_change: DataFrame) -> DataFrame:
 
 
 def register_change_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct change with ``valid`` and the first failing rule."""
     return validate_changes(Tables(spark, root).register_change)
 
 
@@ -196,6 +199,7 @@ def new_registration_ids(register_change: DataFrame, registration: DataFrame) ->
 
 
 def registration_id_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """New registration ids for requests that arrive without one."""
     t = Tables(spark, root)
     return new_registration_ids(t.register_change, t.registration)
 
@@ -224,6 +228,7 @@ def audit_rows(changes: DataFrame, payload_student: Column | None = None,
 
 
 def registration_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit-trail rows for every INSERT and DELETE change."""
     return audit_rows(distinct_changes(Tables(spark, root).register_change))
 
 
@@ -247,6 +252,7 @@ def blocked_deletions(register_change: DataFrame, exam_result: DataFrame) -> Dat
 
 
 def check_delete_restrict_query(spark: SparkSession, root: str) -> DataFrame:
+    """Requested deletions that exam results still point at."""
     t = Tables(spark, root)
     return blocked_deletions(t.register_change, t.exam_result)
 
@@ -406,6 +412,7 @@ def fold_changes(events: DataFrame, registration: DataFrame, exam_result: DataFr
 
 
 def register_change_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The registration table after the whole change feed."""
     t = Tables(spark, root)
     return merge_changes(t.register_change, t.registration, t.course, t.exam_result)[0]
 

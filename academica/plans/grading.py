@@ -146,6 +146,7 @@ def grade_update_items_of(grade_update: DataFrame) -> DataFrame:
 
 
 def grade_update_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every correction batch's (result id, grade) items by position."""
     return grade_update_items_of(Tables(spark, root).grade_update)
 
 
@@ -157,6 +158,7 @@ def missing_result_items(grade_update: DataFrame, exam_result: DataFrame) -> Dat
 
 
 def check_keys_exist_query(spark: SparkSession, root: str) -> DataFrame:
+    """Correction items naming a result id that does not exist."""
     t = Tables(spark, root)
     return missing_result_items(t.grade_update, t.exam_result)
 
@@ -186,6 +188,7 @@ def judge_batches(grade_update: DataFrame, exam_result: DataFrame) -> DataFrame:
 
 
 def bulk_grade_update(spark: SparkSession, root: str) -> DataFrame:
+    """Each correction batch: item count, whether it commits, unknown ids."""
     t = Tables(spark, root)
     return judge_batches(t.grade_update, t.exam_result)
 
@@ -207,6 +210,7 @@ def final_grades(grade_update: DataFrame, exam_result: DataFrame) -> DataFrame:
 
 
 def graded_results_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Final grade of every result changed by committed batches."""
     t = Tables(spark, root)
     return final_grades(t.grade_update, t.exam_result)
 

@@ -45,6 +45,7 @@ def _suspects(t: Tables, name: str) -> DataFrame:
 
 
 def not_null_violations(t: Tables) -> DataFrame:
+    """Missing required values in every record table."""
     return _union([check_not_null(_suspects(t, name), name, cols)
                    for name, cols in REQUIRED.items()])
 
@@ -63,28 +64,34 @@ def primary_key_violations(t: Tables) -> DataFrame:
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
+    """Dangling references between the record tables."""
     return _union([check_foreign_key(getattr(t, child), child, col, getattr(t, parent), key)
                    for child, col, parent, key in FOREIGN_KEYS])
 
 
 def length_violations(t: Tables) -> DataFrame:
+    """Text values over their byte limit in every record table."""
     return _union([check_length(_suspects(t, name), name, limits)
                    for name, limits in BYTE_LIMITS.items()])
 
 
 def check_not_null_query(spark: SparkSession, root: str) -> DataFrame:
+    """Missing required values in the record tables of ``root``."""
     return not_null_violations(Tables(spark, root))
 
 
 def check_primary_key_query(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or shared primary keys in the record tables of ``root``."""
     return primary_key_violations(Tables(spark, root))
 
 
 def check_foreign_key_query(spark: SparkSession, root: str) -> DataFrame:
+    """Dangling references in the record tables of ``root``."""
     return foreign_key_violations(Tables(spark, root))
 
 
 def check_length_query(spark: SparkSession, root: str) -> DataFrame:
+    """Over-long text values in the record tables of ``root``."""
     return length_violations(Tables(spark, root))
 
 

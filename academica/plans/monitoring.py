@@ -31,6 +31,7 @@ def waiting(session_snapshot: DataFrame) -> DataFrame:
 
 
 def blocked_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions waiting on another session, per snapshot."""
     return waiting(Tables(spark, root).session_snapshot)
 
 
@@ -57,6 +58,7 @@ def blockers(session_snapshot: DataFrame) -> DataFrame:
 
 
 def blocker_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions others wait on, with their number of waiters, per snapshot."""
     return blockers(Tables(spark, root).session_snapshot)
 
 
@@ -86,6 +88,7 @@ def wait_roots(session_snapshot: DataFrame) -> DataFrame:
 
 
 def root_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """The head of each waiting session's chain of waits, or a cycle flag."""
     return wait_roots(Tables(spark, root).session_snapshot)
 
 
@@ -104,6 +107,7 @@ def deadlocks(session_snapshot: DataFrame) -> DataFrame:
 
 
 def deadlock_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions on a cycle of waits within their snapshot."""
     return deadlocks(Tables(spark, root).session_snapshot)
 
 
@@ -116,6 +120,7 @@ def grants_of(privilege_grant: DataFrame, grantee: str) -> DataFrame:
 
 
 def privileges_of(spark: SparkSession, root: str, grantee: str = "APP_BATCH") -> DataFrame:
+    """Direct system privileges of one grantee (roles are not expanded)."""
     return grants_of(Tables(spark, root).privilege_grant, grantee)
 
 

@@ -31,11 +31,13 @@ def course_results(registration: DataFrame, exam_result: DataFrame,
 
 
 def course_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every result by course, with student, grade and status."""
     t = Tables(spark, root)
     return course_results(t.registration, t.exam_result)
 
 
 def course_report_for_course(spark: SparkSession, root: str, course_id: int = 2) -> DataFrame:
+    """The results of one course."""
     t = Tables(spark, root)
     return course_results(t.registration, t.exam_result, course_id)
 
@@ -61,6 +63,7 @@ def summary_for_course(registration: DataFrame, exam_result: DataFrame,
 
 
 def course_summary_for_course(spark: SparkSession, root: str, course_id: int = 2) -> DataFrame:
+    """Pass and fail totals of one course (0 and 0 when it has none)."""
     t = Tables(spark, root)
     return summary_for_course(t.registration, t.exam_result, course_id)
 
@@ -82,6 +85,7 @@ def course_report_lines(registration: DataFrame, exam_result: DataFrame,
 
 
 def course_report_text(spark: SparkSession, root: str, course_id: int = 2) -> DataFrame:
+    """One course's report as numbered printable lines."""
     t = Tables(spark, root)
     return course_report_lines(t.registration, t.exam_result, course_id)
 
@@ -94,6 +98,7 @@ def schedule(exam: DataFrame, course: DataFrame) -> DataFrame:
 
 
 def exam_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Every exam of a known course, with course name, date and type."""
     t = Tables(spark, root)
     return schedule(t.exam, t.course)
 
@@ -108,6 +113,7 @@ def exam_schedule_lines(exam: DataFrame, course: DataFrame) -> DataFrame:
 
 
 def exam_schedule_text(spark: SparkSession, root: str) -> DataFrame:
+    """The exam schedule as numbered printable lines, or a no-exams message."""
     t = Tables(spark, root)
     return exam_schedule_lines(t.exam, t.course)
 
@@ -193,6 +199,7 @@ def students_named(student: DataFrame, name: str) -> DataFrame:
 
 
 def student_lookup_by_name(spark: SparkSession, root: str, name: str = "") -> DataFrame:
+    """Students whose name equals ``name`` exactly."""
     return students_named(Tables(spark, root).student, name)
 
 
