@@ -31,35 +31,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    ``checkpoint_dir`` is only applied when the session has none yet.
+    ``checkpoint_dir`` is the folder, shared by all executors, for iterative
+    jobs and streams.  A session that is already running takes it over too.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The session's shared checkpoint folder, ready for ``DataFrame.checkpoint()``.
 
-    Also registers it with the SparkContext so ``DataFrame.checkpoint()`` works.
-    When the session names none, a ``_checkpoints`` folder under the SQL
-    warehouse (the cluster's shared table storage) is used and recorded in the
-    session, so every later job of the session agrees on it.
+    It is the folder given to ``build_session`` or ``setCheckpointDir``, else
+    the one in the setting ``spark.checkpoint.dir``.  A session that names none
+    gets an error: a folder made up here would be local to one machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{warehouse}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
+    current = sc.getCheckpointDir()
+    if current is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            raise ValueError("no checkpoint folder: set spark.checkpoint.dir (or pass checkpoint_dir "
+                             "to build_session) to a folder that all executors share")
         sc.setCheckpointDir(path)
-    return path
+        current = sc.getCheckpointDir()
+    return current
