@@ -59,8 +59,8 @@ def pad_char(col: Column | str, width: int = 2) -> Column:
 
 
 # Score text that is an optional '-' and ASCII digits, with blanks around it.
-_SCORE_PATTERN = r"^ *(-?[0-9]+) *$"
-_BLANK_PATTERN = r"^ *$"
+_SCORE_PATTERN = r"\A *(-?[0-9]+) *\z"
+_BLANK_PATTERN = r"\A *\z"
 
 
 def score_is_blank(raw: Column | str) -> Column:

@@ -35,6 +35,13 @@ def wall_clock(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def parse_date(raw: Column | str) -> Column:
+    """Midnight of a date written as YYYY-MM-DD, spaces around it allowed; NULL for any other text."""
+    raw = F.trim(F.col(raw) if isinstance(raw, str) else raw)
+    return F.when(raw.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (F.left(raw, F.lit(4)) != "0000"),
+                  raw.try_cast("date").cast("timestamp_ntz"))
+
+
 def registration_payload(student_id: Column | str, course_id: Column | str) -> Column:
     """Audit payload of an enrolment row, in its fixed stored wording.
 

@@ -92,7 +92,9 @@ def check_length(df: DataFrame, table: str, limits: dict[str, int], key: str = "
 def check_keys_exist(keys: DataFrame, key_col: str, table: DataFrame, table_key: str = "id"
                      ) -> DataFrame:
     """Rows of ``keys`` whose non-NULL ``key_col`` matches no ``table_key`` value."""
-    existing = table.select(F.col(table_key).alias(key_col))
+    # Only the keys asked for leave the large table: few keys are sent to it, not its rows to them.
+    asked = keys.select(key_col).distinct()
+    existing = table.select(F.col(table_key).alias(key_col)).join(asked, key_col, "left_semi")
     return keys.filter(F.col(key_col).isNotNull()).join(existing, key_col, "left_anti")
 
 

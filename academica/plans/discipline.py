@@ -28,6 +28,11 @@ SUSPENDED = "Suspended"
 FIRST_SUSPENSION_AUDIT_ID = 5
 
 
+def now() -> dt.datetime:
+    """The run time of a writer that is given none: UTC, whole seconds."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def failing_students(exam_result: DataFrame, registration: DataFrame,
                      as_of: dt.datetime = AS_OF, min_fails: int = MIN_FAILS) -> DataFrame:
     """(student_id, fail_count, warning_reason, warning_date) for each new warning.
@@ -143,12 +148,13 @@ def warn_then_suspend(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
 
 
 def write_warnings(spark: SparkSession, root: str, store_root: str,
-                   as_of: dt.datetime = AS_OF) -> bool:
+                   as_of: dt.datetime | None = None) -> bool:
     """Append this run's warnings with new ids after the largest warning id.
 
     Each new ``as_of`` is a new run and appends again; a retry of the same run
     finds it committed and appends nothing more.
     """
+    as_of = as_of or now()
     t = Tables(spark, root)
     store = TableStore(spark, store_root)
     current = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
@@ -160,8 +166,9 @@ def write_warnings(spark: SparkSession, root: str, store_root: str,
 
 
 def write_warn_then_suspend(spark: SparkSession, root: str, store_root: str,
-                            as_of: dt.datetime = AS_OF) -> bool:
+                            as_of: dt.datetime | None = None) -> bool:
     """Append warnings, rewrite students and append audit rows as one committed run."""
+    as_of = as_of or now()
     t = Tables(spark, root)
     store = TableStore(spark, store_root)
     warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
@@ -233,8 +240,9 @@ FROM counted c JOIN student s ON s.id = c.student_id"""
 
 
 def write_suspensions(spark: SparkSession, root: str, store_root: str,
-                      as_of: dt.datetime = AS_OF) -> bool:
+                      as_of: dt.datetime | None = None) -> bool:
     """Rewrite the student table with suspensions and append their audit rows, as one run."""
+    as_of = as_of or now()
     t = Tables(spark, root)
     store = TableStore(spark, store_root)
     students = store.read("student", SCHEMAS["student"], t.student)

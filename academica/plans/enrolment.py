@@ -38,7 +38,7 @@ GATE_COLUMNS = ["change_id", "registration_id", "student_id", "course_id", "ts",
 
 def distinct_changes(register_change: DataFrame) -> DataFrame:
     """One row per change_id; redelivered copies are identical, so any one is kept."""
-    return register_change.dropDuplicates(["change_id"])
+    return register_change.dropDuplicates()
 
 
 def insert_requests(register_change: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def registration_gate(spark: SparkSession, root: str) -> DataFrame:
     return gate(t.register_change, t.course, t.registration, t.exam_result)
 
 
-def write_gate(spark: SparkSession, root: str, store_root: str, run_name: str = "feed") -> bool:
+def write_gate(spark: SparkSession, root: str, store_root: str, run_name: str) -> bool:
     """Route requests to an accepted and a rejected table, committed together."""
     judged = registration_gate(spark, root)
     store = TableStore(spark, store_root)
@@ -229,16 +229,23 @@ def audit_rows(changes: DataFrame, payload_student: Column | None = None,
 
 def registration_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit-trail rows for every INSERT and DELETE change."""
-    return audit_rows(distinct_changes(Tables(spark, root).register_change))
+    changes = Tables(spark, root).register_change.filter(F.col("op").isin("INSERT", "DELETE"))
+    return audit_rows(distinct_changes(changes))
+
+
+def after_stored_ids(rows: DataFrame, store: TableStore) -> DataFrame:
+    """Audit rows with ids above all of the stored trail (change ids when it is empty)."""
+    top = store.read("audit_trail", AUDIT_TRAIL).agg(F.max("audit_id")).scalar()
+    return rows.withColumn("audit_id", F.col("audit_id") + F.coalesce(top + 1, F.lit(0)))
 
 
 def write_registration_audit(spark: SparkSession, root: str, store_root: str,
-                             run_name: str = "feed") -> bool:
+                             run_name: str) -> bool:
     """Append the audit rows once; a retry of the same feed appends nothing more."""
     rows = registration_audit(spark, root).drop("change_id")
     store = TableStore(spark, store_root)
     return store.run(make_run_id("registration_audit", run_name),
-                     {"audit_trail": (APPEND, rows)})
+                     {"audit_trail": (APPEND, after_stored_ids(rows, store))})
 
 
 def blocked_deletions(register_change: DataFrame, exam_result: DataFrame) -> DataFrame:
@@ -266,15 +273,16 @@ def course_enrolment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_distinct_students_approx(spark: SparkSession, root: str,
-                                    rsd: float = 0.01) -> DataFrame:
-    """(course_id, approx_students) with a HyperLogLog++ sketch per course.
+                                    log2_buckets: int = 14) -> DataFrame:
+    """(course_id, approx_students) with a HyperLogLog sketch per course.
 
-    The sketch has a fixed size, is merged map-side and needs no shuffle of
-    (course, student) pairs, so it stays cheap over the full history.
+    The sketch is merged map-side and needs no shuffle of (course, student)
+    pairs.  It grows with the number of students up to a fixed size, so the many
+    small courses cost little.
     """
     return (Tables(spark, root).registration.filter(F.col("course_id").isNotNull())
             .groupBy("course_id")
-            .agg(F.approx_count_distinct("student_id", rsd).cast("bigint")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log2_buckets))
                  .alias("approx_students")))
 
 
@@ -417,7 +425,7 @@ def register_change_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes(t.register_change, t.registration, t.course, t.exam_result)[0]
 
 
-def write_merge(spark: SparkSession, root: str, store_root: str, run_name: str = "feed") -> bool:
+def write_merge(spark: SparkSession, root: str, store_root: str, run_name: str) -> bool:
     """Write the new registration table, its audit rows and the refused changes together.
 
     A retry of the same feed (same ``run_name``) finds the run committed and
@@ -429,13 +437,13 @@ def write_merge(spark: SparkSession, root: str, store_root: str, run_name: str =
     table, audit, outcomes = merge_changes(t.register_change, base, t.course, t.exam_result)
     return store.run(make_run_id("register_change_merge", run_name), {
         "registration": (REPLACE, table),
-        "audit_trail": (APPEND, audit.drop("change_id").select(*AUDIT_TRAIL.fieldNames())),
+        "audit_trail": (APPEND, after_stored_ids(audit.select(*AUDIT_TRAIL.fieldNames()), store)),
         "change_refused": (APPEND, outcomes.filter(F.col("outcome") != "APPLIED")),
     })
 
 
 def write_strict_gate(spark: SparkSession, root: str, store_root: str,
-                      run_name: str = "feed") -> bool:
+                      run_name: str) -> bool:
     """Append the requests of committed student-day batches to registration.
 
     Batches that are not committed store none of their requests and are
@@ -453,7 +461,8 @@ def write_strict_gate(spark: SparkSession, root: str, store_root: str,
         batches.filter(F.col("committed") & F.col("student_id").isNull())
         .select("batch_date"), "batch_date", "left_semi")
     stored = ok.unionByName(ok_null)
-    new_ids = new_registration_ids(t.register_change, t.registration)
+    current = store.read("registration", SCHEMAS["registration"], t.registration)
+    new_ids = new_registration_ids(t.register_change, current)
     rows = (stored.join(new_ids.withColumnRenamed("registration_id", "_new_id"),
                         "change_id", "left")
             .select(F.coalesce("registration_id", "_new_id").alias("id"),
@@ -545,7 +554,7 @@ GROUP BY ALL HAVING count(*) >= 2"""
 
 
 def write_change_validation(spark: SparkSession, root: str, store_root: str,
-                            run_name: str = "feed") -> bool:
+                            run_name: str) -> bool:
     """Write valid changes to one table and invalid rows, with their reason, to a quarantine."""
     checked = register_change_validation(spark, root)
     store = TableStore(spark, store_root)

@@ -226,25 +226,35 @@ def apply_grade_updates(grade_update: DataFrame, exam_result: DataFrame) -> Data
 # ---------------------------------------------------------------- writers
 
 def write_exam_result_load(spark: SparkSession, root: str, store_root: str,
-                           run_name: str = "load") -> bool:
+                           run_name: str) -> bool:
     """Write the loaded results (with letters) and the quarantine in one committed run."""
     loaded, quarantine = load_exam_results(Tables(spark, root).exam_result)
     store = TableStore(spark, store_root)
     return store.run(make_run_id("exam_result_load", run_name), {
-        "exam_result": (REPLACE, with_letter_grades(loaded)),
+        "graded_result": (REPLACE, with_letter_grades(loaded)),
         "exam_result_quarantine": (REPLACE, quarantine),
     })
 
 
 def write_grade_updates(spark: SparkSession, root: str, store_root: str,
-                        run_name: str = "corrections") -> bool:
-    """Write the corrected exam_result table and the batch verdicts together."""
+                        run_name: str) -> bool:
+    """Write the corrected exam_result table and the batch verdicts together.
+
+    Corrections apply to the stored table if there is one.  Loaded results with
+    letters (``graded_result``), if stored, get the same numeric grades.
+    """
     t = Tables(spark, root)
     store = TableStore(spark, store_root)
-    return store.run(make_run_id("grade_update", run_name), {
-        "exam_result": (REPLACE, apply_grade_updates(t.grade_update, t.exam_result)),
-        "grade_update_verdict": (REPLACE, judge_batches(t.grade_update, t.exam_result)),
-    })
+    snap = store.committed_runs()
+    results = store.read("exam_result", SCHEMAS["exam_result"], t.exam_result, snapshot=snap)
+    outputs = {"exam_result": (REPLACE, apply_grade_updates(t.grade_update, results)),
+               "grade_update_verdict": (REPLACE, judge_batches(t.grade_update, results))}
+    if any(table == "graded_result" for _, table, _, _ in snap):
+        schema = with_letter_grades(load_exam_results(t.exam_result)[0]).schema
+        graded = store.read("graded_result", schema, snapshot=snap)
+        grades = final_grades(t.grade_update, results).select("id", F.col("final_grade").alias("grade"))
+        outputs["graded_result"] = (REPLACE, update_by_key(graded, grades, "id", ["grade"]))
+    return store.run(make_run_id("grade_update", run_name), outputs)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -173,7 +173,7 @@ def load_academic_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_landing(spark: SparkSession, root: str, store_root: str,
-                  run_name: str = "landing") -> bool:
+                  run_name: str) -> bool:
     """Write every loadable table and its quarantine in one committed run."""
     outputs = {}
     for name, (good, bad) in load_tables(spark, root).items():
@@ -183,7 +183,7 @@ def write_landing(spark: SparkSession, root: str, store_root: str,
 
 
 def write_checked(spark: SparkSession, root: str, store_root: str,
-                  run_name: str = "checked") -> bool:
+                  run_name: str) -> bool:
     """Write every record table only when no integrity check finds a violation.
 
     Raises ``IntegrityError`` (and writes nothing) on the first check that

@@ -21,13 +21,13 @@ SESSION_COLUMNS = ["snapshot_ts", "inst_id", "sid", "serial", "status", "usernam
 
 def distinct_sessions(session_snapshot: DataFrame) -> DataFrame:
     """One row per (snapshot, sid); repeated exports of a row are exact copies."""
-    return session_snapshot.dropDuplicates(["snapshot_ts", "inst_id", "sid"])
+    return session_snapshot.dropDuplicates()
 
 
 def waiting(session_snapshot: DataFrame) -> DataFrame:
     """Sessions waiting on another session, with the blocker's sid, all columns as stored."""
-    return (distinct_sessions(session_snapshot)
-            .filter(F.col("blocking_session").isNotNull()).select(*SESSION_COLUMNS))
+    return distinct_sessions(session_snapshot.filter(F.col("blocking_session").isNotNull())
+                             ).select(*SESSION_COLUMNS)
 
 
 def blocked_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -37,11 +37,8 @@ def blocked_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def waiting_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Id, serial, status and user of sessions in the waiting set of their own snapshot."""
-    sessions = distinct_sessions(Tables(spark, root).session_snapshot)
-    waiting_keys = (sessions.filter(F.col("blocking_session").isNotNull())
-                    .select(*SNAPSHOT, "sid"))
-    return (sessions.join(waiting_keys, [*SNAPSHOT, "sid"], "left_semi")
-            .select("snapshot_ts", "inst_id", "sid", "serial", "status", "username"))
+    return waiting(Tables(spark, root).session_snapshot).select(
+        "snapshot_ts", "inst_id", "sid", "serial", "status", "username")
 
 
 def blockers(session_snapshot: DataFrame) -> DataFrame:
@@ -208,7 +205,7 @@ walk AS (
   SELECT k.snapshot_ts, k.inst_id, k.sid, w.blocking_session, k.hops + 1
   FROM walk k JOIN waits w ON w.snapshot_ts = k.snapshot_ts AND w.inst_id = k.inst_id
                           AND w.sid = k.cur
-  WHERE k.hops <= 200),
+  WHERE k.hops <= (SELECT count(*) FROM session_snapshot)),
 heads AS (
   SELECT k.* FROM walk k
   WHERE NOT EXISTS (SELECT 1 FROM waits w WHERE w.snapshot_ts = k.snapshot_ts
@@ -231,7 +228,7 @@ walk AS (
   SELECT k.snapshot_ts, k.inst_id, k.sid, e.nxt, k.steps + 1, least(k.low, e.nxt)
   FROM walk k JOIN edges e ON e.snapshot_ts = k.snapshot_ts AND e.inst_id = k.inst_id
                           AND e.sid = k.cur
-  WHERE k.cur <> k.sid AND k.steps <= 200)
+  WHERE k.cur <> k.sid AND k.steps <= (SELECT count(*) FROM session_snapshot))
 SELECT snapshot_ts, inst_id, sid, min(steps)::INTEGER AS cycle_size,
        arg_min(low, steps) AS cycle_min_sid
 FROM walk WHERE cur = sid GROUP BY ALL"""

@@ -26,7 +26,8 @@ def course_results(registration: DataFrame, exam_result: DataFrame,
     if course_id is not None:
         reg = reg.filter(F.col("course_id") == F.lit(course_id).cast("bigint"))
     reg = reg.select(F.col("id").alias("registration_id"), "course_id", "student_id")
-    return (exam_result.dropDuplicates().join(reg, "registration_id")
+    # Joined first: results of other courses need no de-duplication, and copies meet in one partition.
+    return (exam_result.join(reg, "registration_id").dropDuplicates()
             .select("course_id", "student_id", F.col("id").alias("result_id"), "grade", "status"))
 
 

@@ -52,17 +52,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, ready for ``DataFrame.checkpoint()``.
 
-    It is the folder given to ``build_session`` or ``setCheckpointDir``, else
-    the one in the setting ``spark.checkpoint.dir``.  A session that names none
-    gets an error: a folder made up here would be local to one machine.
+    It is the folder in the setting ``spark.checkpoint.dir``, else the one given to
+    the SparkContext.  A session that names none gets an error: a folder made up
+    here would be local to one machine.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current is None:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            raise ValueError("no checkpoint folder: set spark.checkpoint.dir (or pass checkpoint_dir "
-                             "to build_session) to a folder that all executors share")
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir (or pass checkpoint_dir "
+                         "to build_session) to a folder that all executors share")
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-        current = sc.getCheckpointDir()
-    return current
+    return path

@@ -11,8 +11,8 @@ only when a small commit record lands after every data folder is written:
 * A crash before the commit record leaves staged folders that readers ignore;
   the retry overwrites them.
 * A retry of a committed run does nothing (``is_committed``).
-* ``append`` tables read as the union of all committed runs; ``replace`` tables
-  read as the folder of the latest committed run, falling back to a base table.
+* A table reads as its latest ``replace`` run (or a base table) and all ``append``
+  runs after it.  A table keeps one schema: ``run`` refuses rows with another.
 * ``compact`` rewrites an append table's committed state into one run of kind
   ``compacted``; readers start from the latest compacted run and add only the
   runs committed after it, so the number of folders read stays bounded.
@@ -66,6 +66,12 @@ class TableStore:
     def is_committed(self, run_id: str) -> bool:
         return any(run == run_id for run, *_ in self.committed_runs())
 
+    def _check_schema(self, table: str, folder: str, df: DataFrame) -> None:
+        """Raise ``ValueError`` unless ``df`` has the columns and types of an earlier run's folder."""
+        stored = sorted(self.spark.read.parquet(folder).dtypes)
+        if stored != sorted(df.dtypes):
+            raise ValueError(f"{table} is stored with {stored}, not {sorted(df.dtypes)}")
+
     def stage(self, run_id: str, table: str, df: DataFrame) -> None:
         """Write ``df`` as this run's data for ``table``; a retry overwrites it."""
         df.write.mode("overwrite").parquet(self.folder(table, run_id))
@@ -88,8 +94,8 @@ class TableStore:
              snapshot: list[tuple[str, str, str, int]] | None = None) -> DataFrame:
         """Committed state of ``table``.
 
-        For an append table: ``base`` (if given) plus every committed run.  For a
-        replace table: the latest committed run, else ``base``.  Pass the same
+        The latest run that replaced or compacted the table, else ``base`` (if
+        given), plus every run that appended to it since.  Pass the same
         ``snapshot`` (from ``committed_runs``) to read several tables as of one
         moment.
         """
@@ -101,11 +107,9 @@ class TableStore:
                 return self.spark.createDataFrame([], schema)
             return base
         reader = self.spark.read.schema(schema)
-        if runs[-1][1] == REPLACE:
-            return reader.parquet(self.folder(table, runs[-1][0]))
-        start = max((i for i, (_, kind, _) in enumerate(runs) if kind == COMPACTED), default=None)
+        start = max((i for i, (_, kind, _) in enumerate(runs) if kind != APPEND), default=None)
         if start is not None:
-            runs, base = runs[start:], None        # a compacted run holds the base too
+            runs, base = runs[start:], None        # this run holds the whole table as it was then
         data = reader.parquet(*[self.folder(table, run) for run, _, _ in runs])
         return data if base is None else base.unionByName(data)
 
@@ -134,6 +138,10 @@ class TableStore:
         snap = self.committed_runs()
         if any(run == run_id for run, *_ in snap):
             return False
+        latest = {table: run for run, table, _, _ in sorted(snap, key=lambda r: r[3])}
+        for table, (_, df) in outputs.items():
+            if table in latest:
+                self._check_schema(table, self.folder(table, latest[table]), df)
         for table, (_, df) in outputs.items():
             self.stage(run_id, table, df)
         self.commit(run_id, {t: k for t, (k, _) in outputs.items()}, when, snapshot=snap)

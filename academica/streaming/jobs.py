@@ -55,6 +55,10 @@ def start_registration_gate(spark: SparkSession, source: str, lookup_root: str,
         t = Tables(batch.sparkSession, lookup_root)
         judged = judge_requests(batch, t.course, t.registration, t.exam_result,
                                 narrow=True).select(*GATE_COLUMNS)
+        # Judged once: both outputs are read from the stored verdicts, whatever changes meanwhile.
+        verdicts = f"{out_root}/verdicts/batch={batch_id}"
+        judged.write.mode("overwrite").parquet(verdicts)
+        judged = batch.sparkSession.read.schema(GATE_SCHEMA).parquet(verdicts).select(*GATE_COLUMNS)
         for name, rows in (("accepted", judged.filter("eligible")),
                            ("rejected", judged.filter(~F.col("eligible")))):
             rows.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
@@ -194,6 +198,8 @@ def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
         run = f"batch-{batch_id}"
         snap = store.committed_runs()
         if any(r == run for r, *_ in snap):
+            # Read all the same: the stream's own state must see the batch to commit it.
+            batch.write.format("noop").mode("overwrite").save()
             return
         t = Tables(session, lookup_root)
         checked = batch.withColumn("reason", change_reason())

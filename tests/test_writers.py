@@ -25,8 +25,8 @@ def test_warn_then_suspend_commits_three_tables_once(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     expected = discipline.warn_then_suspend(spark, small_dir)
     new = discipline.warning_issuance(spark, small_dir)
-    assert discipline.write_warn_then_suspend(spark, small_dir, scratch)
-    assert not discipline.write_warn_then_suspend(spark, small_dir, scratch)
+    assert discipline.write_warn_then_suspend(spark, small_dir, scratch, discipline.AS_OF)
+    assert not discipline.write_warn_then_suspend(spark, small_dir, scratch, discipline.AS_OF)
     store = TableStore(spark, scratch)
     warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
     assert warnings.count() == t.student_warning.count() + new.count()
@@ -53,7 +53,7 @@ def test_each_new_warning_run_appends_again(spark, small_dir, scratch):
 
 def test_grade_corrections_write_only_committed_batches(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
-    assert grading.write_grade_updates(spark, small_dir, scratch)
+    assert grading.write_grade_updates(spark, small_dir, scratch, "run-1")
     table = TableStore(spark, scratch).read("exam_result", SCHEMAS["exam_result"])
     final = {r.id: r.final_grade for r in grading.graded_results_after_updates(
         spark, small_dir).collect()}
@@ -78,7 +78,7 @@ def test_merge_retry_changes_nothing_more(spark, small_dir, scratch):
 
 def test_strict_gate_stores_only_committed_batches(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
-    assert enrolment.write_strict_gate(spark, small_dir, scratch)
+    assert enrolment.write_strict_gate(spark, small_dir, scratch, "run-1")
     store = TableStore(spark, scratch)
     stored = store.read("registration", SCHEMAS["registration"], t.registration)
     batches = enrolment.registration_gate_strict(spark, small_dir)
@@ -89,23 +89,23 @@ def test_strict_gate_stores_only_committed_batches(spark, small_dir, scratch):
 
 
 def test_gate_and_landing_writers(spark, small_dir, scratch):
-    assert enrolment.write_gate(spark, small_dir, f"{scratch}/gate")
+    assert enrolment.write_gate(spark, small_dir, f"{scratch}/gate", "run-1")
     judged = enrolment.registration_gate(spark, small_dir)
     store = TableStore(spark, f"{scratch}/gate")
     assert store.read("accepted", judged.schema).count() == judged.where("eligible").count()
     assert store.read("rejected", judged.schema).count() == judged.where("NOT eligible").count()
-    assert integrity.write_landing(spark, small_dir, f"{scratch}/land")
+    assert integrity.write_landing(spark, small_dir, f"{scratch}/land", "run-1")
     summary = {r.table_name: (r.loaded_rows, r.quarantined_rows)
                for r in integrity.load_academic_tables(spark, small_dir).collect()}
     land = TableStore(spark, f"{scratch}/land")
     assert land.read("course", SCHEMAS["course"]).count() == summary["course"][0]
-    assert grading.write_exam_result_load(spark, small_dir, f"{scratch}/load")
-    assert enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit")
-    assert not enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit")
+    assert grading.write_exam_result_load(spark, small_dir, f"{scratch}/load", "run-1")
+    assert enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit", "run-1")
+    assert not enrolment.write_registration_audit(spark, small_dir, f"{scratch}/audit", "run-1")
 
 
 def test_change_validation_writer_splits_feed(spark, small_dir, scratch):
-    assert enrolment.write_change_validation(spark, small_dir, scratch)
+    assert enrolment.write_change_validation(spark, small_dir, scratch, "run-1")
     store = TableStore(spark, scratch)
     checked = enrolment.register_change_validation(spark, small_dir)
     valid = store.read("register_change_valid", SCHEMAS["register_change"]).count()
@@ -118,8 +118,8 @@ def test_change_validation_writer_splits_feed(spark, small_dir, scratch):
 def test_suspension_writer_changes_students_and_audit_together(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     chosen = discipline.suspension_candidates(spark, small_dir).count()
-    assert discipline.write_suspensions(spark, small_dir, scratch)
-    assert not discipline.write_suspensions(spark, small_dir, scratch)
+    assert discipline.write_suspensions(spark, small_dir, scratch, discipline.AS_OF)
+    assert not discipline.write_suspensions(spark, small_dir, scratch, discipline.AS_OF)
     store = TableStore(spark, scratch)
     assert store.read("audit_trail", AUDIT_TRAIL).count() == chosen
     assert store.read("student", SCHEMAS["student"], t.student).count() == t.student.count()
@@ -129,7 +129,7 @@ def test_strict_write_refuses_tables_with_violations(spark, small_dir, scratch):
     import pytest
     from academica.operators.quality import IntegrityError
     with pytest.raises(IntegrityError):
-        integrity.write_checked(spark, small_dir, scratch)
+        integrity.write_checked(spark, small_dir, scratch, "run-1")
     assert TableStore(spark, scratch).committed_runs() == []
 
 
@@ -146,3 +146,44 @@ def test_compaction_keeps_the_state_and_later_appends(spark, scratch):
     store.run("r9", {"registration": (APPEND, spark.createDataFrame([(9, 9, 1)], schema))})
     after = sorted(r.id for r in store.read("registration", schema, base).collect())
     assert after == [1, 2, 3, 4, 9]
+
+
+def test_landing_warning_and_suspending_in_one_store(spark, small_dir, scratch):
+    """Appends after a replaced table add to it alone, and audit ids stay unique."""
+    assert integrity.write_landing(spark, small_dir, scratch, "run-1")
+    store = TableStore(spark, scratch)
+    clean = {name: store.read(name, SCHEMAS[name]) for name in ("student_warning", "student")}
+    new = discipline.warning_issuance(spark, small_dir, discipline.AS_OF)
+    together = clean["student_warning"].select("student_id", "warning_date").unionByName(
+        new.select("student_id", "warning_date"))
+    expected = {r.student_id for r in discipline.candidates(clean["student"], together).collect()}
+    before = clean["student_warning"].count()
+    assert discipline.write_warnings(spark, small_dir, scratch, discipline.AS_OF)
+    stored = store.read("student_warning", SCHEMAS["student_warning"], Tables(spark, small_dir).student_warning)
+    assert stored.count() == before + new.count()
+    assert discipline.write_suspensions(spark, small_dir, scratch, discipline.AS_OF)
+    audit = store.read("audit_trail", AUDIT_TRAIL)
+    assert audit.count() == len(expected)
+    assert enrolment.write_registration_audit(spark, small_dir, scratch, "feed-1")
+    audit = store.read("audit_trail", AUDIT_TRAIL)
+    assert audit.select("audit_id").distinct().count() == audit.count() > len(expected)
+
+
+def test_corrections_start_from_the_stored_results(spark, small_dir, scratch):
+    assert grading.write_exam_result_load(spark, small_dir, scratch, "run-1")
+    store = TableStore(spark, scratch)
+    loaded = grading.with_letter_grades(grading.load_exam_results(Tables(spark, small_dir).exam_result)[0])
+    assert grading.write_grade_updates(spark, small_dir, scratch, "run-1")
+    after = {r.id: r for r in store.read("graded_result", loaded.schema).collect()}
+    final = {r.id: r.final_grade for r in grading.graded_results_after_updates(spark, small_dir).collect()}
+    assert len(after) == loaded.count()
+    for r in loaded.collect():
+        assert after[r.id].asDict() == r.asDict() | ({"grade": final[r.id]} if r.id in final else {})
+
+
+def test_a_stored_table_keeps_its_schema(spark, scratch):
+    import pytest
+    store = TableStore(spark, scratch)
+    assert store.run("r1", {"t": (APPEND, spark.range(2))})
+    with pytest.raises(ValueError, match="t is stored with"):
+        store.run("r2", {"t": (APPEND, spark.range(2).selectExpr("CAST(id AS STRING) AS id"))})
