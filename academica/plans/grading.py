@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from academica.functions.grading import (letter_grade, pad_char, parse_score,
                                          register_letter_grade_function, score_is_valid)
+from academica.functions.text import parse_date
 from academica.operators.ids import run_id as make_run_id
 from academica.operators.keyed import update_by_key
 from academica.operators.quality import check_keys_exist
 from academica.sources.schemas import SCHEMAS
 from academica.sources.store import REPLACE, TableStore
-from academica.sources.tables import Tables
+from academica.sources.tables import Tables, table_path
 
 KEY_CONFLICT, BAD_SCORE = "KEY_CONFLICT", "BAD_SCORE"
 
@@ -223,6 +224,36 @@ def apply_grade_updates(grade_update: DataFrame, exam_result: DataFrame) -> Data
         *SCHEMAS["exam_result"].fieldNames())
 
 
+def grade_chosen_results(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """(id, score, letter_grade, error) for chosen result ids, by default all that corrections name.
+
+    An id that can't be graded has an error instead: UNKNOWN_ID, or the reason
+    for which the load sets its rows aside.
+    """
+    t = Tables(spark, root)
+    if ids is None:
+        chosen = t.grade_update.select(F.explode("result_ids").alias("id"))
+    else:
+        chosen = spark.createDataFrame([(i,) for i in ids], "id long")
+    chosen = chosen.filter("id IS NOT NULL").distinct()
+    loaded, quarantine = load_exam_results(t.exam_result)
+    graded = with_letter_grades(loaded).select("id", "score", "letter_grade", F.lit(True).alias("_found"))
+    reasons = quarantine.groupBy("id").agg(F.max("reason").alias("reason"))
+    error = F.when(F.col("_found").isNull(), F.coalesce("reason", F.lit("UNKNOWN_ID")))
+    return (chosen.join(graded, "id", "left").join(reasons, "id", "left")
+            .select("id", "score", "letter_grade", error.alias("error")))
+
+
+def result_period_load(spark: SparkSession, root: str) -> DataFrame:
+    """(result_id, period_start, reason): exam periods as timestamps; BAD_DATE for other text."""
+    raw = (spark.read.schema("result_id BIGINT, period_start STRING")
+           .parquet(table_path(root, "result_period")).dropDuplicates())
+    start = parse_date("period_start")
+    blank = F.coalesce(F.trim("period_start"), F.lit("")) == ""
+    return raw.select("result_id", start.alias("period_start"),
+                      F.when(~blank & start.isNull(), F.lit("BAD_DATE")).alias("reason"))
+
+
 # ---------------------------------------------------------------- writers
 
 def write_exam_result_load(spark: SparkSession, root: str, store_root: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from academica.functions.text import concat_text
 from academica.operators.render import report_lines
+from academica.plans.grading import result_period_load
 from academica.sources.tables import Tables
 
 
@@ -55,6 +56,14 @@ def course_summary(spark: SparkSession, root: str) -> DataFrame:
     return course_report(spark, root).groupBy("course_id").agg(*_pass_fail())
 
 
+def course_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Pass and fail counts and the share of PASS results per course and exam period (NULL: unknown)."""
+    periods = result_period_load(spark, root).select("result_id", "period_start")
+    return (course_report(spark, root).join(periods, "result_id", "left")
+            .groupBy("course_id", "period_start").agg(*_pass_fail())
+            .withColumn("pass_rate", F.col("pass_count") / (F.col("pass_count") + F.col("fail_count"))))
+
+
 def summary_for_course(registration: DataFrame, exam_result: DataFrame,
                        course_id: int) -> DataFrame:
     """Exactly one row: the course with its pass and fail totals (0 and 0 when none)."""
