@@ -22,8 +22,13 @@ def _range_of(key: Column, bounds: list) -> Column:
     """Index of the range holding ``key``: how many bounds lie below it; NULL keys first."""
     if not bounds:
         return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0))
+    # Binary search: steps of falling powers of two, each taken if the bound there is still below.
+    # A step past the last bound finds NULL and is not taken.
     arr = F.array(*[F.lit(b) for b in bounds])
-    return F.when(key.isNull(), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda b: b < key)))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(arr, at + step - 1) < key, at + step)
+                        .otherwise(at))
+    return F.when(key.isNull(), F.lit(-1)).otherwise(below)
 
 
 def assign_ids(df: DataFrame, order_by: list[str], id_col: str,
@@ -46,7 +51,7 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str,
     probs = [i / n for i in range(1, n)]
     sample = bounds_from if bounds_from is not None else df
     # n-1 quantiles of one column: a bounded list brought to the driver once.
-    bounds = sorted(set(sample.approxQuantile(first, probs, 0.001))) if n > 1 else []
+    bounds = sorted(set(sample.approxQuantile(first, probs, min(0.001, 0.25 / n)))) if n > 1 else []
     keys = [F.col(c) for c in order_by]
     ranged = df.withColumn("_range", _range_of(F.col(first), bounds))
     local = ranged.withColumn(

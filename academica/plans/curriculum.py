@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academica.operators.chains import chain_closure, cycle_members
+from academica.plans.enrolment import passed_pairs
 from academica.sources.tables import Tables
 
 
@@ -38,10 +39,9 @@ def prerequisite_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def cycles(course: DataFrame) -> DataFrame:
     """(course_id, cycle_length, cycle_min_id) for courses lying on a prerequisite cycle."""
-    pairs = chain_closure(prerequisite_edges(course), "id", "prerequisite_course_id")
-    return cycle_members(pairs).select(F.col("node").alias("course_id"),
-                                       F.col("cycle_size").cast("int").alias("cycle_length"),
-                                       F.col("cycle_min").alias("cycle_min_id"))
+    return cycle_members(course, "id", "prerequisite_course_id").select(
+        F.col("node").alias("course_id"), F.col("cycle_size").cast("int").alias("cycle_length"),
+        F.col("cycle_min").alias("cycle_min_id"))
 
 
 def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +49,29 @@ def prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
     return cycles(Tables(spark, root).course)
 
 
+def opened_courses(student: DataFrame, course: DataFrame, registration: DataFrame,
+                   exam_result: DataFrame) -> DataFrame:
+    """(student_id, course_id, course_name, prerequisite_course_id): courses a student may go on with.
+
+    The student passed the course's direct prerequisite and is not registered in the
+    course.  Courses without a prerequisite are open to everyone and left out.
+    """
+    passed = (passed_pairs(registration, exam_result)
+              .join(student.select(F.col("id").alias("student_id")), "student_id")
+              .withColumnRenamed("course_id", "prerequisite_course_id"))
+    follow_ups = course.filter(F.col("prerequisite_course_id").isNotNull()).select(
+        F.col("id").alias("course_id"), F.col("name").alias("course_name"), "prerequisite_course_id")
+    return (passed.join(follow_ups, "prerequisite_course_id")
+            .join(registration.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
+            .select("student_id", "course_id", "course_name", "prerequisite_course_id"))
+
+
+def next_courses(spark: SparkSession, root: str) -> DataFrame:
+    """For study advice: the courses that each student's passed prerequisites have opened."""
+    t = Tables(spark, root)
+    return opened_courses(t.student, t.course, t.registration, t.exam_result)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 
@@ -70,3 +93,10 @@ FROM walk GROUP BY ALL"""
 PREREQUISITE_CYCLES_SQL = f"""WITH RECURSIVE {_WALK_CTE}
 SELECT origin AS course_id, min(depth)::INTEGER AS cycle_length, arg_min(low, depth) AS cycle_min_id
 FROM walk WHERE cur = origin GROUP BY origin"""
+
+NEXT_COURSES_SQL = """
+SELECT s.id AS student_id, c.id AS course_id, c.name AS course_name, c.prerequisite_course_id
+FROM student s JOIN course c ON EXISTS (
+  SELECT 1 FROM registration r JOIN exam_result e ON e.registration_id = r.id
+  WHERE e.status = 'PASS' AND r.student_id = s.id AND r.course_id = c.prerequisite_course_id)
+WHERE NOT EXISTS (SELECT 1 FROM registration r WHERE r.student_id = s.id AND r.course_id = c.id)"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,22 +26,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _faults(df: DataFrame, name: str) -> list[tuple[str, str, Column]]:
+    """(check, column, condition) for each required value and byte limit of table ``name``."""
+    types = dict(df.dtypes)
+    missing = [("not_null", c, F.col(c).isNull() | (F.length(c) == 0) if types[c] == "string" else F.col(c).isNull())
+               for c in REQUIRED.get(name, [])]
+    return missing + [("length", c, F.coalesce(F.octet_length(c) > limit, F.lit(False)))
+                      for c, limit in BYTE_LIMITS.get(name, {}).items()]
+
+
 def _suspects(t: Tables, name: str) -> DataFrame:
     """Distinct rows of ``name`` that miss a required value or break a byte limit.
 
-    The not-null and length checks both start from this set, so each table's
-    offending rows are shuffled once; the rest of the table is only scanned.
+    Only these rows are shuffled; the rest of the table is scanned.
     """
     df = getattr(t, name)
-    types = dict(df.dtypes)
-    bad = F.lit(False)
-    for c in REQUIRED.get(name, []):
-        bad = bad | F.col(c).isNull()
-        if types[c] == "string":
-            bad = bad | (F.length(c) == 0)
-    for c, limit in BYTE_LIMITS.get(name, {}).items():
-        bad = bad | F.coalesce(F.octet_length(c) > limit, F.lit(False))
-    return df.filter(bad).dropDuplicates()
+    return df.filter(reduce(lambda a, b: a | b, [bad for _, _, bad in _faults(df, name)])).dropDuplicates()
+
+
+def _value_violations(t: Tables) -> DataFrame:
+    """(table_name, check_name) for each missing value and over-long text: one scan of each table."""
+    parts = []
+    for name in REQUIRED:
+        rows = _suspects(t, name)
+        checks = F.array_compact(F.array(*[F.when(bad, F.lit(check)) for check, _, bad in _faults(rows, name)]))
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.explode(checks).alias("check_name")))
+    return _union(parts)
 
 
 def not_null_violations(t: Tables) -> DataFrame:
@@ -107,11 +117,10 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, check_name, violations) for every table each check covers."""
     t = Tables(spark, root)
     counted = _union([
-        not_null_violations(t).select("table_name", F.lit("not_null").alias("check_name")),
+        _value_violations(t),
         primary_key_violations(t).select("table_name", F.lit("primary_key").alias("check_name")),
         foreign_key_violations(t).select(F.col("child_table").alias("table_name"),
                                          F.lit("foreign_key").alias("check_name")),
-        length_violations(t).select("table_name", F.lit("length").alias("check_name")),
     ]).groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("violations"))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("check_name", T.StringType())])
@@ -125,15 +134,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 def _row_reasons(df: DataFrame, name: str) -> DataFrame:
     """The table with ``reasons``: the rules the row breaks (empty when loadable)."""
     key = PRIMARY_KEYS[name]
-    types = dict(df.dtypes)
-    reasons = []
-    for c in REQUIRED[name]:
-        missing = F.col(c).isNull()
-        if types[c] == "string":
-            missing = missing | (F.length(c) == 0)
-        reasons.append(F.when(missing, F.lit(f"NOT_NULL:{c}")))
-    for c, limit in BYTE_LIMITS.get(name, {}).items():
-        reasons.append(F.when(F.octet_length(c) > limit, F.lit(f"LENGTH:{c}")))
+    reasons = [F.when(bad, F.lit(f"{check.upper()}:{c}")) for check, c, bad in _faults(df, name)]
     # Keys held by several distinct rows: a partial aggregation on the key, then
     # a join of the (few) shared keys back to the rows.
     shared = (df.filter(F.col(key).isNotNull()).groupBy(key)
@@ -145,31 +146,27 @@ def _row_reasons(df: DataFrame, name: str) -> DataFrame:
             .drop("_shared"))
 
 
+def _flagged(t: Tables) -> dict[str, DataFrame]:
+    """Distinct rows of every record table with their ``reasons``."""
+    return {name: _row_reasons(getattr(t, name).dropDuplicates(), name) for name in PRIMARY_KEYS}
+
+
 def load_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, DataFrame]]:
     """{table: (loadable rows, quarantined rows with ``reasons``)} for every record table.
 
     Exact repeated rows are kept once; rows sharing a key with another distinct
     row are all quarantined, since none of them can be trusted over the others.
     """
-    t = Tables(spark, root)
-    out = {}
-    for name in PRIMARY_KEYS:
-        df = getattr(t, name)
-        flagged = _row_reasons(df.dropDuplicates(), name)
-        good = flagged.filter(F.size("reasons") == 0).drop("reasons")
-        bad = flagged.filter(F.size("reasons") > 0)
-        out[name] = (good, bad)
-    return out
+    return {name: (rows.filter(F.size("reasons") == 0).drop("reasons"), rows.filter(F.size("reasons") > 0))
+            for name, rows in _flagged(Tables(spark, root)).items()}
 
 
 def load_academic_tables(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, loaded_rows, quarantined_rows) for a landing of every record table."""
-    parts = [spark.range(1).select(
-        F.lit(name).alias("table_name"),
-        good.agg(F.count(F.lit(1))).scalar().alias("loaded_rows"),
-        bad.agg(F.count(F.lit(1))).scalar().alias("quarantined_rows"))
-        for name, (good, bad) in load_tables(spark, root).items()]
-    return _union(parts)
+    return _union([rows.agg(F.count_if(F.size("reasons") == 0).alias("loaded_rows"),
+                            F.count_if(F.size("reasons") > 0).alias("quarantined_rows"))
+                   .select(F.lit(name).alias("table_name"), "loaded_rows", "quarantined_rows")
+                   for name, rows in _flagged(Tables(spark, root)).items()])
 
 
 def write_landing(spark: SparkSession, root: str, store_root: str,

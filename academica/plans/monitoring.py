@@ -3,7 +3,7 @@
 Session exports hold one row per session and snapshot; a snapshot is one
 (inst_id, snapshot_ts), and session ids recur across snapshots, so every match
 between sessions stays inside its snapshot.  Wait chains and deadlocks are
-followed with ``chain_closure`` grouped by snapshot.
+followed with ``follow_chains`` grouped by snapshot.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from academica.operators.chains import chain_closure, cycle_members
+from academica.operators.chains import cycle_members, follow_chains
 from academica.sources.tables import Tables
 
 SNAPSHOT = ["snapshot_ts", "inst_id"]
@@ -70,18 +70,12 @@ def wait_roots(session_snapshot: DataFrame) -> DataFrame:
     The head of a chain is the first session that waits on nobody or has no row
     in the snapshot.  A chain that runs into a cycle has no head.
     """
-    sessions = distinct_sessions(session_snapshot)
-    edges = _wait_edges(sessions)
-    reach = chain_closure(edges, "sid", "blocking_session", SNAPSHOT)
-    # A reached session is a head when it has no outgoing wait in its snapshot.
-    heads = (reach.join(edges.select(*SNAPSHOT, F.col("sid").alias("reached")),
-                        [*SNAPSHOT, "reached"], "left_anti")
-             .select(*SNAPSHOT, F.col("node").alias("sid"),
-                     F.col("reached").alias("root_sid"), F.col("depth").alias("hops")))
-    return (edges.select(*SNAPSHOT, "sid").join(heads, [*SNAPSHOT, "sid"], "left")
-            .select("snapshot_ts", "inst_id", "sid", "root_sid",
-                    F.col("hops").cast("int").alias("hops"),
-                    F.col("root_sid").isNull().alias("in_cycle")))
+    paths = follow_chains(_wait_edges(distinct_sessions(session_snapshot)), "sid", "blocking_session", SNAPSHOT)
+    ends = ~F.col("open")
+    return paths.select("snapshot_ts", "inst_id", F.col("node").alias("sid"),
+                        F.when(ends, F.col("at")).alias("root_sid"),
+                        F.when(ends, F.col("steps")).cast("int").alias("hops"),
+                        F.col("open").alias("in_cycle"))
 
 
 def root_blockers(spark: SparkSession, root: str) -> DataFrame:
@@ -92,12 +86,10 @@ def root_blockers(spark: SparkSession, root: str) -> DataFrame:
 def deadlocks(session_snapshot: DataFrame) -> DataFrame:
     """(snapshot, sid, cycle_size, cycle_min_sid) for sessions on a cycle of waits.
 
-    Only waits on sessions present in the snapshot are edges.
+    Every session on a cycle waits, so it has a row in the snapshot.
     """
-    sessions = distinct_sessions(session_snapshot)
-    present = sessions.select(*SNAPSHOT, F.col("sid").alias("blocking_session"))
-    edges = _wait_edges(sessions).join(present, [*SNAPSHOT, "blocking_session"], "left_semi")
-    cycles = cycle_members(chain_closure(edges, "sid", "blocking_session", SNAPSHOT), SNAPSHOT)
+    edges = _wait_edges(distinct_sessions(session_snapshot))
+    cycles = cycle_members(edges, "sid", "blocking_session", SNAPSHOT)
     return cycles.select("snapshot_ts", "inst_id", F.col("node").alias("sid"),
                          F.col("cycle_size").cast("int"),
                          F.col("cycle_min").alias("cycle_min_sid"))

@@ -148,15 +148,18 @@ def student_exam_timetable(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
-    """(student_id, exam_date, exams, exam_ids): two or more of a student's exams at one time.
+    """(student_id, exam_date, exams, exam_ids, time_known): two or more of a student's exams at one time.
 
+    A date at midnight states no time of day: those exams fall on one day, and
+    ``time_known`` is false.
     Built on the timetable (distinct student and exam pairs); partial
     aggregation per (student, time) runs before the shuffle.
     """
     return (student_exam_timetable(spark, root).groupBy("student_id", "exam_date")
             .agg(F.count(F.lit(1)).alias("exams"),
                  F.array_sort(F.collect_list("exam_id")).alias("exam_ids"))
-            .filter(F.col("exams") >= 2))
+            .filter(F.col("exams") >= 2)
+            .withColumn("time_known", F.col("exam_date") != F.date_trunc("day", "exam_date").cast("timestamp_ntz")))
 
 
 def professor_course_load(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +250,8 @@ FROM registration r JOIN exam e ON e.course_id = r.course_id JOIN course c ON c.
 WHERE r.student_id IS NOT NULL"""
 
 EXAM_CLASHES_SQL = f"""WITH timetable AS ({STUDENT_EXAM_TIMETABLE_SQL})
-SELECT student_id, exam_date, count(*)::BIGINT AS exams, list_sort(list(exam_id)) AS exam_ids
+SELECT student_id, exam_date, count(*)::BIGINT AS exams, list_sort(list(exam_id)) AS exam_ids,
+       exam_date <> date_trunc('day', exam_date) AS time_known
 FROM timetable GROUP BY ALL HAVING count(*) >= 2"""
 
 PROFESSOR_COURSE_LOAD_SQL = """

@@ -72,4 +72,5 @@ REFERENCE_SQL: dict[str, str] = {
     "load_academic_tables": i.LOAD_ACADEMIC_TABLES_SQL,
     "prerequisite_closure": c.PREREQUISITE_CLOSURE_SQL,
     "prerequisite_cycles": c.PREREQUISITE_CYCLES_SQL,
+    "next_courses": c.NEXT_COURSES_SQL,
 }

@@ -7,7 +7,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from academica.operators.chains import chain_closure, cycle_members
+from academica.operators.chains import chain_closure, cycle_members, follow_chains
 from academica.operators.ids import assign_ids
 from academica.plans import enrolment, grading
 from academica.sources.tables import Tables
@@ -73,7 +73,7 @@ def _walk(edges, start):
 
 def test_chain_closure_and_cycles_on_random_graphs(spark):
     rng = random.Random(7)
-    rows, expected, on_cycle = [], set(), {}
+    rows, expected, on_cycle, ends = [], set(), {}, {}
     for group in range(4):
         n = rng.randint(1, 40)
         edges = {v: rng.randint(1, n + 5) for v in range(1, n + 1) if rng.random() < 0.8}
@@ -85,12 +85,22 @@ def test_chain_closure_and_cycles_on_random_graphs(spark):
             if v in reach:
                 members = [w for w, d in reach.items() if d <= reach[v]]
                 on_cycle[(group, v)] = (reach[v], min(members))
+            ends[(group, v)] = next(((w, d) for w, d in reach.items() if w not in edges), None)
     df = spark.createDataFrame(rows, "g int, src bigint, dst bigint")
     closure = chain_closure(df, "src", "dst", ["g"])
     assert {tuple(r) for r in closure.collect()} == expected
     cycles = {(r.g, r.node): (r.cycle_size, r.cycle_min)
-              for r in cycle_members(closure, ["g"]).collect()}
+              for r in cycle_members(df, "src", "dst", ["g"]).collect()}
     assert cycles == on_cycle
+    assert {(r.g, r.node): None if r.open else (r.at, r.steps)
+            for r in follow_chains(df, "src", "dst", ["g"]).collect()} == ends
+
+
+def test_long_chains_into_long_cycles(spark):
+    cycle = {v: v + 1 for v in range(100, 137)} | {137: 100}
+    tail = {v: v + 1 for v in range(1, 60)} | {60: 120}
+    df = spark.createDataFrame(list((cycle | tail | {200: 201, 201: 202}).items()), "src bigint, dst bigint")
+    assert {tuple(r) for r in cycle_members(df, "src", "dst").collect()} == {(v, 38, 100) for v in cycle}
 
 
 def test_assign_ids_do_not_depend_on_partitioning(spark):
@@ -151,3 +161,4 @@ def test_operators_accept_empty_and_null_keys(spark):
     assert [r.n for r in sorted(assign_ids(nulls, ["k", "v"], "n").collect())] == [1, 2]
     edges = spark.createDataFrame([], "src bigint, dst bigint")
     assert chain_closure(edges, "src", "dst").collect() == []
+    assert follow_chains(edges, "src", "dst").collect() == cycle_members(edges, "src", "dst").collect() == []

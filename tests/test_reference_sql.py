@@ -74,6 +74,7 @@ JOBS = {
     "load_academic_tables": integrity.load_academic_tables,
     "prerequisite_closure": curriculum.prerequisite_closure,
     "prerequisite_cycles": curriculum.prerequisite_cycles,
+    "next_courses": curriculum.next_courses,
 }
 
 
