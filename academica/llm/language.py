@@ -131,15 +131,16 @@ def document_probabilities(w: Weights, texts: list[bytes]) -> np.ndarray:
 def training_pieces(labelled: DataFrame) -> DataFrame:
     """(lang, piece): pieces of PIECE characters from SAMPLE_DOCS documents of each language.
 
-    Documents are chosen, and pieces placed, by hashes of doc_id.
+    Documents are chosen, and pieces placed, by hashes of doc_id.  Only pieces are
+    sorted, and each task passes on at most SAMPLE_DOCS documents of a language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("lang", "doc_id").withColumn("rank", F.row_number().over(order))
-              .filter(F.col("rank") <= SAMPLE_DOCS).select("doc_id").distinct())
     size = F.greatest(F.length("text") - PIECE, F.lit(1))
-    places = F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(i)), size).cast("int") + 1 for i in range(PIECES)])
-    return (labelled.join(chosen, "doc_id").withColumn("at", F.explode(places))
-            .select("lang", F.substring("text", F.col("at"), F.lit(PIECE)).alias("piece")))
+    pieces = [F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(i)), size).cast("int") + 1, F.lit(PIECE))
+              for i in range(PIECES)]
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "pieces")
+    return (labelled.select("lang", "doc_id", F.array(*pieces).alias("pieces"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_DOCS)
+            .select("lang", F.explode("pieces").alias("piece")))
 
 
 def _predict(w: Weights, names: list[str]):
