@@ -149,25 +149,21 @@ def _predict(w: Weights, names: list[str]):
             for k in range(0, whole.num_rows, 1024):
                 b = whole.slice(k, 1024)
                 texts = b["text"].to_pylist()
-                known = [i for i, t in enumerate(texts) if t and names and _LETTER.search(t)]
+                letters = [bool(t and _LETTER.search(t)) for t in texts]
+                known = [i for i, found in enumerate(letters) if found and names]
                 lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 if known:
                     p = document_probabilities(w, [texts[i].encode() for i in known])
                     score[known] = p.max(1)
                     for i, best in zip(known, p.argmax(1)):
                         lang[i] = names[best]
-                yield pa.RecordBatch.from_arrays([b["row"], pa.array(lang), pa.array(score)],
-                                                 ["row", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([b["row"], pa.array(lang), pa.array(score), pa.array(letters)],
+                                                 ["row", "lang_pred", "score", "has_letter"])
     return run
 
 
-def identify(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every row of ``docs`` with lang_pred and score (0 to 1).
-
-    Learns from text and lang of ``labelled`` where both are there.  Only the text
-    decides a prediction: NULL, or without a letter, it is ``und`` with score 0,
-    and so is every text when there is nothing to learn from.
-    """
+def _judged(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every row of ``docs`` as ``row``, with lang_pred, score and has_letter."""
     rows = training_pieces(labelled.filter("lang IS NOT NULL AND length(text) > 0")).toPandas()
     rows = rows.sort_values(["lang", "piece"]).reset_index(drop=True)
     names = sorted(set(rows.lang))
@@ -175,13 +171,27 @@ def identify(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFr
     row = F.struct(*columns).alias("row")
     kind = docs.select(row).schema["row"].dataType.simpleString()
     return docs.select(row, "text").mapInArrow(
-        _predict(w, names), f"row {kind}, lang_pred string, score double").select(
+        _predict(w, names), f"row {kind}, lang_pred string, score double, has_letter boolean")
+
+
+def identify(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every row of ``docs`` with lang_pred and score (0 to 1).
+
+    Learns from text and lang of ``labelled`` where both are there.  Only the text
+    decides a prediction: NULL, or without a letter, it is ``und`` with score 0,
+    and so is every text when there is nothing to learn from.
+    """
+    return _judged(docs, labelled, columns).select(
         *[F.col("row")[c].alias(c) for c in columns], "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in no language: NULL, empty or without a letter."""
-    return identify(docs, docs, docs.columns).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """``docs`` without texts in no language: NULL, empty or without a letter.
+
+    Other texts stay when no row has a ``lang`` to learn from, too.
+    """
+    return _judged(docs, docs, docs.columns).filter("has_letter").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

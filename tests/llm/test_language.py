@@ -59,3 +59,10 @@ def test_nothing_to_learn_from_and_empty_tables(spark):
     assert {r.lang_pred for r in language.identify(docs, empty, ["doc_id"]).collect()} == {"und"}
     assert language.keep_identified(empty).count() == 0
     assert language.keep_identified(docs).columns == docs.columns
+
+
+def test_documents_without_any_label_are_kept(spark):
+    docs = [(i, text, None, row) for i, text, _, row in made_up(20)]
+    odd = [(-1, None, None, "x"), (-2, "", None, "x"), (-3, "12 -- 7!", None, "x")]
+    kept = language.keep_identified(spark.createDataFrame(docs + odd, SCHEMA)).collect()
+    assert sorted(map(tuple, kept)) == docs
