@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps at a time.
 CACHED_WORDS = 400_000
+#: Marks that are a piece of their own after a word.
+MARKS = ".,;:!?"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -27,6 +29,13 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(rest)}
 
 
+def _inside_odd_words(token: dict) -> bool:
+    """Whether an added token only stands inside single words that aren't letters and a mark."""
+    content = token["content"]
+    return (not token.get("lstrip") and not token.get("rstrip") and len(content.split()) == 1
+            and not any(c.isspace() for c in content) and any(not c.isalpha() and c not in MARKS for c in content))
+
+
 class _Words(dict):
     """Ids, as bytes, of a word with the white space before it; found on first use.
 
@@ -60,7 +69,7 @@ class _Words(dict):
         # Letters are one piece for the tokenizer, and a mark after them another.
         if word.isalpha():
             ids += self._word(gap + word)
-        elif word[-1:] in ".,;:!?" and word[:-1].isalpha():
+        elif word[-1:] in MARKS and word[:-1].isalpha():
             ids += self._word(gap + word[:-1]) + self._word(word[-1])
         else:
             ids += self.tokenizer.encode(gap + word, add_special_tokens=False).ids
@@ -77,12 +86,12 @@ class Encoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True      # their strings are ordinary text
         kind = json.loads(content)
         pre = kind.get("pre_tokenizer") or {}
         self.by_word = (kind["model"].get("type", "BPE") == "BPE" and not kind.get("normalizer")
                         and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
-                        and pre.get("use_regex", True))
+                        and pre.get("use_regex", True)
+                        and all(map(_inside_odd_words, kind.get("added_tokens") or [])))
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.words = _Words(self.tokenizer, self.dtype)
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import functools
+import json
+import os
 import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from academica.llm import packing, token_files
 from academica.llm.token_ids import encoder, tokenizer_json
 
 ODD = ["", "a", " a", "a ", "x  y", "\n", "a\nb", "a\n\nb", "ab, cd.. e? f!", "_a, b_.", "1a, 2. 3",
-       "<|endoftext|> hi<|endoftext|>", "é ü, ñ. 漢字 ab, 漢.", "a\tb", "a \nb", "²a x² ½.", "ab's 'll don't"]
+       "<|endoftext|> hi<|endoftext|>", "end <|endoftext|> of", "a\n<|endoftext|>\nb", "é ü, ñ. 漢字 ab, 漢.", "a\tb", "a \nb", "²a x² ½.", "ab's 'll don't"]
 SCHEMA = "doc_id long, text string, at long, row long"
 
 
@@ -21,15 +25,31 @@ def rows() -> list[tuple]:
     return [(i, rng.choice(texts), None, 3) for i in range(150)] + [(3, "twice", 1, 1)] * 2
 
 
+@functools.cache
+def library_tokenizer() -> Tokenizer:
+    """The vocabulary as the library loads it, with none of its settings changed."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def expected(text: str | None, end_id: int) -> list[int]:
-    enc = encoder(tokenizer_json())
-    return enc.tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
+    return library_tokenizer().encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
 def test_word_by_word_encoding_equals_the_tokenizer():
     enc = encoder(tokenizer_json())
     for text in ODD:
         assert enc.encode(text).tolist() == expected(text, 0)[:-1], text
+    assert len(enc.encode("end <|endoftext|> of")) == 4
+
+
+def test_added_tokens_that_take_spaces_or_letters():
+    for content, strip in (("<sep>", True), ("house", False)):
+        kind = json.loads(tokenizer_json())
+        kind["added_tokens"].append(kind["added_tokens"][0] | {
+            "id": 1 + max(kind["model"]["vocab"].values()), "content": content, "rstrip": strip})
+        plain = Tokenizer.from_str(json.dumps(kind))
+        for text in (f"the {content} of {content}", f"a{content}s b"):
+            assert encoder(json.dumps(kind)).encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, 9000])
