@@ -23,8 +23,8 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 KINDS = [*PATTERNS, "random"]
-#: Strings to test: 20 characters or more of an encoding's alphabet, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+#: Strings to test: 20 characters or more of an encoding's alphabet.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 FALSE_SHARE = 0.001
 #: Chance that two characters of ordinary text, names or numbers are equal, at least; random text: 1 / alphabet.
 TEXT_REPEATS = 0.075
