@@ -1,15 +1,18 @@
 """Finding credentials in texts: known patterns, and strings that look random.
 
-Long strings in which an encoding can be recognised go through a battery of
-tests.  Few repeated characters (the chi-squared statistic for a uniform alphabet)
-speak against ordinary text, the more so the longer the string; the number of runs
-above and below the middle of the alphabet and the correlation of neighbours must
-fit a random string.  A Benjamini-Hochberg bound, taken separately for each length
-class over the whole corpus, keeps the share of false findings below FALSE_SHARE.
+Long strings of an encoding's characters are weighed between two explanations: a
+random string in the narrowest encoding that fits, and ordinary text or names, where
+neighbouring characters depend on each other.  The ratio of both probabilities bounds
+the chance that ordinary text looks so random.  A string must also pass as random: by
+the chi-squared statistic of its characters, the runs above and below their mean, and
+the correlation of neighbours.  A Benjamini-Hochberg bound, taken separately for each
+length class over the whole corpus, keeps the share of false findings below FALSE_SHARE.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,25 @@ KINDS = [*PATTERNS, "random"]
 #: Strings to test: 20 characters or more of an encoding's alphabet.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 FALSE_SHARE = 0.001
-#: Chance that two characters of ordinary text, names or numbers are equal, at least; random text: 1 / alphabet.
-TEXT_REPEATS = 0.075
-#: Standard deviations from a random string's runs and serial correlation that are let pass.
-FIT = 2.6
+#: Encodings, the narrowest first, and their numbers of characters; others have 64.
+ENCODINGS = {"[0-9]+": 10, "[0-9a-f]+|[0-9A-F]+": 16, "[a-z]+|[A-Z]+": 26, "[A-Z2-7]+": 32,
+             "[a-z0-9]+|[A-Z0-9]+": 36, "[A-Za-z]+": 52, "[A-Za-z0-9]+": 62}
+#: Standard deviations from what a random string has that are let pass.
+FIT = 4
+#: Half bits (in base 36) that the letters a to z cost in English, French, German and
+#: Spanish text: first at the beginning of a word, then after each letter from a to z.
+LETTER_COSTS = (
+    "7b886bdb8gf9b88bc997bccfff bc999fdd8ff8a5bdf7667dgfeh 9fce3ggea8h6fc6ehbcc8hhh9h 8gce7gg44hd9fc6fhbd7bhhhgh "
+    "9ddc3ggc6hhcgb5ghcaaagfhfh 8da88ced8gg9b5bcd579bdfbec 8dde7adc5hfafc4eh7c97fhhee 5cde3gca8heae9beha998efhhe "
+    "6bce3gda8hebfa8dgba8ceehge ac8c6bddcggbb46dfb76edgghf 2gde3ggechhegccghddcbhhhhh bgde1gee9hhdgbdbhcacchehhh "
+    "6fdb4dfe7gh6ec8fgcaaaggh8h 7bee2gge6hhebc88hdbbahhhgh 8c876f7b9ffaca8dda85bdehff bbbaa8ee8ffca4bbf6796edggh "
+    "4gec57gdahh7fc7ah6c7chhhbh cgeebggechhegcdghddc1hhhhh 6cbc3fbb8gecb98df899beehcf 9d7c5fd87dgbcc9bdb859hghdh "
+    "7ede5gf46hgcfc8eg8a9bffhcb 9cbd4ddd9hg9a6abe898deg7hg 5gee3gge4hhefc8ghddcehhhhh 7gee8gg34hhdga8ghbbcehghhh "
+    "6g5e5ggd8hhbbc86c9c7ecgefh acbe7gga8hhbd784hb76eg9hhh 8b9c6fcdaedbbccddba92dhhfd").split()
+#: Bits for another character (+/_-), a letter or a digit to follow one of them.
+KIND_COSTS = ((3.5, 0.4, 3), (3, 0.25, 5), (2.5, 2.5, 0.6))
+#: In strings of both cases, bits for each letter that matches.
+CASE_COSTS = {"(?<=[a-z])[a-z]": 0.2, "(?<=[a-z])[A-Z]": 3, "(?<![a-z])[A-Za-z]": 1}
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -56,23 +74,35 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
     return F.when(F.regexp_like(text, F.lit(pattern)), walked["spans"]).otherwise(none)
 
 
-def _normal_tail(z: Column) -> Column:
-    """P(Z < z) for a standard normal Z, by its logistic approximation."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
+def _pair_costs() -> list[float]:
+    """Bits of a symbol (0: +/_-, 1 to 26: letters, 27: digits) after another, at 28 * before + symbol."""
+    kind = [0, *[1] * 26, 2]
+    own = lambda a, b: (2.0, int(LETTER_COSTS[a % 27][b - 1], 36) / 2 if kind[b] == 1 else 0, math.log2(10))[kind[b]]
+    return [KIND_COSTS[kind[a]][kind[b]] + own(a, b) for a in range(28) for b in range(28)]
 
 
 def _evidence(word: Column) -> Column:
     """p-value of "ordinary text" for a string: small when it looks random."""
     n = F.length(word).cast("double")
-    alphabet = (F.when(word.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(word.rlike("^[A-Z2-7]+$"), 32.0)
-                .when(word.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), 36.0).otherwise(64.0))
+    alphabet = F.lit(None)
+    for pattern, size in ENCODINGS.items():
+        alphabet = F.coalesce(alphabet, F.when(word.rlike(f"^({pattern})$"), float(size)))
+    alphabet = F.coalesce(alphabet, F.lit(64.0))
     codes = F.transform(F.split(word, ""), lambda c: F.ascii(c).cast("double"))
     total = lambda array, f=lambda x: x: F.aggregate(array, F.lit(0.0), lambda a, x: a + f(x))
-    counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda d: d == c)).cast("double"))
+    # What the string costs as text, and as a random string of one of the encodings.
+    symbols = F.transform(F.split(F.lower(word), ""), lambda c: F.when(c.between("a", "z"), F.ascii(c) - 96)
+                          .when(c.between("0", "9"), 27).otherwise(0))
+    costs = F.lit(_pair_costs())
+    text = F.aggregate(symbols, F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("bits")), lambda a, x: F.struct(
+        x.alias("before"), (a["bits"] + costs[a["before"] * 28 + x]).alias("bits")))["bits"]
+    cases = sum((F.regexp_count(word, F.lit(p)) * bits for p, bits in CASE_COSTS.items()), F.lit(0.0))
+    text += F.when(word.rlike("[a-z]") & word.rlike("[A-Z]"), cases).otherwise(0.0) + 2
+    random = n * F.log2(alphabet) + math.log2(len(ENCODINGS) + 1)
     # Pairs of equal characters: the chi-squared statistic is a linear function of them.
+    counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda d: d == c)).cast("double"))
     equal, pairs = total(counts, lambda c: c * (c - 1) / 2), n * (n - 1) / 2
-    share = F.greatest(F.lit(TEXT_REPEATS), 1.6 / alphabet)
-    uniform = (equal + 0.5 - pairs * share) / F.sqrt(pairs * share * (1 - share) + pairs * n * share * share * 0.1)
+    uniform = (equal - pairs / alphabet) / F.sqrt(pairs / alphabet * (1 - 1 / alphabet))
     mean = total(codes) / n
     some = lambda x: F.greatest(x, F.lit(1e-9))                 # one character throughout: no spread, no runs
     spread = some(total(codes, lambda c: (c - mean) * (c - mean)))
@@ -83,8 +113,8 @@ def _evidence(word: Column) -> Column:
     high = F.size(F.filter(codes, lambda c: c > mean)).cast("double")
     expected = 2 * high * (n - high) / n
     runs = (total(steps, lambda s: s["turn"]) - expected) / F.sqrt(some(expected * (expected - 1) / (n - 1)))
-    fits = (F.abs(serial) < FIT) & (F.abs(runs) < FIT)
-    return F.when(fits, _normal_tail(uniform)).otherwise(1.0)
+    fits = (uniform < FIT) & (F.abs(serial) < FIT) & (F.abs(runs) < FIT)
+    return F.when(fits, F.least(F.pow(F.lit(2.0), random - text), F.lit(1.0))).otherwise(1.0)
 
 
 def _text_of(spans: Column) -> Column:
