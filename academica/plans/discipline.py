@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from academica.functions.text import timestamp_text, wall_clock, warning_reason
 from academica.operators.ids import assign_ids, assign_ids_after, run_id as make_run_id
 from academica.operators.keyed import update_by_key
-from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import APPEND, REPLACE, TableStore
+from academica.sources.schemas import AUDIT_TRAIL, GRADED_RESULT, SCHEMAS
+from academica.sources.store import APPEND, REPLACE, Run, TableStore
 from academica.sources.tables import Tables
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -33,9 +33,8 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def failing_students(exam_result: DataFrame, registration: DataFrame,
-                     as_of: dt.datetime = AS_OF, min_fails: int = MIN_FAILS) -> DataFrame:
-    """(student_id, fail_count, warning_reason, warning_date) for each new warning.
+def fail_counts(exam_result: DataFrame, registration: DataFrame) -> DataFrame:
+    """(student_id, fail_count) for each student with a FAIL result.
 
     Counts distinct result rows with status exactly 'FAIL' per registration's
     student; a NULL student forms its own group.  The count is of results, not
@@ -43,10 +42,14 @@ def failing_students(exam_result: DataFrame, registration: DataFrame,
     """
     fails = (exam_result.filter(F.col("status") == "FAIL").dropDuplicates()
              .select(F.col("registration_id").alias("id")))
-    reg = registration.select("id", "student_id")
-    return (fails.join(reg, "id").groupBy("student_id")
-            .agg(F.count(F.lit(1)).alias("fail_count"))
-            .filter(F.col("fail_count") >= min_fails)
+    return (fails.join(registration.select("id", "student_id"), "id").groupBy("student_id")
+            .agg(F.count(F.lit(1)).alias("fail_count")))
+
+
+def failing_students(exam_result: DataFrame, registration: DataFrame,
+                     as_of: dt.datetime = AS_OF, min_fails: int = MIN_FAILS) -> DataFrame:
+    """(student_id, fail_count, warning_reason, warning_date) for each new warning."""
+    return (fail_counts(exam_result, registration).filter(F.col("fail_count") >= min_fails)
             .select("student_id", "fail_count",
                     warning_reason("fail_count").alias("warning_reason"),
                     wall_clock(as_of).alias("warning_date")))
@@ -147,45 +150,83 @@ def warn_then_suspend(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
                                   as_of)[1]
 
 
+# ---------------------------------------------------------------- writers
+
+def stored_results(run: Run, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(exam results, registrations) as the store has them by now, else as given.
+
+    Results that were loaded count as loaded, without the rows that the load sets aside.
+    """
+    results = (run.read("graded_result", GRADED_RESULT) if run.holds("graded_result")
+               else run.read("exam_result", SCHEMAS["exam_result"], t.exam_result))
+    return results, run.read("registration", SCHEMAS["registration"], t.registration)
+
+
+def _put_warnings(run: Run, new: DataFrame, warnings: DataFrame) -> None:
+    """Append new warnings, with ids after the largest."""
+    run.put("student_warning", APPEND, assign_ids_after(new, ["student_id"], "id", warnings.select("id")).select(
+        *SCHEMAS["student_warning"].fieldNames()))
+
+
+def _put_suspensions(run: Run, students: DataFrame, chosen: DataFrame, as_of: dt.datetime) -> None:
+    """Put the student table with its suspensions, and append their audit rows."""
+    first = F.coalesce(run.read("audit_trail", AUDIT_TRAIL).agg(F.max("audit_id")).scalar() + F.lit(1),
+                       F.lit(FIRST_SUSPENSION_AUDIT_ID))
+    run.put("audit_trail", APPEND,
+            suspension_audit_rows(chosen, as_of, first).select(*AUDIT_TRAIL.fieldNames()))
+    run.put("student", REPLACE, suspend(students, chosen))
+
+
+def warn_and_suspend_into(run: Run, t: Tables, as_of: dt.datetime) -> None:
+    """Put new warnings, then suspensions over old and new ones, with their audit rows."""
+    warnings = run.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
+    students = run.read("student", SCHEMAS["student"], t.student)
+    new, chosen = warn_then_suspend_rows(*stored_results(run, t), students, warnings, as_of)
+    _put_warnings(run, new, warnings)
+    _put_suspensions(run, students, chosen, as_of)
+
+
 def write_warnings(spark: SparkSession, root: str, store_root: str,
                    as_of: dt.datetime | None = None) -> bool:
-    """Append this run's warnings with new ids after the largest warning id.
+    """Append this run's warnings, from the stored enrolments and results if there are any.
 
     Each new ``as_of`` is a new run and appends again; a retry of the same run
     finds it committed and appends nothing more.
     """
     as_of = as_of or now()
-    t = Tables(spark, root)
-    store = TableStore(spark, store_root)
-    current = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
-    new = failing_students(t.exam_result, t.registration, as_of)
-    rows = assign_ids_after(new, ["student_id"], "id", current.select("id")).select(
-        *SCHEMAS["student_warning"].fieldNames())
-    return store.run(make_run_id("warnings", as_of.isoformat()),
-                     {"student_warning": (APPEND, rows)}, when=as_of)
+    run, t = TableStore(spark, store_root).begin(make_run_id("warnings", as_of.isoformat())), Tables(spark, root)
+    if run is None:
+        return False
+    warnings = run.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
+    _put_warnings(run, failing_students(*stored_results(run, t), as_of), warnings)
+    run.commit(as_of)
+    return True
+
+
+def write_suspensions(spark: SparkSession, root: str, store_root: str,
+                      as_of: dt.datetime | None = None) -> bool:
+    """Rewrite the student table with suspensions and append their audit rows, as one run."""
+    as_of = as_of or now()
+    run, t = TableStore(spark, store_root).begin(make_run_id("suspension", as_of.isoformat())), Tables(spark, root)
+    if run is None:
+        return False
+    students = run.read("student", SCHEMAS["student"], t.student)
+    warnings = run.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
+    _put_suspensions(run, students, candidates(students, warnings), as_of)
+    run.commit(as_of)
+    return True
 
 
 def write_warn_then_suspend(spark: SparkSession, root: str, store_root: str,
                             as_of: dt.datetime | None = None) -> bool:
     """Append warnings, rewrite students and append audit rows as one committed run."""
     as_of = as_of or now()
-    t = Tables(spark, root)
-    store = TableStore(spark, store_root)
-    warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
-    students = store.read("student", SCHEMAS["student"], t.student)
-    audit = store.read("audit_trail", AUDIT_TRAIL)
-    new, chosen = warn_then_suspend_rows(t.exam_result, t.registration, students, warnings,
-                                         as_of)
-    new_rows = assign_ids_after(new, ["student_id"], "id", warnings.select("id")).select(
-        *SCHEMAS["student_warning"].fieldNames())
-    first = F.coalesce(audit.agg(F.max("audit_id")).scalar() + F.lit(1),
-                       F.lit(FIRST_SUSPENSION_AUDIT_ID))
-    audit_rows = suspension_audit_rows(chosen, as_of, first).select(*AUDIT_TRAIL.fieldNames())
-    return store.run(make_run_id("warn_then_suspend", as_of.isoformat()), {
-        "student_warning": (APPEND, new_rows),
-        "student": (REPLACE, suspend(students, chosen)),
-        "audit_trail": (APPEND, audit_rows),
-    }, when=as_of)
+    run = TableStore(spark, store_root).begin(make_run_id("warn_then_suspend", as_of.isoformat()))
+    if run is None:
+        return False
+    warn_and_suspend_into(run, Tables(spark, root), as_of)
+    run.commit(as_of)
+    return True
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -237,22 +278,3 @@ SELECT c.student_id, s.academic_status AS old_status, c.warnings, c.latest_warni
        c.student_id IN (SELECT student_id FROM new_warnings WHERE student_id IS NOT NULL)
          AS new_warning
 FROM counted c JOIN student s ON s.id = c.student_id"""
-
-
-def write_suspensions(spark: SparkSession, root: str, store_root: str,
-                      as_of: dt.datetime | None = None) -> bool:
-    """Rewrite the student table with suspensions and append their audit rows, as one run."""
-    as_of = as_of or now()
-    t = Tables(spark, root)
-    store = TableStore(spark, store_root)
-    students = store.read("student", SCHEMAS["student"], t.student)
-    warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
-    audit = store.read("audit_trail", AUDIT_TRAIL)
-    chosen = candidates(students, warnings)
-    first = F.coalesce(audit.agg(F.max("audit_id")).scalar() + F.lit(1),
-                       F.lit(FIRST_SUSPENSION_AUDIT_ID))
-    rows = suspension_audit_rows(chosen, as_of, first).select(*AUDIT_TRAIL.fieldNames())
-    return store.run(make_run_id("suspension", as_of.isoformat()), {
-        "student": (REPLACE, suspend(students, chosen)),
-        "audit_trail": (APPEND, rows),
-    }, when=as_of)

@@ -22,7 +22,7 @@ from academica.operators.ids import assign_ids, run_id as make_run_id
 from academica.operators.quality import check_delete_restrict
 from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import APPEND, REPLACE, TableStore
+from academica.sources.store import APPEND, REPLACE, Run, TableStore
 from academica.sources.tables import Tables
 
 OPS = ("INSERT", "DELETE", "UPDATE")
@@ -32,6 +32,9 @@ PREREQUISITE_MET = "PREREQUISITE_MET"
 PREREQUISITE_NOT_MET = "PREREQUISITE_NOT_MET"
 ELIGIBLE_VERDICTS = (NO_PREREQUISITE, PREREQUISITE_MET)
 
+# More changes than this to an id that does not exist are kept out of the per-id replay.
+FREQUENT = 1_000_000
+
 GATE_COLUMNS = ["change_id", "registration_id", "student_id", "course_id", "ts",
                 "prerequisite_course_id", "verdict", "eligible"]
 
@@ -204,17 +207,14 @@ def registration_id_assignment(spark: SparkSession, root: str) -> DataFrame:
     return new_registration_ids(t.register_change, t.registration)
 
 
-def audit_rows(changes: DataFrame, payload_student: Column | None = None,
-               payload_course: Column | None = None) -> DataFrame:
+def audit_rows(changes: DataFrame) -> DataFrame:
     """Audit-trail rows for INSERT and DELETE changes (other ops give none).
 
     An insert fills new_data and a delete old_data with the fixed payload; the
     change's ts is the log time.  audit_id is the change_id, which is unique and
     stays the same when a change is seen again, so ids never collide on retry.
     """
-    student = payload_student if payload_student is not None else F.col("student_id")
-    course = payload_course if payload_course is not None else F.col("course_id")
-    payload = registration_payload(student, course)
+    payload = registration_payload(F.col("student_id"), F.col("course_id"))
     rows = changes.filter(F.col("op").isin("INSERT", "DELETE"))
     return rows.select(
         "change_id",
@@ -233,19 +233,19 @@ def registration_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit_rows(distinct_changes(changes))
 
 
-def after_stored_ids(rows: DataFrame, store: TableStore) -> DataFrame:
-    """Audit rows with ids above all of the stored trail (change ids when it is empty)."""
-    top = store.read("audit_trail", AUDIT_TRAIL).agg(F.max("audit_id")).scalar()
-    return rows.withColumn("audit_id", F.col("audit_id") + F.coalesce(top + 1, F.lit(0)))
+def after_stored_ids(rows: DataFrame, store: TableStore | Run) -> DataFrame:
+    """Audit rows, numbered in change_id order from the id after the stored trail's last."""
+    top = F.coalesce(store.read("audit_trail", AUDIT_TRAIL).agg(F.max("audit_id")).scalar(), F.lit(0))
+    return assign_ids(rows.drop("audit_id"), ["change_id"], "audit_id", start=top + F.lit(1)).select(
+        *AUDIT_TRAIL.fieldNames())
 
 
 def write_registration_audit(spark: SparkSession, root: str, store_root: str,
                              run_name: str) -> bool:
     """Append the audit rows once; a retry of the same feed appends nothing more."""
-    rows = registration_audit(spark, root).drop("change_id")
     store = TableStore(spark, store_root)
     return store.run(make_run_id("registration_audit", run_name),
-                     {"audit_trail": (APPEND, after_stored_ids(rows, store))})
+                     {"audit_trail": (APPEND, after_stored_ids(registration_audit(spark, root), store))})
 
 
 def blocked_deletions(register_change: DataFrame, exam_result: DataFrame) -> DataFrame:
@@ -298,18 +298,12 @@ def duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merge
 
-def merge_changes(register_change: DataFrame, registration: DataFrame, course: DataFrame,
-                  exam_result: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply the change feed to the registration table.
-
-    Returns (new registration table, audit rows of applied inserts and deletes,
-    outcome of every valid change with ``outcome`` = APPLIED or a reason).
+def change_events(register_change: DataFrame, registration: DataFrame, course: DataFrame,
+                  exam_result: DataFrame) -> DataFrame:
+    """The feed's valid changes, one per change_id, ready to be applied to the registration table.
 
-    Valid changes apply in change_id order.  An INSERT adds its row when the gate
-    accepts it and the id is free (else NOT_ELIGIBLE / ID_EXISTS); a DELETE
-    removes an existing row unless results point at it (DELETE_RESTRICTED); an
-    UPDATE sets both columns of an existing row.  Changes to ids that do not
-    exist at that point change nothing (UNKNOWN_ID).
+    ``id`` is the registration named, or the new one of an insert that names none;
+    ``verdict`` and ``eligible`` are the gate's for inserts.
     """
     valid = validate_changes(register_change).filter("valid").drop("valid", "reason")
     judged = judge_requests(valid.filter(F.col("op") == "INSERT"), course, registration,
@@ -333,90 +327,100 @@ def merge_changes(register_change: DataFrame, registration: DataFrame, course: D
     # checkpoint folder runs the validation, gate and numbering plan a single
     # time and cuts the lineage a lost executor would otherwise replay.
     checkpoint_root(register_change.sparkSession)
-    events = events.checkpoint()
-    rows, audit, outcomes = fold_changes(events, registration, exam_result)
-    untouched = registration.join(rows.select("id"), "id", "left_anti")
-    new_table = (untouched.select("id", "student_id", "course_id")
-                 .unionByName(rows.filter("present").select("id", "student_id", "course_id")))
-    return new_table, audit, outcomes
-
-
-def fold_changes(events: DataFrame, registration: DataFrame, exam_result: DataFrame
-                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply change events to the rows they name, in change_id order per id.
-
-    ``events`` has (change_id, op, student_id, course_id, ts, verdict, eligible,
-    id).  Returns (one row per live id that the events name, with ``present``
-    telling whether it exists afterwards; audit rows of applied inserts and
-    deletes; the outcome of every event).  ``registration`` and
-    ``exam_result`` give the rows' state before the events and the results that
-    restrict deletes.
+    return events.checkpoint()
+
+
+def unknown_frequent_ids(events: DataFrame, registration: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """Ids named by over ``most`` changes, though no registration ever has them.
+
+    There is at most one for every ``most`` changes, which bounds the result's size.
+    """
+    often = events.groupBy("id").count().filter(F.col("count") > most).select("id")
+    inserted = events.filter((F.col("op") == "INSERT") & F.col("eligible")).select("id")
+    live = registration.select("id").unionByName(inserted).join(F.broadcast(often), "id", "left_semi")
+    return often.join(live, "id", "left_anti")
+
+
+def replay(events: DataFrame, registration: DataFrame, exam_result: DataFrame) -> DataFrame:
+    """Registration rows and changes in their order per id, each change with its ``outcome``.
+
+    ``events`` is as ``change_events`` gives it.  The columns are the same, plus
+    ``outcome``: APPLIED or why a change did nothing.  Registration rows come first,
+    with op 'ROW' and no change_id.  Rows, changes and the results that forbid
+    deletions meet in one shuffle on the id, and windows over one sort settle
+    all changes of an id.
     """
-    restricted = (exam_result.filter(F.col("registration_id").isNotNull())
-                  .select(F.col("registration_id").alias("id")).distinct()
-                  .withColumn("_restricted", F.lit(True)))
-    # Changes to ids that are neither in the table nor inserted by an accepted
-    # request change nothing.  They are settled by an anti join, which adaptive
-    # execution can split when one id is very frequent, and never reach the
-    # per-id window below.
-    live_ids = (registration.select("id")
-                .unionByName(events.filter((F.col("op") == "INSERT") & F.col("eligible"))
-                             .select("id"))
-                .distinct())
-    dead = (events.join(live_ids, "id", "left_anti")
-            .withColumn("outcome", F.when(F.col("op") == "INSERT", F.lit("NOT_ELIGIBLE"))
-                        .otherwise(F.lit("UNKNOWN_ID"))))
-    events = events.join(live_ids, "id", "left_semi")
-    initial = registration.select("id", F.struct("student_id", "course_id").alias("_init"))
-    ev = (events.join(initial, "id", "left").join(restricted, "id", "left")
-          .withColumn("_existed", F.col("_init").isNotNull())
-          .withColumn("_restricted", F.coalesce("_restricted", F.lit(False))))
-
-    w = Window.partitionBy("id").orderBy("change_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Existence after each change: set by an accepted insert or an unrestricted
-    # delete, otherwise carried from the previous change (or the table).
-    sets = (F.when((F.col("op") == "INSERT") & F.col("eligible"), F.lit(True))
-            .when((F.col("op") == "DELETE") & ~F.col("_restricted"), F.lit(False)))
-    ev = ev.withColumn("_exists_before",
-                       F.coalesce(F.last(sets, ignorenulls=True).over(before), F.col("_existed")))
-    outcome = (F.when(F.col("op") == "INSERT",
-                      F.when(~F.col("eligible"), F.lit("NOT_ELIGIBLE"))
-                      .when(F.col("_exists_before"), F.lit("ID_EXISTS"))
-                      .otherwise(F.lit("APPLIED")))
-               .when(~F.col("_exists_before"), F.lit("UNKNOWN_ID"))
-               .when((F.col("op") == "DELETE") & F.col("_restricted"), F.lit("DELETE_RESTRICTED"))
+    idle = None
+    frequent = unknown_frequent_ids(events, registration)
+    if not frequent.isEmpty():
+        # All changes of an id meet in one task.  Those of an unknown id do nothing, so they stay out.
+        idle = events.join(F.broadcast(frequent), "id", "left_semi").withColumn("outcome", F.when(
+            F.col("op") == "INSERT", F.lit("NOT_ELIGIBLE")).otherwise(F.lit("UNKNOWN_ID")))
+        events = events.join(F.broadcast(frequent), "id", "left_anti")
+    rows = registration.select("id", "student_id", "course_id", F.lit("ROW").alias("op"))
+    held = (exam_result.filter(F.col("registration_id").isNotNull())
+            .select(F.col("registration_id").alias("id"), F.lit("RESULT").alias("op")))
+    together = (events.unionByName(rows, allowMissingColumns=True)
+                .unionByName(held, allowMissingColumns=True))
+
+    order = Window.partitionBy("id").orderBy("change_id")         # NULLs first: rows and results
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    op = F.col("op")
+    together = together.withColumn("_held", F.max(op == "RESULT").over(before))
+    # Existence is set by a row, an accepted insert or a deletion that no result forbids.
+    sets = (F.when((op == "ROW") | (op == "INSERT") & F.col("eligible"), F.lit(True))
+            .when((op == "DELETE") & ~F.col("_held"), F.lit(False)))
+    exists = F.coalesce(F.last(sets, ignorenulls=True).over(before), F.lit(False))
+    outcome = (F.when(op == "ROW", F.lit(None))
+               .when((op == "INSERT") & ~F.col("eligible"), F.lit("NOT_ELIGIBLE"))
+               .when((op == "INSERT") & F.col("_exists"), F.lit("ID_EXISTS"))
+               .when((op != "INSERT") & ~F.col("_exists"), F.lit("UNKNOWN_ID"))
+               .when((op == "DELETE") & F.col("_held"), F.lit("DELETE_RESTRICTED"))
                .otherwise(F.lit("APPLIED")))
-    ev = ev.withColumn("outcome", outcome)
-    writes_values = (F.col("outcome") == "APPLIED") & F.col("op").isin("INSERT", "UPDATE")
-    values = F.when(writes_values, F.struct("student_id", "course_id"))
-    # Row values just before each change, for the delete audit payload.
-    ev = ev.withColumn("_current",
-                       F.coalesce(F.last(values, ignorenulls=True).over(before), F.col("_init")))
-    ev = ev.withColumn("_exists_after",
-                       F.coalesce(F.last(sets, ignorenulls=True).over(upto), F.col("_existed")))
-
-    final = (ev.groupBy("id")
-             .agg(F.max_by("_exists_after", "change_id").alias("_exists"),
-                  F.max_by(F.struct("student_id", "course_id"),
-                           F.when(writes_values, F.col("change_id"))).alias("_last"),
-                  F.first("_init").alias("_init")))
-    rows = (final.select("id", F.coalesce("_last", "_init").alias("v"),
-                         F.col("_exists").alias("present"))
-            .select("id", "v.student_id", "v.course_id", "present"))
-
-    applied = ev.filter(F.col("outcome") == "APPLIED")
-    audit = audit_rows(applied,
-                       F.when(F.col("op") == "DELETE", F.col("_current.student_id"))
-                       .otherwise(F.col("student_id")),
-                       F.when(F.col("op") == "DELETE", F.col("_current.course_id"))
-                       .otherwise(F.col("course_id")))
-    outcome_cols = ["change_id", "op", F.col("id").alias("registration_id"), "student_id",
-                    "course_id", "ts", "verdict", "outcome"]
-    outcomes = ev.select(*outcome_cols).unionByName(dead.select(*outcome_cols))
-    return rows, audit, outcomes
+    settled = (together.withColumn("_held", F.coalesce("_held", F.lit(False))).withColumn("_exists", exists)
+               .withColumn("outcome", outcome).filter(op != "RESULT").drop("_held", "_exists"))
+    return settled if idle is None else settled.unionByName(idle)
+
+
+def versions(replayed: DataFrame) -> DataFrame:
+    """Every version of every registration, with the changes that began and ended it.
+
+    ``replayed`` is as ``replay`` gives it.  Both change ids are NULL for rows that were there before
+    all changes and still are.
+    """
+    order = Window.partitionBy("id").orderBy("change_id")
+    return (replayed.filter((F.col("op") == "ROW") | (F.col("outcome") == "APPLIED"))
+            .withColumn("next", F.lead(F.struct("change_id", "ts")).over(order))
+            .filter(F.col("op") != "DELETE")
+            .select(F.col("id").alias("registration_id"), "student_id", "course_id",
+                    F.col("change_id").alias("from_change_id"), F.col("ts").alias("from_ts"),
+                    F.col("next.change_id").alias("to_change_id"), F.col("next.ts").alias("to_ts")))
+
 
+def current_rows(history: DataFrame) -> DataFrame:
+    """The registration table as the latest versions have it."""
+    return history.filter("to_change_id IS NULL").select(
+        F.col("registration_id").alias("id"), "student_id", "course_id")
+
+
+def merge_changes(register_change: DataFrame, registration: DataFrame, course: DataFrame,
+                  exam_result: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply the change feed to the registration table.
+
+    Returns (new registration table, audit rows of applied inserts and deletes,
+    outcome of every valid change with ``outcome`` = APPLIED or a reason).
+
+    Valid changes apply in change_id order.  An INSERT adds its row when the gate
+    accepts it and the id is free (else NOT_ELIGIBLE / ID_EXISTS); a DELETE
+    removes an existing row unless results point at it (DELETE_RESTRICTED); an
+    UPDATE sets both columns of an existing row.  Changes to ids that do not
+    exist at that point change nothing (UNKNOWN_ID).
+    """
+    events = change_events(register_change, registration, course, exam_result)
+    replayed = replay(events, registration, exam_result)
+    outcomes = replayed.filter("op != 'ROW'").select(
+        "change_id", "op", F.col("id").alias("registration_id"), "student_id", "course_id", "ts", "verdict", "outcome")
+    return current_rows(versions(replayed)), audit_rows(outcomes.filter("outcome = 'APPLIED'")), outcomes
 
 
 def register_change_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -425,21 +429,27 @@ def register_change_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes(t.register_change, t.registration, t.course, t.exam_result)[0]
 
 
+def merge_into(run: Run, t: Tables) -> None:
+    """Put the registrations after the feed, the audit rows and the refused changes."""
+    base = run.read("registration", SCHEMAS["registration"], t.registration)
+    table, audit, outcomes = merge_changes(t.register_change, base, t.course, t.exam_result)
+    run.put("registration", REPLACE, table)
+    run.put("audit_trail", APPEND, after_stored_ids(audit, run))
+    run.put("change_refused", APPEND, outcomes.filter(F.col("outcome") != "APPLIED"))
+
+
 def write_merge(spark: SparkSession, root: str, store_root: str, run_name: str) -> bool:
     """Write the new registration table, its audit rows and the refused changes together.
 
     A retry of the same feed (same ``run_name``) finds the run committed and
     changes nothing more.
     """
-    t = Tables(spark, root)
-    store = TableStore(spark, store_root)
-    base = store.read("registration", SCHEMAS["registration"], t.registration)
-    table, audit, outcomes = merge_changes(t.register_change, base, t.course, t.exam_result)
-    return store.run(make_run_id("register_change_merge", run_name), {
-        "registration": (REPLACE, table),
-        "audit_trail": (APPEND, after_stored_ids(audit.select(*AUDIT_TRAIL.fieldNames()), store)),
-        "change_refused": (APPEND, outcomes.filter(F.col("outcome") != "APPLIED")),
-    })
+    run = TableStore(spark, store_root).begin(make_run_id("register_change_merge", run_name))
+    if run is None:
+        return False
+    merge_into(run, Tables(spark, root))
+    run.commit()
+    return True
 
 
 def write_strict_gate(spark: SparkSession, root: str, store_root: str,
@@ -563,7 +573,8 @@ def write_change_validation(spark: SparkSession, root: str, store_root: str,
         "register_change_quarantine": (APPEND, checked.filter(~F.col("valid")).drop("valid")),
     })
 
-REGISTER_CHANGE_MERGE_SQL = f"""WITH {_GATE_CTE},
+# All changes, with whether each is applied (``done``).
+APPLIED_CHANGES_CTE = f"""{_GATE_CTE},
 distinct_changes AS (SELECT DISTINCT ON (change_id) * FROM register_change),
 valid AS (
   SELECT * FROM distinct_changes
@@ -577,7 +588,7 @@ new_ids AS (
   FROM (SELECT DISTINCT change_id FROM register_change
         WHERE op = 'INSERT' AND registration_id IS NULL), top),
 events AS (
-  SELECT v.change_id, v.op, v.student_id, v.course_id,
+  SELECT v.change_id, v.op, v.student_id, v.course_id, v.ts,
          coalesce(v.registration_id, n.new_id) AS id, coalesce(g.eligible, false) AS eligible
   FROM valid v LEFT JOIN gated g USING (change_id) LEFT JOIN new_ids n USING (change_id)),
 restricted AS (SELECT DISTINCT registration_id AS id FROM exam_result
@@ -597,7 +608,9 @@ applied AS (
   SELECT *, CASE WHEN op = 'INSERT' THEN eligible AND NOT exists_before
                  WHEN op = 'DELETE' THEN exists_before AND NOT restr
                  ELSE exists_before END AS done
-  FROM ordered),
+  FROM ordered)"""
+
+REGISTER_CHANGE_MERGE_SQL = f"""WITH {APPLIED_CHANGES_CTE},
 final AS (
   SELECT id,
          coalesce(arg_max(sets, change_id) FILTER (WHERE sets IS NOT NULL), bool_or(existed))

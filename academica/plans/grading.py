@@ -7,6 +7,8 @@ other grading job reads its output.  Correction batches apply all or nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from academica.functions.text import parse_date
 from academica.operators.ids import run_id as make_run_id
 from academica.operators.keyed import update_by_key
 from academica.operators.quality import check_keys_exist
-from academica.sources.schemas import SCHEMAS
-from academica.sources.store import REPLACE, TableStore
-from academica.sources.tables import Tables, table_path
+from academica.sources.schemas import GRADED_RESULT, SCHEMAS
+from academica.sources.store import APPEND, REPLACE, Run, TableStore
+from academica.sources.tables import Tables
 
 KEY_CONFLICT, BAD_SCORE = "KEY_CONFLICT", "BAD_SCORE"
 
@@ -244,54 +246,98 @@ def grade_chosen_results(spark: SparkSession, root: str, ids: list[int] | None =
             .select("id", "score", "letter_grade", error.alias("error")))
 
 
-def result_period_load(spark: SparkSession, root: str) -> DataFrame:
-    """(result_id, period_start, reason): exam periods as timestamps; BAD_DATE for other text."""
-    raw = (spark.read.schema("result_id BIGINT, period_start STRING")
-           .parquet(table_path(root, "result_period")).dropDuplicates())
+def load_result_periods(result_period: DataFrame) -> DataFrame:
+    """(result_id, period_start, reason, text): exam periods as timestamps; BAD_DATE for text that is no date."""
     start = parse_date("period_start")
     blank = F.coalesce(F.trim("period_start"), F.lit("")) == ""
-    return raw.select("result_id", start.alias("period_start"),
-                      F.when(~blank & start.isNull(), F.lit("BAD_DATE")).alias("reason"))
+    return result_period.dropDuplicates().select(
+        "result_id", start.alias("period_start"),
+        F.when(~blank & start.isNull(), F.lit("BAD_DATE")).alias("reason"), F.col("period_start").alias("text"))
+
+
+def result_period_load(spark: SparkSession, root: str) -> DataFrame:
+    """(result_id, period_start, reason): exam periods as timestamps; BAD_DATE for other text."""
+    return load_result_periods(Tables(spark, root).result_period).drop("text")
 
 
 # ---------------------------------------------------------------- writers
 
+def load_into(run: Run, t: Tables) -> None:
+    """Put the loaded results, with letters, and the rows set aside."""
+    loaded, quarantine = load_exam_results(t.exam_result)
+    run.put("graded_result", REPLACE, with_letter_grades(loaded))
+    run.put("exam_result_quarantine", REPLACE, quarantine)
+
+
+def correct_into(run: Run, t: Tables) -> None:
+    """Put the results after all committed correction batches, and the batches' verdicts.
+
+    Corrections apply to the stored table if there is one.  Loaded results with
+    letters (``graded_result``), if stored, get the same numeric grades.
+    """
+    results = run.read("exam_result", SCHEMAS["exam_result"], t.exam_result)
+    final = final_grades(t.grade_update, results).select("id", F.col("final_grade").alias("grade"))
+    verdicts = judge_batches(t.grade_update, results)
+    graded = run.holds("graded_result")
+    run.put("grade_update_verdict", REPLACE, verdicts)
+    if graded:
+        run.put("graded_result", REPLACE, update_by_key(run.read("graded_result", GRADED_RESULT), final, "id", ["grade"]))
+    run.put("exam_result", REPLACE, apply_grade_updates(t.grade_update, results))
+
+
+def _write(spark: SparkSession, root: str, store_root: str, run_id: str, step: Callable[[Run, Tables], None]) -> bool:
+    """Commit one step as a run of its own; False if it was committed before."""
+    run = TableStore(spark, store_root).begin(run_id)
+    if run is None:
+        return False
+    step(run, Tables(spark, root))
+    run.commit()
+    return True
+
+
 def write_exam_result_load(spark: SparkSession, root: str, store_root: str,
                            run_name: str) -> bool:
     """Write the loaded results (with letters) and the quarantine in one committed run."""
-    loaded, quarantine = load_exam_results(Tables(spark, root).exam_result)
-    store = TableStore(spark, store_root)
-    return store.run(make_run_id("exam_result_load", run_name), {
-        "graded_result": (REPLACE, with_letter_grades(loaded)),
-        "exam_result_quarantine": (REPLACE, quarantine),
-    })
+    return _write(spark, root, store_root, make_run_id("exam_result_load", run_name), load_into)
 
 
 def write_grade_updates(spark: SparkSession, root: str, store_root: str,
                         run_name: str) -> bool:
-    """Write the corrected exam_result table and the batch verdicts together.
+    """Write the corrected results and the batch verdicts together (see ``correct_into``)."""
+    return _write(spark, root, store_root, make_run_id("grade_update", run_name), correct_into)
 
-    Corrections apply to the stored table if there is one.  Loaded results with
-    letters (``graded_result``), if stored, get the same numeric grades.
+
+def write_chosen_grades(spark: SparkSession, root: str, store_root: str, run_name: str,
+                        ids: list[int] | None = None) -> bool:
+    """Store the letter grades of chosen results; all other results stay as they are.
+
+    Results are kept in buckets of their id, and only those that hold a chosen result
+    are rewritten.  A first run loads all results, without letters.  Ids that can't be
+    graded go to ``grade_error``, with the reason.
     """
-    t = Tables(spark, root)
-    store = TableStore(spark, store_root)
-    snap = store.committed_runs()
-    results = store.read("exam_result", SCHEMAS["exam_result"], t.exam_result, snapshot=snap)
-    outputs = {"exam_result": (REPLACE, apply_grade_updates(t.grade_update, results)),
-               "grade_update_verdict": (REPLACE, judge_batches(t.grade_update, results))}
-    if any(table == "graded_result" for _, table, _, _ in snap):
-        schema = with_letter_grades(load_exam_results(t.exam_result)[0]).schema
-        graded = store.read("graded_result", schema, snapshot=snap)
-        grades = final_grades(t.grade_update, results).select("id", F.col("final_grade").alias("grade"))
-        outputs["graded_result"] = (REPLACE, update_by_key(graded, grades, "id", ["grade"]))
-    return store.run(make_run_id("grade_update", run_name), outputs)
+    def step(run: Run, t: Tables) -> None:
+        chosen = grade_chosen_results(spark, root, ids)
+        loaded = load_exam_results(t.exam_result)[0].withColumn("letter_grade", F.lit(None).cast("string"))
+        run.change("graded_result", GRADED_RESULT, "id", chosen.filter("error IS NULL"),
+                   lambda rows, changes: update_by_key(rows, changes, "id", ["letter_grade"]), base=loaded)
+        run.put("grade_error", APPEND, chosen.filter("error IS NOT NULL").select("id", "error"))
+    return _write(spark, root, store_root, make_run_id("chosen_grades", run_name), step)
+
+
+def write_result_periods(spark: SparkSession, root: str, store_root: str, run_name: str) -> bool:
+    """Write the results' exam periods to one table, and rows whose text is no date, as given, to a quarantine."""
+    def step(run: Run, t: Tables) -> None:
+        periods = load_result_periods(t.result_period)
+        run.put("result_period", REPLACE, periods.filter("reason IS NULL").select("result_id", "period_start"))
+        run.put("result_period_quarantine", REPLACE, periods.filter("reason IS NOT NULL").select(
+            "result_id", F.col("text").alias("period_start"), "reason"))
+    return _write(spark, root, store_root, make_run_id("result_period_load", run_name), step)
 
 
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 
-_LOADED_CTE = """
+LOADED_CTE = """
 distinct_rows AS (SELECT DISTINCT * FROM exam_result),
 classified AS (
   SELECT *, count(*) OVER (PARTITION BY id) AS versions,
@@ -307,26 +353,26 @@ lettered AS (
                  WHEN score < 80 THEN 'B' WHEN score < 90 THEN 'B+' ELSE 'A+' END AS letter_grade
   FROM loaded)"""
 
-EXAM_RESULT_LOAD_SQL = f"WITH {_LOADED_CTE} SELECT * FROM loaded"
+EXAM_RESULT_LOAD_SQL = f"WITH {LOADED_CTE} SELECT * FROM loaded"
 
-EXAM_RESULT_QUARANTINE_SQL = f"""WITH {_LOADED_CTE}
+EXAM_RESULT_QUARANTINE_SQL = f"""WITH {LOADED_CTE}
 SELECT id, registration_id, score, grade, status,
        CASE WHEN versions > 1 THEN 'KEY_CONFLICT' ELSE 'BAD_SCORE' END AS reason
 FROM classified WHERE versions > 1 OR NOT (blank OR parsed IS NOT NULL)"""
 
-LETTER_GRADES_SQL = f"WITH {_LOADED_CTE} SELECT id, score, letter_grade FROM lettered"
+LETTER_GRADES_SQL = f"WITH {LOADED_CTE} SELECT id, score, letter_grade FROM lettered"
 
-LETTER_GRADE_RULE_SQL = f"WITH {_LOADED_CTE} SELECT DISTINCT score, letter_grade FROM lettered"
+LETTER_GRADE_RULE_SQL = f"WITH {LOADED_CTE} SELECT DISTINCT score, letter_grade FROM lettered"
 
-LETTER_GRADE_CHAR2_SQL = f"""WITH {_LOADED_CTE}
+LETTER_GRADE_CHAR2_SQL = f"""WITH {LOADED_CTE}
 SELECT DISTINCT score, rpad(letter_grade, 2, ' ') AS letter FROM lettered"""
 
-LETTER_GRADE_DISTRIBUTION_SQL = f"""WITH {_LOADED_CTE}
+LETTER_GRADE_DISTRIBUTION_SQL = f"""WITH {LOADED_CTE}
 SELECT r.course_id, l.letter_grade, count(*)::BIGINT AS results
 FROM lettered l JOIN registration r ON r.id = l.registration_id
 WHERE r.course_id IS NOT NULL GROUP BY ALL"""
 
-STUDENT_TRANSCRIPT_SQL = f"""WITH {_LOADED_CTE}
+STUDENT_TRANSCRIPT_SQL = f"""WITH {LOADED_CTE}
 SELECT r.student_id, s.name AS student_name, r.course_id, c.name AS course_name,
        l.id AS result_id, l.score, l.letter_grade, l.status
 FROM lettered l JOIN registration r ON r.id = l.registration_id

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "session_snapshot": _schema(("snapshot_ts", TS), ("inst_id", L), ("sid", L), ("serial", L),
                                 ("status", S), ("username", S), ("blocking_session", L)),
     "db_account": _schema(("username", S), ("account_status", S), ("created", TS)),
+    "result_period": _schema(("result_id", L), ("period_start", S)),
     "privilege_grant": _schema(("grantee", S), ("privilege", S), ("admin_option", S)),
 }
 
@@ -43,6 +44,10 @@ SCHEMAS: dict[str, T.StructType] = {
 AUDIT_TRAIL = _schema(("audit_id", L), ("table_name", S), ("operation", S), ("old_data", S),
                       ("new_data", S), ("logged_at", TS))
 
+# Loaded exam results as stored: the score as a number, and its letter.
+GRADED_RESULT = _schema(("id", L), ("registration_id", L), ("score", I), ("grade", I), ("status", S),
+                        ("letter_grade", S))
+
 # The primary key of each record table.
 PRIMARY_KEYS: dict[str, str] = {
     "student": "id", "professor": "id", "course": "id", "registration": "id",

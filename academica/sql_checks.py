@@ -9,7 +9,7 @@ jobs must end with the same rows as their batch form, so they share its SQL.
 from __future__ import annotations
 
 from academica.plans import curriculum as c, discipline as d, enrolment as e
-from academica.plans import grading as g, integrity as i, monitoring as m, reports as r
+from academica.plans import grading as g, history as h, integrity as i, monitoring as m, reports as r, term as t
 
 REFERENCE_SQL: dict[str, str] = {
     "exam_result_load": g.EXAM_RESULT_LOAD_SQL,
@@ -31,6 +31,9 @@ REFERENCE_SQL: dict[str, str] = {
     "registration_id_assignment": e.REGISTRATION_ID_ASSIGNMENT_SQL,
     "register_change_merge": e.REGISTER_CHANGE_MERGE_SQL,
     "registration_merge_stream": e.REGISTER_CHANGE_MERGE_SQL,
+    "registration_history": h.REGISTRATION_HISTORY_SQL,
+    "result_attribution": h.RESULT_ATTRIBUTION_SQL,
+    "term_close": t.TERM_CLOSE_SQL,
     "registration_audit": e.REGISTRATION_AUDIT_SQL,
     "registration_audit_stream": e.REGISTRATION_AUDIT_SQL,
     "check_delete_restrict": e.CHECK_DELETE_RESTRICT_SQL,

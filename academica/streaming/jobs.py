@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from academica.operators.ids import assign_ids
-from academica.plans.enrolment import (GATE_COLUMNS, audit_rows, change_reason, fold_changes,
-                                       judge_requests)
+from academica.plans.enrolment import (GATE_COLUMNS, audit_rows, change_reason, current_rows, judge_requests,
+                                       replay, versions)
 from academica.plans.monitoring import SESSION_COLUMNS
 from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import APPEND, REPLACE, TableStore
+from academica.sources.store import REPLACE, Buckets, TableStore
 from academica.sources.tables import Tables, stream_table, table_path
 
 
@@ -24,7 +24,7 @@ GATE_SCHEMA = T.StructType(
     [f for f in SCHEMAS["register_change"].fields if f.name != "op"]
     + [T.StructField("prerequisite_course_id", T.LongType()),
        T.StructField("verdict", T.StringType()), T.StructField("eligible", T.BooleanType())])
-# Audit rows as the streaming merge stores them: keyed by the change they record.
+# Audit rows as streams store them: with the change that they record.
 AUDIT_WITH_CHANGE = T.StructType([T.StructField("change_id", T.LongType())] + AUDIT_TRAIL.fields)
 
 
@@ -141,121 +141,108 @@ def blocked_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registration merge
 
-# The change log kept by the streaming merge: every change with its validity
-# and, for valid inserts, the gate's verdict at arrival.
-CHANGE_LOG = T.StructType(SCHEMAS["register_change"].fields + [
-    T.StructField("valid", T.BooleanType()), T.StructField("verdict", T.StringType()),
-    T.StructField("eligible", T.BooleanType())])
-# Current rows of registrations that changes have named: an overlay on the base table.
-OVERLAY = T.StructType(SCHEMAS["registration"].fields + [
-    T.StructField("present", T.BooleanType())])
+# What the streaming merge keeps, in buckets of the registration id: registration rows
+# as given and all changes that name an id, inserts with the gate's verdict at arrival.
+EVENTS = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType())]
+    + SCHEMAS["registration"].fields[1:]
+    + [T.StructField("ts", T.TimestampNTZType()), T.StructField("verdict", T.StringType()),
+       T.StructField("eligible", T.BooleanType())])
+# Inserts that name no id, in buckets of the change id.
+REQUESTS = T.StructType([f for f in EVENTS.fields if f.name != "id"])
+LARGEST = T.StructType([T.StructField("id", T.LongType())])
 
 
 def current_registration(spark: SparkSession, store_root: str, base: DataFrame) -> DataFrame:
-    """The registration table kept by the streaming merge, as of its last commit.
+    """The registration table kept by the streaming merge, as of its last commit (``base`` before the first).
 
-    Base rows not named by any change, plus the overlay rows that exist, plus
-    the rows of accepted inserts that arrived without an id.
+    Accepted inserts that came without an id are numbered here, in change_id order
+    after the largest id that the feed has named: no other change can name those ids.
     """
     store = TableStore(spark, store_root)
     snap = store.committed_runs()
-    overlay = store.read("registration_overlay", OVERLAY, snapshot=snap)
-    fresh = store.read("registration_new", SCHEMAS["registration"], snapshot=snap)
-    cols = ["id", "student_id", "course_id"]
-    return (base.join(overlay.select("id"), "id", "left_anti").select(*cols)
-            .unionByName(overlay.filter("present").select(*cols))
-            .unionByName(fresh.select(*cols)))
+    named = store.read("registration", SCHEMAS["registration"], base, snapshot=snap)
+    largest = F.coalesce(store.read("largest_id", LARGEST, snapshot=snap).agg(F.max("id")).scalar(), F.lit(0))
+    requests = store.read("registration_request", REQUESTS, snapshot=snap)
+    numbered = assign_ids(requests, ["change_id"], "id", start=largest + F.lit(1)).filter("eligible")
+    columns = SCHEMAS["registration"].fieldNames()
+    return named.select(*columns).unionByName(numbered.select(*columns))
+
+
+def registration_changes_audit(spark: SparkSession, store_root: str) -> DataFrame:
+    """Audit rows of every insert and delete that the streaming merge has applied, one per change_id."""
+    store = TableStore(spark, store_root)
+    snap = store.committed_runs()
+    applied = store.read("registration_applied", EVENTS, snapshot=snap)
+    requests = store.read("registration_request", REQUESTS, snapshot=snap).filter("eligible")
+    return audit_rows(applied.drop("id").unionByName(requests))
+
+
+def merge_arrivals(batch: DataFrame, lookup_root: str, store_root: str) -> None:
+    """Apply some changes of the feed to the stored registration table, each change_id once.
+
+    Only buckets that the changes name are read and written.  In them, all changes so
+    far are replayed in change_id order, so a late change takes its proper place, and
+    an insert that loses its id to it loses its audit row too.  Changes that are
+    already stored do nothing: a repeated batch, or a stream begun anew on the
+    same store, is harmless.
+    """
+    spark = batch.sparkSession
+    store, t = TableStore(spark, store_root), Tables(spark, lookup_root)
+    snap = store.committed_runs()
+    run = f"changes-{1 + max((c.seq for c in snap), default=0)}"
+    store.stage(run, "arrived", batch.dropDuplicates(["change_id"]))
+    arrived = spark.read.schema(SCHEMAS["register_change"]).parquet(store.folder("arrived", run))
+    valid = arrived.filter(change_reason().isNull())
+    with_id = F.col("registration_id").isNotNull()
+    first = not store.holds("registration_event", snap)
+
+    id_buckets = None if first else store.buckets_of(valid.filter(with_id), "registration_id")
+    change_buckets = store.buckets_of(valid.filter(~with_id), "change_id")
+    stored = (t.registration.withColumn("op", F.lit("ROW")) if first
+              else store.read("registration_event", EVENTS, snapshot=snap, buckets=id_buckets))
+    requests = store.read("registration_request", REQUESTS, snapshot=snap, buckets=change_buckets)
+    known = requests.select("change_id") if first else requests.select("change_id").unionByName(
+        stored.filter("change_id IS NOT NULL").select("change_id"))
+    fresh = valid.join(known, "change_id", "left_anti")
+    judged = judge_requests(fresh.filter("op = 'INSERT'"), t.course, t.registration, t.exam_result, narrow=True)
+    fresh = (judged.drop("prerequisite_course_id").unionByName(fresh.filter("op != 'INSERT'"), allowMissingColumns=True)
+             .withColumn("eligible", F.coalesce("eligible", F.lit(False))))
+    store.stage(run, "judged", fresh)               # verdicts are final, whatever changes while this runs
+    fresh = spark.read.schema(fresh.schema).parquet(store.folder("judged", run))
+
+    events = fresh.filter(with_id).withColumnRenamed("registration_id", "id").unionByName(
+        stored, allowMissingColumns=True).select(*EVENTS.fieldNames())
+    rows = events.filter("op = 'ROW'")
+    results = t.exam_result.join(events.filter("op = 'DELETE'").select(F.col("id").alias("registration_id")),
+                                 "registration_id", "left_semi")
+    replayed = replay(events.filter("op != 'ROW'"), rows, results)
+    applied = replayed.filter("outcome = 'APPLIED'").select(*EVENTS.fieldNames())
+    largest = (arrived.select(F.col("registration_id").alias("id")).unionByName(
+        t.registration.select("id") if first else store.read("largest_id", LARGEST, snapshot=snap)).agg(
+        F.max("id").alias("id")))
+    store.run(run, {
+        "registration_event": (Buckets("id", id_buckets), events),
+        "registration": (Buckets("id", id_buckets), current_rows(versions(replayed))),
+        "registration_applied": (Buckets("id", id_buckets), applied),
+        "registration_request": (Buckets("change_id", change_buckets), requests.unionByName(
+            fresh.filter(~with_id).select(*REQUESTS.fieldNames()))),
+        "largest_id": (REPLACE, largest),
+    })
 
 
 def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
                              store_root: str, checkpoint: str, available_now: bool = False,
                              interval: str = "1 minute",
-                             max_files_per_trigger: int | None = None,
-                             compact_every: int = 50) -> StreamingQuery:
-    """Keep the registration table current from the change feed.
-
-    Changes that name a registration id are applied per id: each micro-batch
-    re-folds, in change_id order, every logged change of the ids it touches
-    (so a late change slots into its place) and replaces those ids' rows in an
-    overlay on the base table.  Inserts that arrive without an id get ids after
-    the largest id named anywhere in the feed so far; no other change can name
-    those ids, so they form their own small table, renumbered each batch.
-
-    Each batch commits its log portion, the new overlay, the new-id rows and
-    its audit rows as one run of the table store, keyed by the batch id: readers
-    always see a consistent table, and a replayed batch finds its run committed
-    and does nothing.  After the whole feed the table equals the batch merge.
-    Every ``compact_every`` batches the change log and audit trail are
-    compacted, so each batch reads a bounded number of folders.
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the registration table current from the change feed (see ``merge_arrivals``).
+
+    Each micro-batch commits all its tables as one run, so readers always see a
+    consistent table.  The stream itself keeps no state: stored changes tell what has
+    been applied.  After the whole feed the table equals the batch merge.
     """
-    changes = (stream_table(spark, source, "register_change", max_files_per_trigger)
-               .dropDuplicates(["change_id"]))
-    base_cols = SCHEMAS["register_change"].fieldNames()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        store = TableStore(session, store_root)
-        run = f"batch-{batch_id}"
-        snap = store.committed_runs()
-        if any(r == run for r, *_ in snap):
-            # Read all the same: the stream's own state must see the batch to commit it.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        t = Tables(session, lookup_root)
-        checked = batch.withColumn("reason", change_reason())
-        checked = checked.withColumn("valid", F.col("reason").isNull())
-        is_insert = F.col("valid") & (F.col("op") == "INSERT")
-        judged = judge_requests(checked.filter(is_insert).select(*base_cols, "valid"),
-                                t.course, t.registration, t.exam_result, narrow=True)
-        rest = checked.filter(~is_insert).select(
-            *base_cols, "valid", F.lit(None).cast("string").alias("verdict"),
-            F.lit(None).cast("boolean").alias("eligible"))
-        store.stage(run, "change_log",
-                    judged.select(*CHANGE_LOG.fieldNames()).unionByName(rest))
-        arrived = session.read.schema(CHANGE_LOG).parquet(store.folder("change_log", run))
-        log = store.read("change_log", CHANGE_LOG, snapshot=snap).unionByName(arrived)
-
-        # Ids named by this batch, and every logged change of those ids.
-        named = arrived.filter(F.col("valid") & F.col("registration_id").isNotNull())
-        touched = named.select(F.col("registration_id").alias("id")).distinct()
-        events = (log.filter(F.col("valid") & F.col("registration_id").isNotNull())
-                  .join(touched.select(F.col("id").alias("registration_id")),
-                        "registration_id", "left_semi")
-                  .select("change_id", "op", "student_id", "course_id", "ts", "verdict",
-                          F.coalesce("eligible", F.lit(False)).alias("eligible"),
-                          F.col("registration_id").alias("id")))
-        base_rows = t.registration.join(touched, "id", "left_semi")
-        results = t.exam_result.join(touched.select(F.col("id").alias("registration_id")),
-                                     "registration_id", "left_semi")
-        rows, audit, _ = fold_changes(events, base_rows, results)
-        overlay = (store.read("registration_overlay", OVERLAY, snapshot=snap)
-                   .join(touched, "id", "left_anti").unionByName(rows))
-        audited = store.read("audit_trail", AUDIT_WITH_CHANGE, snapshot=snap).select("change_id")
-        explicit_audit = audit.join(audited, "change_id", "left_anti")
-
-        # Inserts without an id: numbered after the largest id named so far.
-        used = t.registration.select("id").unionByName(
-            log.select(F.col("registration_id").alias("id")))
-        top = F.coalesce(used.agg(F.max("id")).scalar(), F.lit(0))
-        id_less = log.filter(F.col("valid") & (F.col("op") == "INSERT")
-                             & F.col("registration_id").isNull())
-        numbered = assign_ids(id_less.select("change_id", "student_id", "course_id", "eligible"),
-                              ["change_id"], "id", start=top + F.lit(1))
-        fresh = numbered.filter("eligible").select("id", "student_id", "course_id")
-        new_audit = audit_rows(arrived.filter(is_insert & F.col("registration_id").isNull()
-                                              & F.col("eligible")))
-
-        store.stage(run, "registration_overlay", overlay)
-        store.stage(run, "registration_new", fresh)
-        store.stage(run, "audit_trail", explicit_audit.unionByName(new_audit)
-                    .select(*AUDIT_WITH_CHANGE.fieldNames()))
-        store.commit(run, {"change_log": APPEND, "registration_overlay": REPLACE,
-                           "registration_new": REPLACE, "audit_trail": APPEND}, snapshot=snap)
-        if compact_every and batch_id and batch_id % compact_every == 0:
-            store.compact("change_log", CHANGE_LOG, f"compact-change_log-{batch_id}")
-            store.compact("audit_trail", AUDIT_WITH_CHANGE, f"compact-audit_trail-{batch_id}")
-
-    writer = (changes.writeStream.foreachBatch(apply)
+    changes = stream_table(spark, source, "register_change", max_files_per_trigger)
+    writer = (changes.writeStream.foreachBatch(lambda batch, _: merge_arrivals(batch, lookup_root, store_root))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 

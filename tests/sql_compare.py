@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["professor", "course", "exam", "db_account", "privilege_grant", "student",
           "registration", "exam_result", "student_warning", "register_change",
-          "grade_update", "session_snapshot"]
+          "grade_update", "session_snapshot", "result_period"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

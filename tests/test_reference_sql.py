@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from academica.plans import (curriculum, discipline, enrolment, grading, integrity, monitoring,
-                             reports)
+from academica.plans import (curriculum, discipline, enrolment, grading, history, integrity, monitoring,
+                             reports, term)
 from academica.sql_checks import REFERENCE_SQL
 from academica.streaming import jobs as streams
 from conftest import data_root
@@ -33,6 +33,9 @@ JOBS = {
     "registration_id_assignment": enrolment.registration_id_assignment,
     "register_change_merge": enrolment.register_change_merge,
     "registration_merge_stream": streams.registration_merge_stream,
+    "registration_history": history.registration_history,
+    "result_attribution": history.result_attribution,
+    "term_close": term.term_close,
     "registration_audit": enrolment.registration_audit,
     "registration_audit_stream": streams.registration_audit_stream,
     "check_delete_restrict": enrolment.check_delete_restrict_query,

@@ -72,21 +72,45 @@ def test_session_alert_stream_survives_restart(spark, small_dir, scratch):
     assert sorted(out.collect()) == sorted(batch.collect())
 
 
+def _merged(spark, folder, store):
+    """(rows, audit rows) that the streaming merge has stored."""
+    table = jobs.current_registration(spark, store, Tables(spark, folder).registration)
+    return sorted(table.collect()), sorted(jobs.registration_changes_audit(spark, store).drop("audit_id").collect(), key=str)
+
+
+def _merged_at_once(spark, folder):
+    table, audit, _ = enrolment.merge_changes(*(getattr(Tables(spark, folder), n) for n in (
+        "register_change", "registration", "course", "exam_result")))
+    return sorted(table.collect()), sorted(audit.drop("audit_id").collect(), key=str)
+
+
 def test_merge_stream_survives_restart(spark, odd_dir, scratch):
-    from academica.sources.store import TableStore
     parts = _land(spark, odd_dir, "register_change", 3, f"{scratch}/landing")
     flat = [os.path.join(p, f) for p in parts for f in os.listdir(p) if f.endswith(".parquet")]
     source = f"{scratch}/source"
-    _run_in_two_goes(lambda *a, **k: jobs.start_registration_merge(*a, compact_every=2, **k),
-                     spark, flat, source, spark, source, odd_dir, f"{scratch}/store",
-                     f"{scratch}/ck")
-    store = TableStore(spark, f"{scratch}/store")
-    table = jobs.current_registration(spark, f"{scratch}/store",
-                                      Tables(spark, odd_dir).registration)
-    batch = enrolment.register_change_merge(spark, odd_dir)
-    assert sorted(table.collect()) == sorted(batch.collect())
-    audit = store.read("audit_trail", jobs.AUDIT_WITH_CHANGE)
-    assert audit.select("change_id").distinct().count() == audit.count()
-    _, batch_audit, _ = enrolment.merge_changes(*(getattr(Tables(spark, odd_dir), n) for n in (
-        "register_change", "registration", "course", "exam_result")))
-    assert {r.change_id for r in audit.collect()} >= {r.change_id for r in batch_audit.collect()}
+    _run_in_two_goes(jobs.start_registration_merge, spark, flat, source,
+                     spark, source, odd_dir, f"{scratch}/store", f"{scratch}/ck")
+    expected = _merged_at_once(spark, odd_dir)
+    assert _merged(spark, odd_dir, f"{scratch}/store") == expected
+    # A stream that starts anew on the same store finds every change applied.
+    jobs.start_registration_merge(spark, source, odd_dir, f"{scratch}/store", f"{scratch}/other",
+                                  available_now=True).awaitTermination()
+    assert _merged(spark, odd_dir, f"{scratch}/store") == expected
+
+
+def test_merge_stream_goes_on_with_a_new_checkpoint(spark, scratch):
+    """A late insert takes an id from one that was applied before, and with it the audit row."""
+    from datetime import datetime
+    tables = {"registration": [(1, 10, 5)], "course": [(5, "c", 3, None, None)], "exam_result": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    feeds = [[(7, "INSERT", 2, 20, 5), (8, "INSERT", None, 21, 5), (9, "DELETE", 1, 10, 5)],
+             [(6, "INSERT", 2, 30, 5), (10, "UPDATE", 2, 31, 5), (11, "DELETE", 99, 1, 5), (7, "INSERT", 2, 20, 5)]]
+    for i, feed in enumerate(feeds):
+        rows = [(*r, datetime(2024, 11, 1)) for r in feed]
+        spark.createDataFrame(rows, SCHEMAS["register_change"]).write.parquet(f"{scratch}/feed{i}")
+        jobs.start_registration_merge(spark, f"{scratch}/feed{i}", scratch, f"{scratch}/store", f"{scratch}/ck{i}",
+                                      available_now=True).awaitTermination()
+    rows, audit = _merged(spark, scratch, f"{scratch}/store")
+    assert [tuple(r) for r in rows] == [(2, 31, 5), (100, 21, 5)]
+    assert sorted(r.change_id for r in audit) == [6, 8, 9]

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections import Counter
 
-from academica.plans import discipline, enrolment, grading, integrity
-from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import APPEND, TableStore
+import pytest
+from pyspark.sql import types as T
+
+from academica.operators.keyed import delete_by_key, update_by_key
+from academica.plans import discipline, enrolment, grading, integrity, term
+from academica.sources.schemas import AUDIT_TRAIL, GRADED_RESULT, SCHEMAS
+from academica.sources.store import APPEND, DROPPED, TableStore
 from academica.sources.tables import Tables
+from conftest import data_root
 
 
 def test_uncommitted_run_is_invisible_and_retry_is_a_no_op(spark, scratch):
@@ -126,7 +133,6 @@ def test_suspension_writer_changes_students_and_audit_together(spark, small_dir,
 
 
 def test_strict_write_refuses_tables_with_violations(spark, small_dir, scratch):
-    import pytest
     from academica.operators.quality import IntegrityError
     with pytest.raises(IntegrityError):
         integrity.write_checked(spark, small_dir, scratch, "run-1")
@@ -153,7 +159,9 @@ def test_landing_warning_and_suspending_in_one_store(spark, small_dir, scratch):
     assert integrity.write_landing(spark, small_dir, scratch, "run-1")
     store = TableStore(spark, scratch)
     clean = {name: store.read(name, SCHEMAS[name]) for name in ("student_warning", "student")}
-    new = discipline.warning_issuance(spark, small_dir, discipline.AS_OF)
+    # Landed enrolments and results count, not the raw ones.
+    new = discipline.failing_students(store.read("exam_result", SCHEMAS["exam_result"]),
+                                      store.read("registration", SCHEMAS["registration"]))
     together = clean["student_warning"].select("student_id", "warning_date").unionByName(
         new.select("student_id", "warning_date"))
     expected = {r.student_id for r in discipline.candidates(clean["student"], together).collect()}
@@ -182,8 +190,108 @@ def test_corrections_start_from_the_stored_results(spark, small_dir, scratch):
 
 
 def test_a_stored_table_keeps_its_schema(spark, scratch):
-    import pytest
     store = TableStore(spark, scratch)
     assert store.run("r1", {"t": (APPEND, spark.range(2))})
     with pytest.raises(ValueError, match="t is stored with"):
         store.run("r2", {"t": (APPEND, spark.range(2).selectExpr("CAST(id AS STRING) AS id"))})
+
+
+def test_small_changes_leave_other_buckets_alone(spark, scratch):
+    store, schema = TableStore(spark, scratch, buckets=8), SCHEMAS["student"]
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    base = frame([(i, f"n{i}", "Graduate", 1) for i in range(100)])
+    update = lambda rows, new: update_by_key(rows, new, "id", ["name"])
+    assert store.change("r1", "student", schema, "id", frame([(3, "three", None, None)]), update, base)
+    assert store.change("r2", "student", schema, "id", frame([(4, "four", None, None)]), update)
+    assert not store.change("r2", "student", schema, "id", frame([(5, "five", None, None)]), update)
+    assert store.change("r3", "student", schema, "id", frame([(3, None, None, None)]),
+                        lambda rows, gone: delete_by_key(rows, gone, "id")[0])
+    names = {r.id: r.name for r in store.read("student", schema).collect()}
+    assert names == {i: f"n{i}" for i in range(100) if i != 3} | {4: "four"}
+    written = [c.buckets for c in sorted(store.committed_runs(), key=lambda c: c.seq)]
+    assert written[0] == list(range(8)) and len(written[1]) == len(written[2]) == 1
+    with pytest.raises(ValueError, match="kept in buckets"):
+        store.run("r4", {"student": (APPEND, base)})
+    # A bucket may lose all its rows.
+    assert store.change("r5", "student", schema, "id", base, lambda rows, gone: delete_by_key(rows, gone, "id")[0])
+    assert store.read("student", schema).count() == 0
+
+
+def test_a_dropped_table_starts_anew(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert store.run("r1", {"t": (APPEND, spark.range(3))})
+    assert store.run("r2", {"t": (DROPPED, None)})
+    assert not store.holds("t") and store.read("t", spark.range(1).schema, base=spark.range(9)).count() == 0
+    text = spark.range(2).selectExpr("CAST(id AS STRING) AS name")
+    assert store.run("r3", {"t": (APPEND, text)}) and store.read("t", text.schema).count() == 2
+
+
+def _stored(spark, root, folder):
+    """The tables that closing a term changes; audit rows without their ids."""
+    store, t = TableStore(spark, folder), Tables(spark, root)
+    tables = {n: store.read(n, SCHEMAS[n], getattr(t, n)) for n in ("registration", "student", "student_warning",
+                                                                    "exam_result")}
+    tables["graded_result"] = store.read("graded_result", GRADED_RESULT)
+    tables["audit_trail"] = store.read("audit_trail", AUDIT_TRAIL)
+    audit_ids = [r.audit_id for r in tables["audit_trail"].select("audit_id").collect()]
+    assert sorted(audit_ids) == list(range(1, len(audit_ids) + 1))
+    tables["audit_trail"] = tables["audit_trail"].drop("audit_id")
+    return {n: sorted(map(str, df.collect())) for n, df in tables.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_closing_a_term_equals_its_jobs_in_order(spark, scratch, folder):
+    root, once, apart = os.path.join(data_root(), folder), f"{scratch}/once", f"{scratch}/apart"
+    assert term.write_term_close(spark, root, once, discipline.AS_OF)
+    assert len({c.run for c in TableStore(spark, once).committed_runs()}) == 1
+    assert not term.write_term_close(spark, root, once, discipline.AS_OF)
+    assert enrolment.write_merge(spark, root, apart, "feed")
+    assert grading.write_exam_result_load(spark, root, apart, "results")
+    assert grading.write_grade_updates(spark, root, apart, "corrections")
+    assert discipline.write_warn_then_suspend(spark, root, apart, discipline.AS_OF)
+    stored = _stored(spark, root, once)
+    assert stored == _stored(spark, root, apart)
+
+    outcomes = term.term_close(spark, root).collect()
+    store = TableStore(spark, once)
+    students = {r.id: r.academic_status for r in store.read("student", SCHEMAS["student"]).collect()}
+    assert {r.student_id: r.academic_status for r in outcomes} == students
+    t = Tables(spark, root)
+    warnings = Counter(r.student_id for r in store.read("student_warning", SCHEMAS["student_warning"],
+                                                        t.student_warning).select("student_id").collect())
+    assert all(r.warnings == warnings[r.student_id] for r in outcomes)
+
+
+def test_rebuilt_audit_trail_goes_on_after_its_last_id(spark, odd_dir, scratch):
+    assert discipline.write_suspensions(spark, odd_dir, scratch, dt.datetime(2024, 12, 1))
+    assert term.write_audit_trail_rebuild(spark, odd_dir, scratch, discipline.AS_OF)
+    assert not term.write_audit_trail_rebuild(spark, odd_dir, scratch, discipline.AS_OF)
+    store = TableStore(spark, scratch)
+    rebuilt = store.read("audit_trail", AUDIT_TRAIL)
+    applied = enrolment.merge_changes(*(getattr(Tables(spark, odd_dir), n) for n in (
+        "register_change", "registration", "course", "exam_result")))[1]
+    ids = {r.change_id for r in applied.select("change_id").collect()}
+    expected = [tuple(r)[2:] for r in enrolment.registration_audit(spark, odd_dir).collect() if r.change_id in ids]
+    expected += [tuple(r)[3:] for r in discipline.suspension_audit(spark, odd_dir).collect()]
+    assert Counter(tuple(r)[1:] for r in rebuilt.collect()) == Counter(expected)
+    assert enrolment.write_registration_audit(spark, odd_dir, scratch, "feed")
+    later = sorted(r.audit_id for r in store.read("audit_trail", AUDIT_TRAIL).collect())
+    assert later == list(range(1, len(later) + 1)) and len(later) > len(expected)
+
+
+def test_chosen_grades_and_result_periods_are_stored(spark, odd_dir, scratch):
+    loaded = {r.id: r for r in grading.letter_grades(spark, odd_dir).collect()}
+    chosen = sorted(loaded)[:3]
+    assert grading.write_chosen_grades(spark, odd_dir, scratch, "run-1", chosen + [-5])
+    store = TableStore(spark, scratch)
+    letters = {r.id: r.letter_grade for r in store.read("graded_result", GRADED_RESULT).collect()}
+    assert letters == {i: loaded[i].letter_grade if i in chosen else None for i in loaded}
+    assert [tuple(r) for r in store.read("grade_error", T.StructType.fromDDL("id long, error string")).collect()] == [
+        (-5, "UNKNOWN_ID")]
+    assert grading.write_result_periods(spark, odd_dir, scratch, "run-1")
+    periods = grading.result_period_load(spark, odd_dir)
+    bad = store.read("result_period_quarantine", T.StructType.fromDDL("result_id long, period_start string, reason string"))
+    kept = store.read("result_period", T.StructType.fromDDL("result_id long, period_start timestamp_ntz"))
+    assert kept.count() == periods.filter("reason IS NULL").count()
+    raw = {(r.result_id, r.period_start) for r in Tables(spark, odd_dir).result_period.collect()}
+    assert bad.count() > 0 and all((r.result_id, r.period_start) in raw for r in bad.collect())
