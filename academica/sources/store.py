@@ -77,11 +77,11 @@ class Buckets(NamedTuple):
 class TableStore:
     """A folder of tables whose changes become visible one committed run at a time.
 
-    ``buckets`` is the number of buckets of keyed tables; a store must always be
-    opened with the same number.
+    ``buckets`` is how many buckets a table gets that is first kept in buckets; choose it so
+    that a bucket of the largest table suits one task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -89,14 +89,6 @@ class TableStore:
     def folder(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
-    def bucket_of(self, key: str | Column) -> Column:
-        """The bucket that holds a key's row."""
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, keys: DataFrame, key: str) -> list[int]:
-        """The distinct buckets of all ``key`` values, at most ``self.buckets`` numbers."""
-        return sorted(r[0] for r in keys.select(self.bucket_of(key)).distinct().collect())
-
     def _commits(self) -> DataFrame | None:
         try:
             schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("run", T.StringType())])
@@ -132,12 +124,12 @@ class TableStore:
         if stored != sorted(df.dtypes):
             raise ValueError(f"{latest.table} is stored with {stored}, not {sorted(df.dtypes)}")
 
-    def stage(self, run_id: str, table: str, df: DataFrame, key: str | None = None) -> None:
-        """Write ``df`` as this run's data for ``table``, in buckets of ``key`` if given; a retry overwrites it."""
-        if key is None:
+    def stage(self, run_id: str, table: str, df: DataFrame, bucket: Column | None = None) -> None:
+        """Write ``df`` as this run's data for ``table``, by ``bucket`` if given; a retry overwrites it."""
+        if bucket is None:
             df.write.mode("overwrite").parquet(self.folder(table, run_id))
         else:
-            (df.withColumn("bucket", self.bucket_of(key)).repartition("bucket")
+            (df.withColumn("bucket", bucket).repartition("bucket")
              .write.mode("overwrite").partitionBy("bucket").parquet(self.folder(table, run_id)))
 
     def commit(self, outputs: list[Commit], when: dt.datetime | None = None) -> None:
@@ -263,6 +255,18 @@ class Run:
         """``table`` as the run has left it so far."""
         return self.store.read(table, schema, base, self.state, buckets)
 
+    def _bucket_count(self, table: str) -> int:
+        """Number of buckets of ``table``, 0 if it isn't kept in any: the first such output writes all."""
+        count = 0
+        for output in _since_drop(self.state, table):
+            count = 0 if output.kind != BUCKETED else count or len(output.buckets)
+        return count
+
+    def touched(self, table: str, rows: DataFrame, key: str) -> list[int] | None:
+        """The buckets of ``table`` that hold the ``key`` values of ``rows``; None if it isn't kept in buckets yet."""
+        count = self._bucket_count(table)
+        return sorted(r[0] for r in rows.select(_bucket(key, count)).distinct().collect()) if count else None
+
     def check(self, table: str, kind: str | Buckets, df: DataFrame | None) -> None:
         """Raise ``ValueError`` unless ``df`` fits the stored table."""
         stored = _since_drop(self.state, table)
@@ -272,14 +276,18 @@ class Run:
     def put(self, table: str, kind: str | Buckets, df: DataFrame | None = None) -> None:
         """Stage ``df`` for ``table``; no DataFrame is needed to drop it."""
         self.check(table, kind, df)
-        key = touched = None
+        bucket = touched = None
         if isinstance(kind, Buckets):
-            key, touched = kind
-            touched = list(range(self.store.buckets)) if touched is None else touched
+            count = self._bucket_count(table)
+            bucket, touched = _bucket(kind.key, count or self.store.buckets), kind.touched
+            if touched is None:
+                touched = list(range(count or self.store.buckets))
+            elif not count:
+                raise ValueError(f"{table} isn't kept in buckets yet: its first output must hold all rows")
             kind = BUCKETED
         output = Commit(self.run_id, table, kind, self.seq, sum(c.table == table for c in self.outputs), touched)
         if df is not None:
-            self.store.stage(output.folder, table, df, key)
+            self.store.stage(output.folder, table, df, bucket)
         self.outputs.append(output)
 
     def change(self, table: str, schema: T.StructType, key: str, changes: DataFrame,
@@ -290,8 +298,7 @@ class Run:
         ``operators.keyed``).  The first change of a table that is not in buckets yet
         deals all its rows (``base``, if it isn't stored).
         """
-        stored = _since_drop(self.state, table)
-        touched = self.store.buckets_of(changes, key) if stored and stored[-1].kind == BUCKETED else None
+        touched = self.touched(table, changes, key)
         rows = self.read(table, schema, base, touched)
         self.put(table, Buckets(key, touched), apply(rows, changes))
 
@@ -300,6 +307,11 @@ class Run:
         self.store.commit(self.outputs, when)
 
 
+def _bucket(key: str, count: int) -> Column:
+    """The bucket that holds a key's row."""
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
 def _since_drop(listing: list[Commit], table: str) -> list[Commit]:
     """The outputs that make up ``table``, oldest first: those after it was last dropped."""
     runs = sorted((c for c in listing if c.table == table), key=lambda c: (c.seq, c.step))

@@ -147,9 +147,9 @@ EVENTS = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType())]
     + SCHEMAS["registration"].fields[1:]
     + [T.StructField("ts", T.TimestampNTZType()), T.StructField("verdict", T.StringType()),
-       T.StructField("eligible", T.BooleanType())])
+       T.StructField("eligible", T.BooleanType()), T.StructField("outcome", T.StringType())])
 # Inserts that name no id, in buckets of the change id.
-REQUESTS = T.StructType([f for f in EVENTS.fields if f.name != "id"])
+REQUESTS = T.StructType([f for f in EVENTS.fields if f.name not in ("id", "outcome")])
 LARGEST = T.StructType([T.StructField("id", T.LongType())])
 
 
@@ -173,9 +173,9 @@ def registration_changes_audit(spark: SparkSession, store_root: str) -> DataFram
     """Audit rows of every insert and delete that the streaming merge has applied, one per change_id."""
     store = TableStore(spark, store_root)
     snap = store.committed_runs()
-    applied = store.read("registration_applied", EVENTS, snapshot=snap)
+    applied = store.read("registration_event", EVENTS, snapshot=snap).filter("outcome = 'APPLIED'")
     requests = store.read("registration_request", REQUESTS, snapshot=snap).filter("eligible")
-    return audit_rows(applied.drop("id").unionByName(requests))
+    return audit_rows(applied.select(*REQUESTS.fieldNames()).unionByName(requests))
 
 
 def merge_arrivals(batch: DataFrame, lookup_root: str, store_root: str) -> None:
@@ -189,46 +189,42 @@ def merge_arrivals(batch: DataFrame, lookup_root: str, store_root: str) -> None:
     """
     spark = batch.sparkSession
     store, t = TableStore(spark, store_root), Tables(spark, lookup_root)
-    snap = store.committed_runs()
-    run = f"changes-{1 + max((c.seq for c in snap), default=0)}"
-    store.stage(run, "arrived", batch.dropDuplicates(["change_id"]))
-    arrived = spark.read.schema(SCHEMAS["register_change"]).parquet(store.folder("arrived", run))
+    run = store.begin(f"changes-{1 + max((c.seq for c in store.committed_runs()), default=0)}")
+    run.put("arrived_change", REPLACE, batch.dropDuplicates(["change_id"]))
+    arrived = run.read("arrived_change", SCHEMAS["register_change"])
     valid = arrived.filter(change_reason().isNull())
     with_id = F.col("registration_id").isNotNull()
-    first = not store.holds("registration_event", snap)
+    first = not run.holds("registration_event")
 
-    id_buckets = None if first else store.buckets_of(valid.filter(with_id), "registration_id")
-    change_buckets = store.buckets_of(valid.filter(~with_id), "change_id")
+    id_buckets = run.touched("registration_event", valid.filter(with_id).select(F.col("registration_id").alias("id")), "id")
+    change_buckets = run.touched("registration_request", valid.filter(~with_id), "change_id")
     stored = (t.registration.withColumn("op", F.lit("ROW")) if first
-              else store.read("registration_event", EVENTS, snapshot=snap, buckets=id_buckets))
-    requests = store.read("registration_request", REQUESTS, snapshot=snap, buckets=change_buckets)
+              else run.read("registration_event", EVENTS, buckets=id_buckets).drop("outcome"))
+    requests = run.read("registration_request", REQUESTS, buckets=change_buckets)
     known = requests.select("change_id") if first else requests.select("change_id").unionByName(
         stored.filter("change_id IS NOT NULL").select("change_id"))
     fresh = valid.join(known, "change_id", "left_anti")
     judged = judge_requests(fresh.filter("op = 'INSERT'"), t.course, t.registration, t.exam_result, narrow=True)
     fresh = (judged.drop("prerequisite_course_id").unionByName(fresh.filter("op != 'INSERT'"), allowMissingColumns=True)
              .withColumn("eligible", F.coalesce("eligible", F.lit(False))))
-    store.stage(run, "judged", fresh)               # verdicts are final, whatever changes while this runs
-    fresh = spark.read.schema(fresh.schema).parquet(store.folder("judged", run))
+    # Judged once: whatever changes while this runs, all tables get the same verdicts.
+    run.put("judged_change", REPLACE, fresh)
+    fresh = run.read("judged_change", fresh.schema)
 
     events = fresh.filter(with_id).withColumnRenamed("registration_id", "id").unionByName(
-        stored, allowMissingColumns=True).select(*EVENTS.fieldNames())
-    rows = events.filter("op = 'ROW'")
+        stored, allowMissingColumns=True)
     results = t.exam_result.join(events.filter("op = 'DELETE'").select(F.col("id").alias("registration_id")),
                                  "registration_id", "left_semi")
-    replayed = replay(events.filter("op != 'ROW'"), rows, results)
-    applied = replayed.filter("outcome = 'APPLIED'").select(*EVENTS.fieldNames())
-    largest = (arrived.select(F.col("registration_id").alias("id")).unionByName(
-        t.registration.select("id") if first else store.read("largest_id", LARGEST, snapshot=snap)).agg(
-        F.max("id").alias("id")))
-    store.run(run, {
-        "registration_event": (Buckets("id", id_buckets), events),
-        "registration": (Buckets("id", id_buckets), current_rows(versions(replayed))),
-        "registration_applied": (Buckets("id", id_buckets), applied),
-        "registration_request": (Buckets("change_id", change_buckets), requests.unionByName(
-            fresh.filter(~with_id).select(*REQUESTS.fieldNames()))),
-        "largest_id": (REPLACE, largest),
-    })
+    replayed = replay(events.filter("op != 'ROW'"), events.filter("op = 'ROW'"), results)
+    run.put("registration_event", Buckets("id", id_buckets), replayed.select(*EVENTS.fieldNames()))
+    run.put("registration", Buckets("id", id_buckets), current_rows(versions(
+        run.read("registration_event", EVENTS, buckets=id_buckets))))
+    run.put("registration_request", Buckets("change_id", change_buckets), requests.unionByName(
+        fresh.filter(~with_id).select(*REQUESTS.fieldNames())))
+    named = run.read("largest_id", LARGEST) if not first else t.registration.select("id")
+    run.put("largest_id", REPLACE, named.unionByName(arrived.select(F.col("registration_id").alias("id")))
+            .agg(F.max("id").alias("id")))
+    run.commit()
 
 
 def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
