@@ -168,12 +168,17 @@ def _put_warnings(run: Run, new: DataFrame, warnings: DataFrame) -> None:
         *SCHEMAS["student_warning"].fieldNames()))
 
 
-def _put_suspensions(run: Run, students: DataFrame, chosen: DataFrame, as_of: dt.datetime) -> None:
-    """Put the student table with its suspensions, and append their audit rows."""
+def put_suspension_audit(run: Run, chosen: DataFrame, as_of: dt.datetime) -> None:
+    """Append one audit row for each suspended student, with ids after the stored trail's."""
     first = F.coalesce(run.read("audit_trail", AUDIT_TRAIL).agg(F.max("audit_id")).scalar() + F.lit(1),
                        F.lit(FIRST_SUSPENSION_AUDIT_ID))
     run.put("audit_trail", APPEND,
             suspension_audit_rows(chosen, as_of, first).select(*AUDIT_TRAIL.fieldNames()))
+
+
+def _put_suspensions(run: Run, students: DataFrame, chosen: DataFrame, as_of: dt.datetime) -> None:
+    """Put the student table with its suspensions, and append their audit rows."""
+    put_suspension_audit(run, chosen, as_of)
     run.put("student", REPLACE, suspend(students, chosen))
 
 

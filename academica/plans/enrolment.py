@@ -78,8 +78,9 @@ def passed_pairs_for(needed: DataFrame, registration: DataFrame,
     return regs.join(passes, "id", "left_semi").select("student_id", "course_id").distinct()
 
 
-def judge_requests(requests: DataFrame, course: DataFrame, registration: DataFrame,
-                   exam_result: DataFrame, narrow: bool = False) -> DataFrame:
+def judge_requests(requests: DataFrame, course: DataFrame, registration: DataFrame | None = None,
+                   exam_result: DataFrame | None = None, narrow: bool = False,
+                   passed: DataFrame | None = None) -> DataFrame:
     """Requests with ``prerequisite_course_id``, ``verdict`` and ``eligible``.
 
     The course table is small and keyed by id, so the first join is a lookup
@@ -87,12 +88,15 @@ def judge_requests(requests: DataFrame, course: DataFrame, registration: DataFra
     (student_id, prerequisite); rows without a prerequisite carry a NULL key and
     are spread by adaptive skew handling if they pile up in one partition.
     With ``narrow`` the passes are looked up only for the requested pairs, the
-    cheaper plan when ``requests`` is a small batch.
+    cheaper plan when ``requests`` is a small batch.  ``passed`` may give the passed
+    (student_id, course_id) pairs; then neither registrations nor results are needed.
     """
     courses = course.select(F.col("id").alias("course_id"), "prerequisite_course_id",
                             F.lit(True).alias("_known"))
     with_course = requests.join(courses, "course_id", "left")
-    if narrow:
+    if passed is not None:
+        pairs = passed
+    elif narrow:
         pairs = passed_pairs_for(
             with_course.select("student_id",
                                F.col("prerequisite_course_id").alias("course_id")),

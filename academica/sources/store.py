@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from academica.functions.text import wall_clock
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -187,6 +189,11 @@ class TableStore:
         snapshot = self.committed_runs()
         return None if any(c.run == run_id for c in snapshot) else Run(self, run_id, snapshot)
 
+    def begin_next(self, name: str) -> Run:
+        """A run named after its place in the store's history, for jobs that know repeated input by its rows."""
+        snapshot = self.committed_runs()
+        return Run(self, f"{name}-{1 + max((c.seq for c in snapshot), default=0)}", snapshot)
+
     def run(self, run_id: str, outputs: dict[str, tuple[str | Buckets, DataFrame | None]],
             when: dt.datetime | None = None) -> bool:
         """Stage every output, then commit them together.
@@ -302,10 +309,29 @@ class Run:
         rows = self.read(table, schema, base, touched)
         self.put(table, Buckets(key, touched), apply(rows, changes))
 
+    def add_new(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Append the rows whose ``keys`` (never NULL) the table lacks, and return them.
+
+        Only stored rows within the range of the first key are read.  Feeds arrive
+        roughly in its order, so Parquet statistics spare most files.
+        """
+        low, high = (wall_clock(v) if isinstance(v, dt.datetime) else F.lit(v)
+                     for v in rows.agg(F.min(keys[0]), F.max(keys[0])).first())
+        stored = self.read(table, rows.schema).filter(F.col(keys[0]).between(low, high))
+        self.put(table, APPEND, rows.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti"))
+        added = self.outputs[-1]
+        return self.store.spark.read.schema(rows.schema).parquet(self.store.folder(table, added.folder))
+
     def commit(self, when: dt.datetime | None = None) -> None:
         """Make everything that was put visible."""
         self.store.commit(self.outputs, when)
 
+    def tidy(self, table: str, schema: T.StructType, most: int = 50) -> None:
+        """Put an append table as one folder if it is read from more than ``most``."""
+        runs = _since_drop(self.state, table)
+        if sum(c.kind == APPEND for c in runs[-most:]) == most:
+            self.put(table, COMPACTED, self.read(table, schema))
+
 
 def _bucket(key: str, count: int) -> Column:
     """The bucket that holds a key's row."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from academica.plans.enrolment import (GATE_COLUMNS, audit_rows, change_reason,
 from academica.plans.monitoring import SESSION_COLUMNS
 from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import REPLACE, Buckets, TableStore
+from academica.sources.store import APPEND, REPLACE, Buckets, TableStore
 from academica.sources.tables import Tables, stream_table, table_path
 
 
@@ -26,6 +27,9 @@ GATE_SCHEMA = T.StructType(
        T.StructField("verdict", T.StringType()), T.StructField("eligible", T.BooleanType())])
 # Audit rows as streams store them: with the change that they record.
 AUDIT_WITH_CHANGE = T.StructType([T.StructField("change_id", T.LongType())] + AUDIT_TRAIL.fields)
+ALERTS = T.StructType([SCHEMAS["session_snapshot"][c] for c in SESSION_COLUMNS])
+# Who has passed which course, and the smallest id among the results that say so.
+PASSED = T.StructType([T.StructField(c, T.LongType()) for c in ("student_id", "course_id", "result_id")])
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -33,110 +37,116 @@ def _trigger(writer, available_now: bool, interval: str):
         processingTime=interval)
 
 
-def start_registration_gate(spark: SparkSession, source: str, lookup_root: str,
-                            out_root: str, checkpoint: str, available_now: bool = False,
-                            interval: str = "1 minute", max_files_per_trigger: int | None = None
-                            ) -> StreamingQuery:
-    """Judge arriving registration requests and route them to accepted/ and rejected/.
-
-    Redelivered change_ids are dropped by the stateful de-duplication.  Each
-    micro-batch re-reads course, registration and exam_result from
-    ``lookup_root``, so verdicts use the tables as they are when the batch runs;
-    a verdict once written is final.  Passes are looked up only for the batch's
-    own (student, prerequisite) pairs, so a batch costs scans, not shuffles, of
-    the large tables.  Output folders are keyed by batch id and
-    overwritten on replay.
+def each_batch(spark: SparkSession, source: str, table: str, checkpoint: str, apply: Callable[[DataFrame], None],
+                available_now: bool, interval: str, max_files_per_trigger: int | None) -> StreamingQuery:
+    """Hand each micro-batch of a table's arriving rows to ``apply``.
+
+    The streams keep no state of their own.  What they have stored tells which rows are
+    new, so repeated batches, late copies and even a new checkpoint change nothing.
     """
-    requests = (stream_table(spark, source, "register_change", max_files_per_trigger)
-                .filter(F.col("op") == "INSERT")
-                .dropDuplicates(["change_id"]))
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        t = Tables(batch.sparkSession, lookup_root)
-        judged = judge_requests(batch, t.course, t.registration, t.exam_result,
-                                narrow=True).select(*GATE_COLUMNS)
-        # Judged once: both outputs are read from the stored verdicts, whatever changes meanwhile.
-        verdicts = f"{out_root}/verdicts/batch={batch_id}"
-        judged.write.mode("overwrite").parquet(verdicts)
-        judged = batch.sparkSession.read.schema(GATE_SCHEMA).parquet(verdicts).select(*GATE_COLUMNS)
-        for name, rows in (("accepted", judged.filter("eligible")),
-                           ("rejected", judged.filter(~F.col("eligible")))):
-            rows.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
-
-    writer = (requests.writeStream.foreachBatch(route)
+    rows = stream_table(spark, source, table, max_files_per_trigger)
+    writer = (rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
-def start_registration_audit(spark: SparkSession, source: str, out_path: str,
+def start_registration_gate(spark: SparkSession, source: str, lookup_root: str,
+                            store_root: str, checkpoint: str, available_now: bool = False,
+                            interval: str = "1 minute", max_files_per_trigger: int | None = None
+                            ) -> StreamingQuery:
+    """Judge arriving registration requests and store them in ``accepted`` and ``rejected``.
+
+    Verdicts use the tables as they are when the batch runs; a verdict once stored is
+    final.  If the store holds ``passed_course`` (see ``streaming.results``), only the
+    buckets of the batch's students are read; else registrations and results in
+    ``lookup_root`` are scanned for the batch's own (student, prerequisite) pairs.
+    """
+    def judge(batch: DataFrame) -> None:
+        t, run = Tables(batch.sparkSession, lookup_root), TableStore(batch.sparkSession, store_root).begin_next("gate")
+        requests = run.add_new("gate_request", batch.filter("op = 'INSERT'"), ["change_id"])
+        if run.holds("passed_course"):
+            passed = run.read("passed_course", PASSED, buckets=run.touched("passed_course", requests, "student_id"))
+            judged = judge_requests(requests, t.course, passed=passed)
+        else:
+            judged = judge_requests(requests, t.course, t.registration, t.exam_result, narrow=True)
+        # Judged once: both tables are filled from the stored verdicts, whatever changes meanwhile.
+        run.put("verdict", REPLACE, judged.select(*GATE_COLUMNS))
+        verdicts = run.read("verdict", GATE_SCHEMA)
+        run.put("accepted", APPEND, verdicts.filter("eligible"))
+        run.put("rejected", APPEND, verdicts.filter("NOT eligible"))
+        for table, schema in (("gate_request", SCHEMAS["register_change"]), ("accepted", GATE_SCHEMA),
+                              ("rejected", GATE_SCHEMA)):
+            run.tidy(table, schema)
+        run.commit()
+
+    return each_batch(spark, source, "register_change", checkpoint, judge, available_now, interval,
+                       max_files_per_trigger)
+
+
+def start_registration_audit(spark: SparkSession, source: str, store_root: str,
                              checkpoint: str, available_now: bool = False,
                              interval: str = "1 minute",
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append one audit row per INSERT or DELETE change_id to a Parquet audit trail.
+    """Append one audit row per INSERT or DELETE change_id to the stored ``change_audit``.
 
-    The Parquet file sink commits each batch in its own log, so a restart from
-    the checkpoint neither loses nor repeats rows; audit ids are change ids and
-    so stay distinct across restarts.
+    Audit ids are change ids and so stay distinct across restarts.
     """
-    changes = (stream_table(spark, source, "register_change", max_files_per_trigger)
-               .filter(F.col("op").isin("INSERT", "DELETE"))
-               .dropDuplicates(["change_id"]))
-    writer = (audit_rows(changes).writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    def audit(batch: DataFrame) -> None:
+        run = TableStore(batch.sparkSession, store_root).begin_next("audit")
+        run.add_new("change_audit", audit_rows(batch), ["change_id"])
+        run.tidy("change_audit", AUDIT_WITH_CHANGE)
+        run.commit()
+
+    return each_batch(spark, source, "register_change", checkpoint, audit, available_now, interval,
+                       max_files_per_trigger)
 
 
-def start_blocked_session_alerts(spark: SparkSession, source: str, out_path: str,
+def start_blocked_session_alerts(spark: SparkSession, source: str, store_root: str,
                                  checkpoint: str, available_now: bool = False,
                                  interval: str = "1 minute",
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append one alert per waiting session (snapshot, instance, sid) as exports arrive."""
-    alerts = (stream_table(spark, source, "session_snapshot", max_files_per_trigger)
-              .filter(F.col("blocking_session").isNotNull())
-              .dropDuplicates(["snapshot_ts", "inst_id", "sid"])
-              .select(*SESSION_COLUMNS))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    """Append one alert per waiting session (snapshot, instance, sid) to ``session_alert`` as exports arrive."""
+    def alert(batch: DataFrame) -> None:
+        run = TableStore(batch.sparkSession, store_root).begin_next("alerts")
+        run.add_new("session_alert", batch.filter("blocking_session IS NOT NULL").select(*SESSION_COLUMNS),
+                    ["snapshot_ts", "inst_id", "sid"])
+        run.tidy("session_alert", ALERTS)
+        run.commit()
+
+    return each_batch(spark, source, "session_snapshot", checkpoint, alert, available_now, interval,
+                       max_files_per_trigger)
 
 
 # ---------------------------------------------------------------- one-shot runs
 
-def _scratch(spark: SparkSession, job: str) -> str:
+def scratch_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's output and stream checkpoint, in the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
 def registration_gate_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming gate over the whole register_change table; return its verdicts."""
-    base = _scratch(spark, "registration_gate_stream")
-    query = start_registration_gate(spark, table_path(root, "register_change"), root,
-                                    f"{base}/out", f"{base}/checkpoint", available_now=True)
-    query.awaitTermination()
-    # Declared schema: a folder may hold no rows when every request went the other way.
-    reader = spark.read.schema(GATE_SCHEMA)
-    return (reader.parquet(f"{base}/out/accepted")
-            .unionByName(reader.parquet(f"{base}/out/rejected"))
-            .select(*GATE_COLUMNS))
+    base = scratch_folder(spark, "registration_gate_stream")
+    start_registration_gate(spark, table_path(root, "register_change"), root, f"{base}/store", f"{base}/checkpoint",
+                            available_now=True).awaitTermination()
+    store = TableStore(spark, f"{base}/store")
+    return store.read("accepted", GATE_SCHEMA).unionByName(store.read("rejected", GATE_SCHEMA)).select(*GATE_COLUMNS)
 
 
 def registration_audit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming audit over the whole register_change table; return the trail."""
-    base = _scratch(spark, "registration_audit_stream")
-    query = start_registration_audit(spark, table_path(root, "register_change"), f"{base}/out",
-                                     f"{base}/checkpoint", available_now=True)
-    query.awaitTermination()
-    return spark.read.schema(AUDIT_WITH_CHANGE).parquet(f"{base}/out")
+    base = scratch_folder(spark, "registration_audit_stream")
+    start_registration_audit(spark, table_path(root, "register_change"), f"{base}/store", f"{base}/checkpoint",
+                             available_now=True).awaitTermination()
+    return TableStore(spark, f"{base}/store").read("change_audit", AUDIT_WITH_CHANGE)
 
 
 def blocked_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the waiting-session alerts over the whole session_snapshot table; return them."""
-    base = _scratch(spark, "blocked_sessions_stream")
-    query = start_blocked_session_alerts(spark, table_path(root, "session_snapshot"),
-                                         f"{base}/out", f"{base}/checkpoint",
-                                         available_now=True)
-    query.awaitTermination()
-    return spark.read.schema(SCHEMAS["session_snapshot"]).parquet(f"{base}/out")
+    base = scratch_folder(spark, "blocked_sessions_stream")
+    start_blocked_session_alerts(spark, table_path(root, "session_snapshot"), f"{base}/store", f"{base}/checkpoint",
+                                 available_now=True).awaitTermination()
+    return TableStore(spark, f"{base}/store").read("session_alert", ALERTS)
 
 
 # ---------------------------------------------------------------- registration merge
@@ -189,7 +199,7 @@ def merge_arrivals(batch: DataFrame, lookup_root: str, store_root: str) -> None:
     """
     spark = batch.sparkSession
     store, t = TableStore(spark, store_root), Tables(spark, lookup_root)
-    run = store.begin(f"changes-{1 + max((c.seq for c in store.committed_runs()), default=0)}")
+    run = store.begin_next("changes")
     run.put("arrived_change", REPLACE, batch.dropDuplicates(["change_id"]))
     arrived = run.read("arrived_change", SCHEMAS["register_change"])
     valid = arrived.filter(change_reason().isNull())
@@ -234,18 +244,16 @@ def start_registration_merge(spark: SparkSession, source: str, lookup_root: str,
     """Keep the registration table current from the change feed (see ``merge_arrivals``).
 
     Each micro-batch commits all its tables as one run, so readers always see a
-    consistent table.  The stream itself keeps no state: stored changes tell what has
-    been applied.  After the whole feed the table equals the batch merge.
+    consistent table.  After the whole feed the table equals the batch merge.
     """
-    changes = stream_table(spark, source, "register_change", max_files_per_trigger)
-    writer = (changes.writeStream.foreachBatch(lambda batch, _: merge_arrivals(batch, lookup_root, store_root))
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return each_batch(spark, source, "register_change", checkpoint,
+                       lambda batch: merge_arrivals(batch, lookup_root, store_root), available_now, interval,
+                       max_files_per_trigger)
 
 
 def registration_merge_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming merge over the whole register_change table; return the table."""
-    base = _scratch(spark, "registration_merge_stream")
+    base = scratch_folder(spark, "registration_merge_stream")
     query = start_registration_merge(spark, table_path(root, "register_change"), root,
                                      f"{base}/store", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()

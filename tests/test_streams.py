@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from academica.plans import enrolment, monitoring
-from academica.sources.schemas import SCHEMAS
-from academica.sources.tables import Tables, read_table
-from academica.streaming import jobs
+from academica.plans import discipline, enrolment, monitoring
+from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
+from academica.sources.store import TableStore
+from academica.sources.tables import Tables, read_table, table_path
+from academica.streaming import jobs, results
 
 
 def _land(spark, folder, name, parts, landing):
@@ -41,8 +42,8 @@ def test_gate_stream_survives_restart(spark, small_dir, scratch):
     source = f"{scratch}/source"
     _run_in_two_goes(jobs.start_registration_gate, spark, flat, source,
                      spark, source, small_dir, f"{scratch}/out", f"{scratch}/ck")
-    out = (spark.read.parquet(f"{scratch}/out/accepted")
-           .unionByName(spark.read.parquet(f"{scratch}/out/rejected"))
+    store = TableStore(spark, f"{scratch}/out")
+    out = (store.read("accepted", jobs.GATE_SCHEMA).unionByName(store.read("rejected", jobs.GATE_SCHEMA))
            .select(*enrolment.GATE_COLUMNS))
     batch = enrolment.registration_gate(spark, small_dir)
     assert out.count() == batch.count()
@@ -56,7 +57,7 @@ def test_audit_stream_survives_restart(spark, small_dir, scratch):
     source = f"{scratch}/source"
     _run_in_two_goes(jobs.start_registration_audit, spark, flat, source,
                      spark, source, f"{scratch}/out", f"{scratch}/ck")
-    out = spark.read.parquet(f"{scratch}/out")
+    out = TableStore(spark, f"{scratch}/out").read("change_audit", jobs.AUDIT_WITH_CHANGE)
     batch = enrolment.registration_audit(spark, small_dir)
     assert sorted(out.collect()) == sorted(batch.select(*out.columns).collect())
 
@@ -67,7 +68,7 @@ def test_session_alert_stream_survives_restart(spark, small_dir, scratch):
     source = f"{scratch}/source"
     _run_in_two_goes(jobs.start_blocked_session_alerts, spark, flat, source,
                      spark, source, f"{scratch}/out", f"{scratch}/ck")
-    out = spark.read.schema(SCHEMAS["session_snapshot"]).parquet(f"{scratch}/out")
+    out = TableStore(spark, f"{scratch}/out").read("session_alert", jobs.ALERTS)
     batch = monitoring.waiting(Tables(spark, small_dir).session_snapshot)
     assert sorted(out.collect()) == sorted(batch.collect())
 
@@ -114,3 +115,43 @@ def test_merge_stream_goes_on_with_a_new_checkpoint(spark, scratch):
     rows, audit = _merged(spark, scratch, f"{scratch}/store")
     assert [tuple(r) for r in rows] == [(2, 31, 5), (100, 21, 5)]
     assert sorted(r.change_id for r in audit) == [6, 8, 9]
+
+
+def test_requests_are_judged_by_the_table_of_passes(spark, odd_dir, scratch):
+    """With the passes kept current, the gate reads no results: its folder for them may be missing."""
+    parts = _land(spark, odd_dir, "exam_result", 3, f"{scratch}/landing")
+    flat = [os.path.join(p, f) for p in parts for f in os.listdir(p) if f.endswith(".parquet")]
+    _run_in_two_goes(results.start_passed_courses, spark, flat, f"{scratch}/source",
+                     spark, f"{scratch}/source", odd_dir, f"{scratch}/store", f"{scratch}/ck")
+    t = Tables(spark, odd_dir)
+    passed = TableStore(spark, f"{scratch}/store").read("passed_course", jobs.PASSED)
+    pairs = enrolment.passed_pairs(t.registration, t.exam_result)
+    assert sorted(passed.select("student_id", "course_id").collect()) == sorted(pairs.collect())
+    t.course.write.parquet(f"{scratch}/lookup/course.parquet")
+    jobs.start_registration_gate(spark, table_path(odd_dir, "register_change"), f"{scratch}/lookup",
+                                 f"{scratch}/store", f"{scratch}/gate", available_now=True).awaitTermination()
+    store = TableStore(spark, f"{scratch}/store")
+    out = store.read("accepted", jobs.GATE_SCHEMA).unionByName(store.read("rejected", jobs.GATE_SCHEMA))
+    assert sorted(out.select(*enrolment.GATE_COLUMNS).collect()) == sorted(enrolment.registration_gate(
+        spark, odd_dir).collect())
+
+
+def test_warnings_come_once_at_the_second_fail(spark, small_dir, scratch):
+    parts = _land(spark, small_dir, "exam_result", 4, f"{scratch}/landing")
+    flat = [os.path.join(p, f) for p in parts for f in os.listdir(p) if f.endswith(".parquet")]
+    _run_in_two_goes(results.start_discipline, spark, flat, f"{scratch}/source",
+                     spark, f"{scratch}/source", small_dir, f"{scratch}/store", f"{scratch}/ck")
+    t, store = Tables(spark, small_dir), TableStore(spark, f"{scratch}/store")
+    notices = store.read("discipline_notice", results.NOTICE).collect()
+    assert sorted(str(r.student_id) for r in notices) == sorted(
+        str(r.student_id) for r in discipline.warning_issuance(spark, small_dir).collect())
+    old = {r.student_id: r["count"] for r in t.student_warning.groupBy("student_id").count().collect()}
+    assert all(r.warnings == 1 + (0 if r.student_id is None else old.get(r.student_id, 0)) for r in notices)
+    suspended = {r.student_id for r in discipline.warn_then_suspend(spark, small_dir).collect() if r.new_warning}
+    assert {r.student_id for r in notices if r.suspended} == suspended
+    students = {r.id: r.academic_status for r in store.read("student", SCHEMAS["student"], t.student).collect()}
+    assert students == {r.id: "Suspended" if r.id in suspended else r.academic_status for r in t.student.collect()}
+    warnings = store.read("student_warning", SCHEMAS["student_warning"], t.student_warning)
+    assert warnings.count() == t.student_warning.count() + len(notices)
+    assert warnings.select("id").distinct().count() == warnings.count()
+    assert store.read("audit_trail", AUDIT_TRAIL).count() == len(suspended)
