@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academica.operators.chains import chain_closure, cycle_members
-from academica.plans.enrolment import passed_pairs
+from academica.plans.enrolment import GATE_CTE, PREREQUISITE_NOT_MET, gate, passed_pairs
 from academica.sources.tables import Tables
 
 
@@ -72,6 +72,52 @@ def next_courses(spark: SparkSession, root: str) -> DataFrame:
     return opened_courses(t.student, t.course, t.registration, t.exam_result)
 
 
+def prerequisite_routes(course: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pairs, routes) of courses with a prerequisite.
+
+    pairs: (course_id, required_course_id, depth), unknown ids included.  routes:
+    (course_id, route, obstacle), the same in order of depth, and UNKNOWN_COURSE or CYCLE
+    if the way has no end.
+    """
+    pairs = chain_closure(course, "id", "prerequisite_course_id").select(
+        F.col("node").alias("course_id"), F.col("reached").alias("required_course_id"), "depth")
+    known = course.select(F.col("id").alias("required_course_id"), F.lit(True).alias("known"))
+    looping = pairs.filter("course_id = required_course_id").select("required_course_id", F.lit(True).alias("loops"))
+    obstacle = F.when(F.col("loops"), F.lit("CYCLE")).when(F.col("known").isNull(), F.lit("UNKNOWN_COURSE"))
+    routes = (pairs.join(known, "required_course_id", "left").join(looping, "required_course_id", "left")
+              .groupBy("course_id").agg(F.sort_array(F.collect_list(F.struct("depth", "required_course_id")))
+                                        ["required_course_id"].alias("route"), F.max(obstacle).alias("obstacle")))
+    return pairs, routes
+
+
+def paths_to(refused: DataFrame, course: DataFrame, passed: DataFrame) -> DataFrame:
+    """(change_id, student_id, course_id, courses_first, obstacle) for requests refused for a prerequisite.
+
+    The way back from the course ends before the first prerequisite that the student has
+    passed, or with the first course that has none.
+    """
+    pairs, routes = prerequisite_routes(course)
+    # Each student and course is looked up once, however often it was requested.
+    reached = (refused.select("student_id", "course_id").distinct().join(pairs, "course_id")
+               .join(passed.select("student_id", F.col("course_id").alias("required_course_id")),
+                     ["student_id", "required_course_id"])
+               .groupBy("student_id", "course_id").agg(F.min("depth").alias("depth")))
+    blocked = F.col("depth").isNull() & F.col("obstacle").isNotNull()
+    steps = F.when(F.col("depth").isNull(), F.col("route")).otherwise(
+        F.slice("route", F.lit(1), F.coalesce(F.col("depth") - 1, F.lit(0)).cast("int")))
+    return (refused.join(reached, ["student_id", "course_id"], "left").join(routes, "course_id")
+            .select("change_id", "student_id", "course_id", F.when(~blocked, F.reverse(steps)).alias("courses_first"),
+                    F.when(blocked, F.col("obstacle")).alias("obstacle")))
+
+
+def enrolment_path(spark: SparkSession, root: str) -> DataFrame:
+    """For each request refused for a missing prerequisite, the courses to pass first, in order."""
+    t = Tables(spark, root)
+    refused = gate(t.register_change, t.course, t.registration, t.exam_result).filter(
+        F.col("verdict") == PREREQUISITE_NOT_MET).select("change_id", "student_id", "course_id")
+    return paths_to(refused, t.course, passed_pairs(t.registration, t.exam_result))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 
@@ -100,3 +146,24 @@ FROM student s JOIN course c ON EXISTS (
   SELECT 1 FROM registration r JOIN exam_result e ON e.registration_id = r.id
   WHERE e.status = 'PASS' AND r.student_id = s.id AND r.course_id = c.prerequisite_course_id)
 WHERE NOT EXISTS (SELECT 1 FROM registration r WHERE r.student_id = s.id AND r.course_id = c.id)"""
+
+ENROLMENT_PATH_SQL = f"""WITH RECURSIVE {GATE_CTE},
+walk AS (
+  SELECT change_id, student_id, course_id, course_id AS at, []::BIGINT[] AS courses_first, NULL::VARCHAR AS obstacle,
+         false AS ended
+  FROM gated WHERE verdict = 'PREREQUISITE_NOT_MET'
+  UNION ALL
+  SELECT w.change_id, w.student_id, w.course_id, c.prerequisite_course_id,
+         CASE WHEN s.ends OR s.obstacle IS NOT NULL THEN w.courses_first
+              ELSE list_prepend(c.prerequisite_course_id, w.courses_first) END,
+         s.obstacle, s.ends OR s.obstacle IS NOT NULL
+  FROM walk w JOIN course c ON c.id = w.at
+  LEFT JOIN passed p ON p.student_id = w.student_id AND p.course_id = c.prerequisite_course_id
+  LEFT JOIN course n ON n.id = c.prerequisite_course_id,
+  LATERAL (SELECT c.prerequisite_course_id IS NULL OR p.student_id IS NOT NULL AS ends,
+                  CASE WHEN c.prerequisite_course_id IS NULL OR p.student_id IS NOT NULL THEN NULL
+                       WHEN n.id IS NULL THEN 'UNKNOWN_COURSE'
+                       WHEN list_contains(w.courses_first, n.id) OR n.id = w.course_id THEN 'CYCLE' END AS obstacle) s
+  WHERE NOT w.ended)
+SELECT change_id, student_id, course_id, CASE WHEN obstacle IS NULL THEN courses_first END AS courses_first, obstacle
+FROM walk WHERE ended"""

@@ -490,7 +490,7 @@ def write_strict_gate(spark: SparkSession, root: str, store_root: str,
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 
-_GATE_CTE = """
+GATE_CTE = """
 requests AS (SELECT DISTINCT ON (change_id) * FROM register_change WHERE op = 'INSERT'),
 passed AS (
   SELECT DISTINCT r.student_id, r.course_id FROM registration r
@@ -507,14 +507,14 @@ judged AS (
 gated AS (
   SELECT *, verdict IN ('NO_PREREQUISITE', 'PREREQUISITE_MET') AS eligible FROM judged)"""
 
-REGISTRATION_GATE_SQL = f"WITH {_GATE_CTE} SELECT * FROM gated"
+REGISTRATION_GATE_SQL = f"WITH {GATE_CTE} SELECT * FROM gated"
 
-REGISTRATION_GATE_STRICT_SQL = f"""WITH {_GATE_CTE}
+REGISTRATION_GATE_STRICT_SQL = f"""WITH {GATE_CTE}
 SELECT CAST(ts AS DATE) AS batch_date, student_id, count(*)::BIGINT AS requests,
        count_if(NOT eligible)::BIGINT AS rejected, count_if(NOT eligible) = 0 AS committed
 FROM gated GROUP BY ALL"""
 
-GATE_REJECTIONS_BY_COURSE_SQL = f"""WITH {_GATE_CTE}
+GATE_REJECTIONS_BY_COURSE_SQL = f"""WITH {GATE_CTE}
 SELECT course_id, verdict, count(*)::BIGINT AS requests,
        count(DISTINCT student_id)::BIGINT AS students
 FROM gated GROUP BY ALL"""
@@ -578,7 +578,7 @@ def write_change_validation(spark: SparkSession, root: str, store_root: str,
     })
 
 # All changes, with whether each is applied (``done``).
-APPLIED_CHANGES_CTE = f"""{_GATE_CTE},
+APPLIED_CHANGES_CTE = f"""{GATE_CTE},
 distinct_changes AS (SELECT DISTINCT ON (change_id) * FROM register_change),
 valid AS (
   SELECT * FROM distinct_changes

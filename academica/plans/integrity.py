@@ -131,7 +131,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
-def _row_reasons(df: DataFrame, name: str) -> DataFrame:
+def row_reasons(df: DataFrame, name: str) -> DataFrame:
     """The table with ``reasons``: the rules the row breaks (empty when loadable)."""
     key = PRIMARY_KEYS[name]
     reasons = [F.when(bad, F.lit(f"{check.upper()}:{c}")) for check, c, bad in _faults(df, name)]
@@ -148,7 +148,7 @@ def _row_reasons(df: DataFrame, name: str) -> DataFrame:
 
 def _flagged(t: Tables) -> dict[str, DataFrame]:
     """Distinct rows of every record table with their ``reasons``."""
-    return {name: _row_reasons(getattr(t, name).dropDuplicates(), name) for name in PRIMARY_KEYS}
+    return {name: row_reasons(getattr(t, name).dropDuplicates(), name) for name in PRIMARY_KEYS}
 
 
 def load_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, DataFrame]]:

@@ -8,7 +8,7 @@ followed with ``follow_chains`` grouped by snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from academica.operators.chains import cycle_members, follow_chains
@@ -166,6 +166,31 @@ def locked_account_sessions(spark: SparkSession, root: str) -> DataFrame:
             .select("username", "account_status", "sessions", "first_seen", "last_seen"))
 
 
+def wait_periods(session_snapshot: DataFrame) -> DataFrame:
+    """One row per period in which a session waited in snapshot after snapshot of its instance.
+
+    (inst_id, sid, serial, started_at, ended_at, snapshots, blockers, ongoing).  A period
+    goes on when the blocker changes, and ends with a snapshot in which the session is
+    absent or doesn't wait; ``ongoing`` periods reach the instance's last snapshot.
+    """
+    taken = (session_snapshot.select("inst_id", "snapshot_ts").distinct()
+             .withColumn("at", F.row_number().over(Window.partitionBy("inst_id").orderBy("snapshot_ts")))
+             .withColumn("last", F.max("snapshot_ts").over(Window.partitionBy("inst_id"))))
+    session = Window.partitionBy("inst_id", "sid", "serial").orderBy("snapshot_ts")
+    # Within a run of successive snapshots, both numbers grow alike.
+    return (waiting(session_snapshot).join(taken, ["inst_id", "snapshot_ts"])
+            .withColumn("run", F.col("at") - F.row_number().over(session))
+            .groupBy("inst_id", "sid", "serial", "run")
+            .agg(F.min("snapshot_ts").alias("started_at"), F.max("snapshot_ts").alias("ended_at"),
+                 F.count("*").alias("snapshots"), F.sort_array(F.collect_set("blocking_session")).alias("blockers"),
+                 F.max(F.col("snapshot_ts") == F.col("last")).alias("ongoing")).drop("run"))
+
+
+def wait_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each session was stuck waiting, and on whom."""
+    return wait_periods(Tables(spark, root).session_snapshot)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Each statement states a job's result over the raw tables, for comparison in tests.
 
@@ -260,3 +285,17 @@ SELECT a.username, a.account_status, count(*)::BIGINT AS sessions,
        min(d.snapshot_ts) AS first_seen, max(d.snapshot_ts) AS last_seen
 FROM d JOIN db_account a ON a.username = d.username
 WHERE a.account_status <> 'OPEN' GROUP BY ALL"""
+
+WAIT_EPISODES_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM session_snapshot),
+taken AS (
+  SELECT inst_id, snapshot_ts, row_number() OVER (PARTITION BY inst_id ORDER BY snapshot_ts) AS at,
+         max(snapshot_ts) OVER (PARTITION BY inst_id) AS last
+  FROM (SELECT DISTINCT inst_id, snapshot_ts FROM rows)),
+runs AS (
+  SELECT r.*, t.last, t.at - row_number() OVER (PARTITION BY r.inst_id, sid, serial ORDER BY r.snapshot_ts) AS run
+  FROM rows r JOIN taken t USING (inst_id, snapshot_ts) WHERE blocking_session IS NOT NULL)
+SELECT inst_id, sid, serial, min(snapshot_ts) AS started_at, max(snapshot_ts) AS ended_at,
+       count(*) AS snapshots, list_sort(list(DISTINCT blocking_session)) AS blockers,
+       bool_or(snapshot_ts = last) AS ongoing
+FROM runs GROUP BY inst_id, sid, serial, run"""

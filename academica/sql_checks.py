@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from academica.plans import curriculum as c, discipline as d, enrolment as e
 from academica.plans import grading as g, history as h, integrity as i, monitoring as m, reports as r, term as t
+from academica.streaming import results as p
 
 REFERENCE_SQL: dict[str, str] = {
     "exam_result_load": g.EXAM_RESULT_LOAD_SQL,
@@ -75,5 +76,8 @@ REFERENCE_SQL: dict[str, str] = {
     "load_academic_tables": i.LOAD_ACADEMIC_TABLES_SQL,
     "prerequisite_closure": c.PREREQUISITE_CLOSURE_SQL,
     "prerequisite_cycles": c.PREREQUISITE_CYCLES_SQL,
+    "enrolment_path": c.ENROLMENT_PATH_SQL,
+    "wait_episodes": m.WAIT_EPISODES_SQL,
+    "passed_courses_stream": p.PASSED_COURSES_SQL,
     "next_courses": c.NEXT_COURSES_SQL,
 }

@@ -9,7 +9,7 @@ import pytest
 from academica.plans import (curriculum, discipline, enrolment, grading, history, integrity, monitoring,
                              reports, term)
 from academica.sql_checks import REFERENCE_SQL
-from academica.streaming import jobs as streams
+from academica.streaming import jobs as streams, results
 from conftest import data_root
 from sql_compare import compare, duck
 
@@ -77,6 +77,9 @@ JOBS = {
     "load_academic_tables": integrity.load_academic_tables,
     "prerequisite_closure": curriculum.prerequisite_closure,
     "prerequisite_cycles": curriculum.prerequisite_cycles,
+    "enrolment_path": curriculum.enrolment_path,
+    "wait_episodes": monitoring.wait_episodes,
+    "passed_courses_stream": results.passed_courses_stream,
     "next_courses": curriculum.next_courses,
 }
 
