@@ -12,6 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from academica.operators.ids import assign_ids
+from academica.session import checkpoint_root
+
+
+def stored_once(detail: DataFrame) -> DataFrame:
+    """The rows of a report, written to the shared checkpoint folder: numbering, counts and totals all read them."""
+    checkpoint_root(detail.sparkSession)
+    return detail.checkpoint()
 
 
 def report_lines(detail: DataFrame, line: Column, order_by: list[str], header: str,
@@ -19,6 +26,7 @@ def report_lines(detail: DataFrame, line: Column, order_by: list[str], header: s
                  ) -> DataFrame:
     """(line_no, line): ``header``, one ``line`` per detail row, then ``footer``.
 
+    ``detail`` is read several times (see ``stored_once``).
     ``footer`` columns may use scalar subqueries (totals).  When ``empty_text``
     is given and there are no detail rows, the report is that single line.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academica.functions.text import concat_text
-from academica.operators.render import report_lines
+from academica.operators.render import report_lines, stored_once
 from academica.plans.grading import result_period_load
 from academica.sources.tables import Tables
 
@@ -81,7 +81,7 @@ def course_summary_for_course(spark: SparkSession, root: str, course_id: int = 2
 def course_report_lines(registration: DataFrame, exam_result: DataFrame,
                         course_id: int) -> DataFrame:
     """One course's report as (line_no, line): header, a line per result, two totals."""
-    rows = course_results(registration, exam_result, course_id)
+    rows = stored_once(course_results(registration, exam_result, course_id))
     line = concat_text(F.col("student_id"), "  ", F.col("grade"), "  ", F.col("status"))
     totals = rows.agg(*_pass_fail())
     passed = totals.select("pass_count").scalar()
@@ -115,7 +115,7 @@ def exam_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def exam_schedule_lines(exam: DataFrame, course: DataFrame) -> DataFrame:
     """The schedule as (line_no, line), or the single line 'No exams are scheduled.'."""
-    rows = schedule(exam, course)
+    rows = stored_once(schedule(exam, course))
     line = concat_text(F.col("course_name"), "  ",
                        F.date_format("exam_date", "yyyy-MM-dd HH:mm:ss"), "  ", F.col("exam_type"))
     return report_lines(rows, line, ["exam_id"], header="Course  Exam date  Exam type",
