@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from academica.llm.tables import read
 
@@ -168,10 +169,9 @@ def _judged(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFra
     rows = rows.sort_values(["lang", "piece"]).reset_index(drop=True)
     names = sorted(set(rows.lang))
     w = train(rows.piece.tolist(), np.array([names.index(x) for x in rows.lang]), len(names)) if names else {}
-    row = F.struct(*columns).alias("row")
-    kind = docs.select(row).schema["row"].dataType.simpleString()
-    return docs.select(row, "text").mapInArrow(
-        _predict(w, names), f"row {kind}, lang_pred string, score double, has_letter boolean")
+    own = docs.select(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in columns]).alias("row"), "text")
+    schema = T.StructType.fromDDL("lang_pred string, score double, has_letter boolean")
+    return own.mapInArrow(_predict(w, names), T.StructType([own.schema["row"], *schema.fields]))
 
 
 def identify(docs: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFrame:

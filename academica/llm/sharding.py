@@ -10,24 +10,39 @@ likely up to the quality of the row hash.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from academica.llm.tables import partitions_of, read, running_total
 
-#: Largest population that numpy draws from exactly.
-EXACT_DRAW = 10**9
+#: Populations below this are drawn from by numpy, which knows no larger ones.
+NUMPY_DRAW = 10**9
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
     """How many of ``n`` rows drawn from good + bad rows are good."""
     total = good + bad
-    if total < EXACT_DRAW:
-        return int(rng.hypergeometric(good, bad, n)) if total else 0
-    p = good / total
-    spread = (n * p * (1 - p) * (total - n) / (total - 1)) ** 0.5
-    return int(min(max(round(rng.normal(n * p, spread)), n - bad, 0), n, good))
+    return (int(rng.hypergeometric(good, bad, n)) if total else 0) if total < NUMPY_DRAW else _invert(rng, good, bad, n)
+
+
+def _invert(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """The same for any population, by its cumulative distribution.
+
+    Chances are built up from the most likely number outwards by their ratios, exact to
+    rounding.  What lies beyond 12 standard deviations is less likely than rounding can show.
+    """
+    total = good + bad
+    mode = (n + 1) * (good + 1) // (total + 2)
+    reach = 12 * math.isqrt(1 + n * good // total * bad // total * (total - n) // max(total - 1, 1)) + 40
+    low, high = max(n - bad, 0, mode - reach), min(n, good, mode + reach)
+    k = np.arange(low, high, dtype=float)
+    steps = np.log(good - k) + np.log(n - k) - np.log(k + 1) - np.log(bad - n + k + 1)
+    logs = np.concatenate(([0.0], np.cumsum(steps)))
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(chances, rng.random() * chances[-1], "right"))
 
 
 def communication_matrix(bucket_rows: list[int], shard_rows: list[int], seed: int) -> np.ndarray:

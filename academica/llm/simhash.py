@@ -51,14 +51,14 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document; NULL text has no words."""
+    """(doc_id, body, fingerprint) of every document; NULL text has no words.  ``body`` is the text's hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             prints = [fingerprint(t.as_py(), words) for t in b["text"]]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, fingerprint long")
+            yield pa.RecordBatch.from_arrays([b["doc_id"], b["body"], pa.array(prints, pa.int64())],
+                                             ["doc_id", "body", "fingerprint"])
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("body"), "text").mapInArrow(
+        run, "doc_id long, body long, fingerprint long")
 
 
 def _split(lo: np.ndarray, hi: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -186,32 +186,45 @@ def near_links(nodes: DataFrame, max_distance: int, group_rows: int = GROUP_ROWS
             .mapInArrow(_link(max_distance), "a long, b long"))
 
 
+def _labelled(docs: DataFrame, words: int, max_distance: int) -> DataFrame:
+    """``fingerprints`` with ``component``, one of the fingerprints that links reach.
+
+    Equal fingerprints are one node, whatever their number and their documents' ids.
+    """
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, words).checkpoint()
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    linked = components(near_links(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
+    return (prints.join(linked, "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked at ``max_distance`` bits or fewer.
 
     ``fingerprint`` has 16 hex digits; ``component_id`` is the smallest doc_id that
-    links reach, the document itself included.  Equal fingerprints are joined
-    once, whatever their number.  Documents without words share fingerprint 0.
-    Rows with a NULL doc_id are members, never representatives of others.
+    links reach, the document itself included, and NULL if all these are.  Documents
+    without words share fingerprint 0.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    linked = components(near_links(nodes.filter("node IS NOT NULL"), max_distance))
-    label = (nodes.join(linked, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(label, "fingerprint").select(
+    labelled = _labelled(docs, words, max_distance)
+    lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return labelled.join(lowest, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, the smallest doc_id.
 
-    Rows with a NULL doc_id can't be told apart and stay.
+    A NULL doc_id counts as the largest.  Texts that share a doc_id are judged one by
+    one; rows equal in id and text stay or go together.
     """
-    gone = (near_duplicates(docs, words, max_distance)
-            .filter("doc_id != component_id").select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    labelled = _labelled(docs, words, max_distance)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "body")
+    first = labelled.groupBy("component").agg(F.min(place).alias("first"))
+    gone = labelled.join(first, "component").filter(place != F.col("first")).select(
+        F.col("doc_id").alias("_id"), F.col("body").alias("_body")).distinct()
+    same = docs["doc_id"].cast("long").eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_body"])
+    return docs.join(gone, same, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,6 +110,17 @@ def test_drop_near_copies_keeps_one_of_each_component(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(brute_components(rows).values()))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    long = [" ".join(f"{c}{i}" for i in range(80)) for c in "abcd"]
+    rows = [(5, long[0]), (3, long[0] + " end"), (5, long[1]), (9, long[1] + " end"), (None, long[2]),
+            (None, long[2] + " end"), (7, long[3]), (7, long[3])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, _id string")
+    prints = {t: simhash.fingerprint(t) for _, t in rows}
+    assert all((prints[t] ^ prints[t + " end"]).bit_count() <= 3 for t in long[:3])
+    kept = sorted((r.doc_id or 0, r.text[0]) for r in simhash.drop_near_copies(docs).collect())
+    assert kept == [(0, "c"), (3, "a"), (5, "b"), (7, "d"), (7, "d")]
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
@@ -129,7 +140,16 @@ def test_communication_matrix_has_the_given_margins():
     assert matrix.sum(1).tolist() == [5, 0, 90, 33] and matrix.sum(0).tolist() == [43, 43, 42]
     draws = [sharding.communication_matrix([50, 50], [50, 50], s)[0, 0] for s in range(500)]
     assert abs(np.mean(draws) - 25) < 0.5 and abs(np.var(draws) - 6.3) < 1.5
-    assert sharding._draw(np.random.default_rng(1), 2 * 10**9, 2 * 10**9, 10**9) == pytest.approx(5 * 10**8, rel=1e-3)
+
+
+def test_draws_from_any_population_follow_the_same_law():
+    rng = np.random.default_rng(1)
+    for good, bad, n in [(30, 20, 25), (3, 500, 40), (500, 3, 480), (1, 1, 1), (0, 9, 4), (9, 0, 4)]:
+        mine = np.bincount([sharding._invert(rng, good, bad, n) for _ in range(4000)], minlength=n + 1)
+        known = np.bincount(rng.hypergeometric(good, bad, n, 4000), minlength=n + 1)
+        assert np.abs(np.cumsum(mine - known)).max() < 180           # Kolmogorov-Smirnov, far beyond chance
+    draws = [sharding._draw(rng, 2 * 10**9, 10**10, 10**6) for _ in range(800)]
+    assert abs(np.mean(draws) - 10**6 / 6) < 80 and 0.8 < np.var(draws) / (10**6 * 5 / 36) < 1.25
 
 
 def test_empty_tables(spark):

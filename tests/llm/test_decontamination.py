@@ -53,6 +53,18 @@ def test_leaks_with_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in table} - {i for i, _ in got}
 
 
+def test_short_items_match_whole_lines_and_texts(spark):
+    docs = [(1, "here is\nwhat Is  this?\nand more"), (2, "well what is this? yes"), (3, "WHAT is\nthis?"),
+            (None, "what is this?"), (None, "quite clean"), (1, "clean as well"), (5, None), (6, "")]
+    df = spark.createDataFrame([(i, t, 1, "x") for i, t in docs], SCHEMA)
+    bench = spark.createDataFrame([(1, "what is this?"), (1, "no such thing"), (2, ""), (3, None)],
+                                  "item_id long, text string")
+    found = leaks(df, bench).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.first_word, r.end_word, r.agreeing) for r in found) == [
+        (0, 1, 0, 3, 3), (1, 1, 2, 5, 3), (3, 1, 0, 3, 3)]
+    assert {r.text for r in drop_leaks(df, bench).collect()} == {docs[1][1], "quite clean", "clean as well", None, ""}
+
+
 def test_word_hashes_depend_on_the_word_alone():
     a, b = word_hashes("Ab  cd\tab é"), word_hashes("x é ab")
     assert len(a) == 4 and a[0] == a[2] == b[2] and a[3] == b[1] and len(set(a)) == 3

@@ -66,3 +66,10 @@ def test_documents_without_any_label_are_kept(spark):
     odd = [(-1, None, None, "x"), (-2, "", None, "x"), (-3, "12 -- 7!", None, "x")]
     kept = language.keep_identified(spark.createDataFrame(docs + odd, SCHEMA)).collect()
     assert sorted(map(tuple, kept)) == docs
+
+
+def test_stage_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "some text", None, 2), (2, "12 34", None, 3)],
+                                 "doc_id long, text string, lang string, `odd name.` int")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
