@@ -96,7 +96,8 @@ def test_shards(spark, folder):
 
 
 def test_scores(spark, folder):
-    tokens = {i: [*(t or "").lower().split(), ""] for i, t, *_ in invented_documents()}
+    texts = {i: t for i, t, *_ in invented_documents()}
+    tokens = {i: [*(t or "").lower().split(), ""] for i, t in texts.items()}
     counts = Counter(w for i, words in tokens.items() if not left_out(i, 7) for w in words)
     total = sum(counts.values())
     found = mixing_lm.document_scores(spark, folder).collect()
@@ -106,7 +107,11 @@ def test_scores(spark, folder):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
             left_out(r.doc_id, 7), len(words), sum(counts[w] > 0 for w in words), total)
+        size = len((texts[r.doc_id] or "").encode())
         assert r.base_score == pytest.approx(base) and r.score < 0
+        assert r.bits_per_byte == pytest.approx(-r.score / math.log10(2) / (size + 1))
+    held_out = [r.bits_per_byte for r in found if r.held_out and r.n_tokens > 500]
+    assert len(held_out) > 2 and max(held_out) < 1.5          # random words from so short a list: about 1 bit
 
 
 def test_pipeline_stages(spark, scratch):
