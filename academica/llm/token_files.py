@@ -280,6 +280,6 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(read(spark, folder, "documents"), path)
     back = read_token_files(spark, path).select(
         "part", "frame", "place", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
+        F.crc32("ids").alias("ids_crc32")).checkpoint()         # ordering them reads them twice; decoded once
     return running_total(back, ["part", "frame", "place"], "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
