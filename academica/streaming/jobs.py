@@ -16,7 +16,7 @@ from academica.plans.enrolment import (GATE_COLUMNS, audit_rows, change_reason,
 from academica.plans.monitoring import SESSION_COLUMNS
 from academica.session import checkpoint_root
 from academica.sources.schemas import AUDIT_TRAIL, SCHEMAS
-from academica.sources.store import APPEND, REPLACE, Buckets, TableStore
+from academica.sources.store import APPEND, REPLACE, Buckets, Run, TableStore
 from academica.sources.tables import Tables, stream_table, table_path
 
 
@@ -163,20 +163,25 @@ REQUESTS = T.StructType([f for f in EVENTS.fields if f.name not in ("id", "outco
 LARGEST = T.StructType([T.StructField("id", T.LongType())])
 
 
-def current_registration(spark: SparkSession, store_root: str, base: DataFrame) -> DataFrame:
-    """The registration table kept by the streaming merge, as of its last commit (``base`` before the first).
+def stored_registration(run: Run, base: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The registration table as stored, else ``base``; of named rows, only the buckets that hold ``ids`` (id) if given.
 
-    Accepted inserts that came without an id are numbered here, in change_id order
-    after the largest id that the feed has named: no other change can name those ids.
+    Accepted inserts that came to the streaming merge without an id are numbered here, in
+    change_id order after the largest id that the feed has named: no other change can name those ids.
     """
-    store = TableStore(spark, store_root)
-    snap = store.committed_runs()
-    named = store.read("registration", SCHEMAS["registration"], base, snapshot=snap)
-    largest = F.coalesce(store.read("largest_id", LARGEST, snapshot=snap).agg(F.max("id")).scalar(), F.lit(0))
-    requests = store.read("registration_request", REQUESTS, snapshot=snap)
-    numbered = assign_ids(requests, ["change_id"], "id", start=largest + F.lit(1)).filter("eligible")
     columns = SCHEMAS["registration"].fieldNames()
-    return named.select(*columns).unionByName(numbered.select(*columns))
+    buckets = None if ids is None else run.touched("registration", ids, "id")
+    named = run.read("registration", SCHEMAS["registration"], base, buckets).select(*columns)
+    if not run.holds("registration_request"):
+        return named
+    largest = F.coalesce(run.read("largest_id", LARGEST).agg(F.max("id")).scalar(), F.lit(0))
+    numbered = assign_ids(run.read("registration_request", REQUESTS), ["change_id"], "id", start=largest + F.lit(1))
+    return named.unionByName(numbered.filter("eligible").select(*columns))
+
+
+def current_registration(spark: SparkSession, store_root: str, base: DataFrame) -> DataFrame:
+    """The registration table kept by the streaming merge, as of its last commit (``base`` before the first)."""
+    return stored_registration(TableStore(spark, store_root).begin_next("read"), base)
 
 
 def registration_changes_audit(spark: SparkSession, store_root: str) -> DataFrame:

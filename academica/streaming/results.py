@@ -15,7 +15,7 @@ from academica.plans.discipline import MIN_WARNINGS, now, put_suspension_audit,
 from academica.sources.schemas import SCHEMAS
 from academica.sources.store import APPEND, REPLACE, Buckets, Run, TableStore
 from academica.sources.tables import Tables, table_path
-from academica.streaming.jobs import PASSED, each_batch, scratch_folder
+from academica.streaming.jobs import PASSED, each_batch, scratch_folder, stored_registration
 
 # The one FAIL result of a student who is not warned yet, or that the student is warned.
 FAILS = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("warned", T.BooleanType())]
@@ -26,10 +26,7 @@ NOTICE = T.StructType([SCHEMAS["student_warning"][c] for c in ("student_id", "wa
 
 def _with_students(run: Run, t: Tables, results: DataFrame) -> DataFrame:
     """Results with their registration's student and course, from the stored registrations if there are any."""
-    asked = results.select(F.col("registration_id").alias("id"))
-    stored = run.holds("registration")
-    rows = (run.read("registration", SCHEMAS["registration"], buckets=run.touched("registration", asked, "id")) if stored
-            else t.registration)
+    rows = stored_registration(run, t.registration, results.select(F.col("registration_id").alias("id")))
     return results.join(rows.withColumnRenamed("id", "registration_id"), "registration_id")
 
 

@@ -155,3 +155,18 @@ def test_warnings_come_once_at_the_second_fail(spark, small_dir, scratch):
     assert warnings.count() == t.student_warning.count() + len(notices)
     assert warnings.select("id").distinct().count() == warnings.count()
     assert store.read("audit_trail", AUDIT_TRAIL).count() == len(suspended)
+
+
+def test_results_find_registrations_that_came_without_an_id(spark, scratch):
+    from datetime import datetime
+    day = datetime(2024, 11, 1)
+    tables = {"registration": [(1, 10, 5)], "course": [(5, "c", 3, None, None)],
+              "exam_result": [(70, 1, "80", None, "PASS"), (71, 3, "80", None, "PASS")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    changes = [(7, "INSERT", 2, 20, 5, day), (8, "INSERT", None, 21, 5, day)]
+    jobs.merge_arrivals(spark.createDataFrame(changes, SCHEMAS["register_change"]), scratch, f"{scratch}/store")
+    results.start_passed_courses(spark, f"{scratch}/exam_result.parquet", scratch, f"{scratch}/store", f"{scratch}/ck",
+                                 available_now=True).awaitTermination()
+    passed = TableStore(spark, f"{scratch}/store").read("passed_course", jobs.PASSED)
+    assert sorted(tuple(r) for r in passed.collect()) == [(10, 5, 70), (21, 5, 71)]
