@@ -334,7 +334,7 @@ def change_events(register_change: DataFrame, registration: DataFrame, course: D
     return events.checkpoint()
 
 
-def unknown_frequent_ids(events: DataFrame, registration: DataFrame, most: int = FREQUENT) -> DataFrame:
+def unknown_frequent_ids(events: DataFrame, registration: DataFrame, most: int) -> DataFrame:
     """Ids named by over ``most`` changes, though no registration ever has them.
 
     There is at most one for every ``most`` changes, which bounds the result's size.
@@ -345,17 +345,17 @@ def unknown_frequent_ids(events: DataFrame, registration: DataFrame, most: int =
     return often.join(live, "id", "left_anti")
 
 
-def replay(events: DataFrame, registration: DataFrame, exam_result: DataFrame) -> DataFrame:
+def replay(events: DataFrame, registration: DataFrame, exam_result: DataFrame, most: int = FREQUENT) -> DataFrame:
     """Registration rows and changes in their order per id, each change with its ``outcome``.
 
     ``events`` is as ``change_events`` gives it.  The columns are the same, plus
     ``outcome``: APPLIED or why a change did nothing.  Registration rows come first,
     with op 'ROW' and no change_id.  Rows, changes and the results that forbid
     deletions meet in one shuffle on the id, and windows over one sort settle
-    all changes of an id.
+    all changes of an id.  Over ``most`` changes of an id that never exists are settled apart.
     """
     idle = None
-    frequent = unknown_frequent_ids(events, registration)
+    frequent = unknown_frequent_ids(events, registration, most)
     if not frequent.isEmpty():
         # All changes of an id meet in one task.  Those of an unknown id do nothing, so they stay out.
         idle = events.join(F.broadcast(frequent), "id", "left_semi").withColumn("outcome", F.when(

@@ -41,6 +41,21 @@ def test_merge_with_one_unknown_id_named_by_many_changes(spark):
     assert audit.count() == 300
 
 
+def test_frequent_unknown_ids_are_settled_apart_with_the_same_outcome(spark):
+    registration = frame(spark, "registration", [(i, i, 1) for i in range(1, 11)])
+    course = frame(spark, "course", [(1, "c1", 3, None, None), (2, "c2", 3, 1, None)])
+    changes = [(i, "DELETE" if i % 2 else "UPDATE", 99, 1, 1, T0) for i in range(30)]           # never exists
+    changes += [(100 + i, "INSERT", 98, 1, 2, T0) for i in range(30)]                           # never accepted
+    changes += [(200 + i, "UPDATE", 5, i, 1, T0) for i in range(30)]                            # exists
+    changes += [(300, "INSERT", 97, 7, 1, T0)] + [(301 + i, "UPDATE", 97, i, 1, T0) for i in range(30)]
+    results = frame(spark, "exam_result", [])
+    events = enrolment.change_events(frame(spark, "register_change", changes), registration, course, results)
+    assert sorted(r.id for r in enrolment.unknown_frequent_ids(events, registration, 20).collect()) == [98, 99]
+    apart = enrolment.replay(events, registration, results, most=20)
+    together = enrolment.replay(events, registration, results)
+    assert sorted(map(str, apart.select(*together.columns).collect())) == sorted(map(str, together.collect()))
+
+
 def test_warnings_with_one_student_holding_most_failures(spark):
     registration = frame(spark, "registration", [(i, 1 if i <= 900 else i, 1)
                                                  for i in range(1, 1201)])

@@ -295,3 +295,16 @@ def test_chosen_grades_and_result_periods_are_stored(spark, odd_dir, scratch):
     assert kept.count() == periods.filter("reason IS NULL").count()
     raw = {(r.result_id, r.period_start) for r in Tables(spark, odd_dir).result_period.collect()}
     assert bad.count() > 0 and all((r.result_id, r.period_start) in raw for r in bad.collect())
+
+
+def test_rows_known_by_their_keys_are_added_once(spark, scratch):
+    store, schema = TableStore(spark, scratch), T.StructType.fromDDL("at timestamp_ntz, n int")
+    day = lambda d: dt.datetime(2024, 11, d)
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    for days, new in (([1, 2, 2], 2), ([2, 3], 1), ([1], 0), ([], 0)):
+        run = store.begin_next("days")
+        assert run.add_new("day", frame([(day(d), d) for d in days]), ["at", "n"]).count() == new
+        run.tidy("day", schema, most=2)
+        run.commit()
+    assert sorted(r.n for r in store.read("day", schema).collect()) == [1, 2, 3]
+    assert "compacted" in {c.kind for c in store.committed_runs()}
