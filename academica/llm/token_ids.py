@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps at a time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 #: Marks that are a piece of their own after a word.
 MARKS = ".,;:!?"
 
