@@ -24,28 +24,26 @@ LENGTH, END_ID = 2048, 1
 DIMENSIONS, LEVELS, FEATURES = 4, 12, 256
 
 
-def hilbert_key(point: np.ndarray, levels: int = LEVELS) -> int:
-    """Position on the Hilbert curve of a point with integer coordinates below 2**levels."""
-    x = [int(v) for v in point]
+def hilbert_key(points: np.ndarray, levels: int = LEVELS) -> np.ndarray:
+    """Positions on the Hilbert curve of points (along the last axis) with integer coordinates below 2**levels."""
+    x = list(np.moveaxis(np.array(points, np.int64), -1, 0))
     n, top = len(x), 1 << (levels - 1)
     q = top
     while q > 1:                        # undo the turns of each level, from the top
         for i in range(n):
-            if x[i] & q:
-                x[0] ^= q - 1
-            else:
-                t = (x[0] ^ x[i]) & (q - 1)
-                x[0] ^= t
-                x[i] ^= t
+            turned = (x[i] & q) != 0
+            t = np.where(turned, 0, (x[0] ^ x[i]) & (q - 1))
+            x[0] = x[0] ^ np.where(turned, q - 1, t)
+            if i:
+                x[i] = x[i] ^ t
         q >>= 1
     for i in range(1, n):               # Gray code between the dimensions
-        x[i] ^= x[i - 1]
-    t, q = 0, top
+        x[i] = x[i] ^ x[i - 1]
+    t, q = np.zeros_like(x[0]), top
     while q > 1:
-        if x[-1] & q:
-            t ^= q - 1
+        t = t ^ np.where(x[-1] & q, q - 1, 0)
         q >>= 1
-    key = 0
+    key = np.zeros_like(x[0])
     for level in reversed(range(levels)):
         for v in x:
             key = key << 1 | ((v ^ t) >> level & 1)
@@ -56,13 +54,12 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(11).standard_normal((FEATURES, DIMENSIONS))
 
 
-def curve_key(ids: np.ndarray, projection: np.ndarray) -> int:
-    """The Hilbert key of a document's hashed and projected token counts."""
+def curve_cells(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Where a document's hashed and projected token counts lie, in whole coordinates."""
     bins = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(24)
     counts = np.bincount(bins, minlength=FEATURES).astype(float)
     where = (counts / max(np.linalg.norm(counts), 1e-9)) @ projection
-    cells = (0.5 + 0.5 * np.tanh(where)) * ((1 << LEVELS) - 1)
-    return hilbert_key(cells.astype(np.int64))
+    return ((0.5 + 0.5 * np.tanh(where)) * ((1 << LEVELS) - 1)).astype(np.int64)
 
 
 def _encode(content: str, end_id: int):
@@ -73,7 +70,7 @@ def _encode(content: str, end_id: int):
                 b = whole.slice(i, 512)
                 ids = [np.append(enc.encode(t.as_py()), end_id).astype(enc.dtype) for t in b["text"]]
                 yield pa.RecordBatch.from_arrays(
-                    [b["doc_id"], pa.array([curve_key(x, projection) for x in ids], pa.int64()),
+                    [b["doc_id"], pa.array(hilbert_key(np.stack([curve_cells(x, projection) for x in ids])), pa.int64()),
                      pa.array([len(x) for x in ids], pa.int64()),
                      pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "curve", "doc_tokens", "ids"])

@@ -117,3 +117,8 @@ def test_empty_tables(spark, scratch):
     assert packing.pack(empty).count() == 0
     token_files.write_token_files(empty, f"{scratch}/none")
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_hilbert_keys_of_many_points_equal_those_of_each():
+    points = np.random.default_rng(3).integers(0, 1 << packing.LEVELS, (50, packing.DIMENSIONS))
+    assert packing.hilbert_key(points).tolist() == [int(packing.hilbert_key(p)) for p in points]
