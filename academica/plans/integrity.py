@@ -22,10 +22,20 @@ from academica.sources.store import REPLACE, TableStore
 from academica.sources.tables import Tables
 
 
+#: Rows whose keys one task compares.
+TASK_ROWS = 1 << 20
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _row_counts(t: Tables) -> dict[str, int]:
+    """The number of rows of every record table; no column is read for it."""
+    return dict(_union([getattr(t, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+                        for name in PRIMARY_KEYS]).collect())
+
+
 def _faults(df: DataFrame, name: str) -> list[tuple[str, str, Column]]:
     """(check, column, condition) for each required value and byte limit of table ``name``."""
     types = dict(df.dtypes)
@@ -64,19 +74,32 @@ def primary_key_violations(t: Tables) -> DataFrame:
     """Key values held by several rows, or NULL, in every record table.
 
     The (table, key) pairs of all tables are counted in one aggregation, so the
-    tables share a single shuffle instead of one each.
+    tables share a single shuffle instead of one each.  Nearly all keys are distinct,
+    so a task's memory grows with its rows: more rows are dealt to more tasks.
     """
+    tasks = 1 + sum(_row_counts(t).values()) // TASK_ROWS
     keys = _union([getattr(t, name).select(F.lit(name).alias("table_name"),
                                            F.col(key).cast("bigint").alias("key_value"))
                    for name, key in PRIMARY_KEYS.items()])
-    return (keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    return (keys.repartition(tasks, "table_name", "key_value")
+            .groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
             .filter((F.col("rows") > 1) | F.col("key_value").isNull()))
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
-    """Dangling references between the record tables."""
-    return _union([check_foreign_key(getattr(t, child), child, col, getattr(t, parent), key)
-                   for child, col, parent, key in FOREIGN_KEYS])
+    """Dangling references between the record tables.
+
+    A parent table too large for one task is dealt, with its child, to as many tasks as
+    their rows need; smaller ones are left to Spark, which may broadcast them.
+    """
+    rows, parts = _row_counts(t), []
+    for child, col, parent, key in FOREIGN_KEYS:
+        refs, keys = getattr(t, child), getattr(t, parent)
+        if rows[parent] > TASK_ROWS:
+            tasks = 1 + (rows[child] + rows[parent]) // TASK_ROWS
+            refs, keys = refs.filter(F.col(col).isNotNull()).repartition(tasks, col), keys.repartition(tasks, key)
+        parts.append(check_foreign_key(refs, child, col, keys, key))
+    return _union(parts)
 
 
 def length_violations(t: Tables) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from academica.operators.keyed import delete_by_key, insert_rows, update_by_key
-from academica.plans import enrolment, reports
+from academica.plans import enrolment, integrity, reports
+from academica.sources.schemas import SCHEMAS
+from academica.sources.tables import Tables
 from test_reference_sql import JOBS
 
 SLOW_PATHS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
@@ -63,3 +65,19 @@ def test_keyed_changes(spark):
     assert [r.id for r in removed.collect()] == [3]
     grown = insert_rows(table, spark.createDataFrame([(4, "d")], "id bigint, name string"))
     assert grown.where(F.col("id") == 4).collect()[0].n is None
+
+
+def test_keys_of_larger_tables_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    rows = {name: [] for name in SCHEMAS}
+    rows["student"] = [(i // 2 if i < 4 else i, "s", "A", 1) for i in range(400)]      # ids 0 and 1 twice
+    rows["registration"] = [(i, i, None) for i in range(1, 500)]                      # 2, 3 and 400 up are no students
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(integrity, "TASK_ROWS", 30)
+    tables = Tables(spark, scratch)
+    shared, dangling = integrity.primary_key_violations(tables), integrity.foreign_key_violations(tables)
+    assert sorted(map(tuple, shared.collect())) == [("student", 0, 2), ("student", 1, 2)]
+    assert sorted(r.missing_value for r in dangling.collect()) == [2, 3, *range(400, 500)]
+    # 899 rows at about 30 a task, whatever the session's number of shuffle partitions.
+    assert shared.rdd.getNumPartitions() == 30
+    assert dangling.rdd.getNumPartitions() >= 30
