@@ -57,12 +57,15 @@ class _Guesses:
         """For the first n blocks: the guessed id + 1 (0: none) and its 12-bit probability."""
         one = self.last[0][:n] * 40503
         two = self.last[1][:n] * 30011 + one
-        self.at = [(h ^ h >> 9) % SLOTS + self.base[:n] for h in (one, two)]
-        self.found = [t.take(i) for t, i in zip(self.after, self.at)]
-        self.inputs = [_TRUST.take(f & 3) for f in self.found]
-        self.inputs.append(_STRETCH.take(self.rate[:n] >> 4))
-        mixed = sum(w[:n] * x for w, x in zip(self.weights, self.inputs)) >> 16
-        self.chance = _SQUASH.take(mixed + 2048, mode="clip")
+        self.at = [((h ^ h >> 9) & SLOTS - 1) + self.base[:n] for h in (one, two)]
+        # All places are inside their tables; clipping them is faster than having them checked.
+        self.found = [t.take(i, mode="clip") for t, i in zip(self.after, self.at)]
+        self.inputs = [_TRUST.take(f & 3, mode="clip") for f in self.found]
+        self.inputs.append(_STRETCH.take(self.rate[:n] >> 4, mode="clip"))
+        mixed = self.weights[0][:n] * self.inputs[0]
+        for w, x in zip(self.weights[1:], self.inputs[1:]):
+            mixed += w[:n] * x
+        self.chance = _SQUASH.take((mixed >> 16) + 2048, mode="clip")
         first, second = self.found
         return np.where(second > 0, second, first) >> 2, self.chance
 
@@ -107,10 +110,10 @@ class _Range:
         np.multiply(part, size.view(np.uint64), out=span)
         rows = np.flatnonzero(((low ^ low + span) < _SETTLED) | (span < _LEAST))
         while len(rows):
-            a, b, at = low.take(rows), span.take(rows), self.pos.take(rows)
+            a, b, at = (x.take(rows, mode="clip") for x in (low, span, self.pos))
             b = np.where((a ^ a + b) < _SETTLED, b, np.uint64(0) - a & _LEAST - np.uint64(1))
             if self.decoding:
-                self.code[rows] = self.code.take(rows) << _WORD | self.words.take(at)
+                self.code[rows] = self.code.take(rows, mode="clip") << _WORD | self.words.take(at, mode="clip")
             else:
                 self.words[at] = a >> np.uint64(48)
             self.pos[rows] = at + 1
@@ -129,7 +132,9 @@ class _Range:
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids, and frequencies of at least 1 that sum to at most 2**ID_BITS."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)               # ids are below the vocabulary's size
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     spare = (1 << ID_BITS) - len(symbols)
     return symbols, 1 + counts * spare // max(1, len(ids))
 
@@ -141,14 +146,15 @@ def _shape(n: int) -> tuple[int, int]:
 
 def encode_ids(ids: np.ndarray) -> dict:
     """A frame's coded blocks: model, block_bytes, block_crc32 and payload."""
-    ids = ids.astype(np.int64)
     if not len(ids):
         return {"model": b"", "block_bytes": [], "block_crc32": [], "payload": b""}
     symbols, size = _frequencies(ids)
     start = np.cumsum(size) - size
     blocks, tail = _shape(len(ids))
     by_step = np.zeros(blocks * BLOCK_IDS, np.int32)
-    by_step[:len(ids)] = np.searchsorted(symbols, ids)
+    rank = np.zeros(symbols[-1] + 1, np.int32)
+    rank[symbols] = np.arange(len(symbols))
+    by_step[:len(ids)] = rank[ids]
     by_step = np.ascontiguousarray(by_step.reshape(blocks, BLOCK_IDS).T)
     model, coder = _Guesses(blocks), _Range(blocks)
     for step in range(min(BLOCK_IDS, len(ids))):
@@ -158,8 +164,8 @@ def encode_ids(ids: np.ndarray) -> dict:
         right = guess == now + 1
         p = chance.astype(np.int64)
         rest = 4096 - p
-        coder.narrow(n, np.where(right, 0, (p << ID_BITS) + start.take(now) * rest),
-                     np.where(right, p << ID_BITS, size.take(now) * rest))
+        coder.narrow(n, np.where(right, 0, (p << ID_BITS) + start.take(now, mode="clip") * rest),
+                     np.where(right, p << ID_BITS, size.take(now, mode="clip") * rest))
         model.learn(n, right.view(np.int8).astype(np.int32), now)
     used = coder.finish()
     raw = ids.astype("<u4")
@@ -195,7 +201,7 @@ def decode_ids(count: int, model: bytes, block_bytes: list[int], block_crc32: li
         over = target - (p << ID_BITS)
         right = over < 0
         # Both numbers are below 2**32, so the rounded quotient has the exact floor.
-        drawn = of_target.take((np.maximum(over, 0) / rest).astype(np.int64))
+        drawn = of_target.take((np.maximum(over, 0) / rest).astype(np.int64), mode="clip")
         now = np.where(right, guess - 1, drawn)
         coder.narrow(n, np.where(right, 0, (p << ID_BITS) + start.take(now, mode="clip") * rest),
                      np.where(right, p << ID_BITS, size.take(now, mode="clip") * rest))

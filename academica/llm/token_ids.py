@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import os
@@ -10,10 +11,10 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker keeps at a time.
-CACHED_WORDS = 800_000
-#: Marks that are a piece of their own after a word.
-MARKS = ".,;:!?"
+#: Words whose ids a worker keeps at a time, besides as many that it met before.
+CACHED_WORDS = 400_000
+#: Marks that are a piece of their own after a word, however many follow each other.
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -30,15 +31,18 @@ def _byte_letters() -> dict[int, int]:
 
 
 def _inside_odd_words(token: dict) -> bool:
-    """Whether an added token only stands inside single words that aren't letters and a mark."""
+    """Whether an added token only stands inside single words that aren't letters and then marks."""
     content = token["content"]
+    letters = content.rstrip(MARKS)
     return (not token.get("lstrip") and not token.get("rstrip") and len(content.split()) == 1
-            and not any(c.isspace() for c in content) and any(not c.isalpha() and c not in MARKS for c in content))
+            and not any(c.isspace() for c in content) and letters != "" and not letters.isalpha())
 
 
 class _Words(dict):
     """Ids, as bytes, of a word with the white space before it; found on first use.
 
+    Raises LookupError for what is no word: nothing at all, or with white space inside.
+
     Keys begin with the sign before the word: a space is left out, "\\n" is a line
     break and "\\r" stands for the start of the text.
     """
@@ -49,31 +53,36 @@ class _Words(dict):
         self.split = tokenizer.model.tokenize
         self.older: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> list[int]:
-        mapped = word.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.split(mapped)]
+    def _piece(self, piece: str) -> bytes:
+        mapped = piece.encode().decode("latin-1").translate(self.letters)
+        return self._bytes([t.id for t in self.split(mapped)])
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype == "<u2" else "I", ids).tobytes()
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED_WORDS:           # words not used since the last time go
             self.older = dict(self)
             self.clear()
         if (out := self.older.get(key)) is None:
+            word = key[1:] if key[:1] in ("\n", "\r") else key
+            if word.split() != [word] and key != "\r\n":
+                raise LookupError("not a word")
             out = self._encode(key)
         self[key] = out
         return out
 
     def _encode(self, key: str) -> bytes:
-        first, word = (key[0], key[1:]) if key[:1] in ("\n", "\r") else (" ", key)
-        ids = self._word("\n") if first == "\n" else []
-        gap = " " if first == " " else ""
-        # Letters are one piece for the tokenizer, and a mark after them another.
-        if word.isalpha():
-            ids += self._word(gap + word)
-        elif word[-1:] in MARKS and word[:-1].isalpha():
-            ids += self._word(gap + word[:-1]) + self._word(word[-1])
-        else:
-            ids += self.tokenizer.encode(gap + word, add_special_tokens=False).ids
-        return array("H" if self.dtype == "<u2" else "I", ids).tobytes()
+        if key[:1] == "\n":
+            return self["\r\n"] + self._encode("\r" + key[1:])
+        text = key[1:] if key[:1] == "\r" else " " + key
+        if text == "\n" or key.isalpha() or text.isalpha():
+            return self._piece(text)
+        # Letters are one piece for the tokenizer, and the marks after them another.
+        letters = key.rstrip(MARKS)
+        if letters != key and letters.lstrip("\r").isalpha():
+            return self[letters] + self["\r" + key[len(letters):]]
+        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class Encoder:
@@ -99,10 +108,11 @@ class Encoder:
         """The ids of ``text`` (NULL: none)."""
         if not text:
             return np.empty(0, self.dtype)
-        if self.by_word and len(text.split()) == text.count(" ") + text.count("\n") + 1:
+        if self.by_word and text[0] != "\n" and "\r" not in text:
             words = text.replace("\n", " \n").split(" ")
             words[0] = "\r" + words[0]
-            return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
+            with contextlib.suppress(LookupError):      # other white space than single signs between words
+                return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
 

@@ -6,12 +6,13 @@ import functools
 import json
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from academica.llm import packing, token_files
+from academica.llm import packing, token_files, token_ids
 from academica.llm.token_ids import encoder, tokenizer_json
 
 ODD = ["", "a", " a", "a ", "x  y", "\n", "a\nb", "a\n\nb", "ab, cd.. e? f!", "_a, b_.", "1a, 2. 3",
@@ -42,6 +43,29 @@ def test_word_by_word_encoding_equals_the_tokenizer():
     assert len(enc.encode("end <|endoftext|> of")) == 4
 
 
+def test_white_space_and_marks_in_all_places():
+    rng, enc = random.Random(8), encoder(tokenizer_json())
+    signs = ["a", "Bé", " ", " ", "\n", "\r", "\t", "\xa0", "\x1c", ".", "##", "'s", "_", "7", "漢", "²"]
+    for text in ("a \rb", "a \n", "\n", "\r", "\r\n", "a\r\nb", *("".join(rng.choices(signs, k=rng.randrange(1, 9))) for _ in range(5000))):
+        assert enc.encode(text).tolist() == expected(text, 0)[:-1], repr(text)
+
+
+def test_memory_for_words_is_bounded(monkeypatch):
+    monkeypatch.setattr(token_ids._Words, "_encode", lambda self, key: b"")
+    words = token_ids._Words(library_tokenizer(), "<u2")
+    for i in range(900_000):
+        words[str(i)]
+    assert len(words) + len(words.older) <= 800_000
+
+
+def test_coding_a_frame_takes_little_memory():
+    ids = np.minimum(np.random.default_rng(4).zipf(1.3, 1 << 19), 50_000).astype("<u2")
+    tracemalloc.start()
+    token_files.encode_ids(ids)
+    assert tracemalloc.get_traced_memory()[1] < 20 * len(ids)
+    tracemalloc.stop()
+
+
 def test_added_tokens_that_take_spaces_or_letters():
     for content, strip in (("<sep>", True), ("house", False)):
         kind = json.loads(tokenizer_json())
