@@ -6,15 +6,26 @@ import contextlib
 import functools
 import json
 import os
+import re
+import unicodedata
 from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps at a time, besides as many that it met before.
 CACHED_WORDS = 400_000
-#: Marks that are a piece of their own after a word, however many follow each other.
-MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+
+
+def _pieces(letter: str, digit: str, mark: str) -> Callable[[str], list[str]]:
+    """Cuts a text as byte-level BPE does: its ids never reach over the end of a piece."""
+    return re.compile(rf"'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{digit}+| ?{mark}+|\s+(?!\S)|\s+").findall
+
+
+ASCII_PIECES = _pieces("[A-Za-z]", "[0-9]", r"[^\sA-Za-z0-9]")
+PIECES = _pieces(r"[^\W\d_]", r"\d", r"(?:[^\s\w]|_)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -30,77 +41,57 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(rest)}
 
 
-def _inside_odd_words(token: dict) -> bool:
-    """Whether an added token only stands inside single words that aren't letters and then marks."""
-    content = token["content"]
-    letters = content.rstrip(MARKS)
-    return (not token.get("lstrip") and not token.get("rstrip") and len(content.split()) == 1
-            and not any(c.isspace() for c in content) and letters != "" and not letters.isalpha())
+def _classed_otherwise(c: str) -> bool:
+    """Numbers like a raised two, separators that aren't white space there, and signs that only newer Unicode has."""
+    return ("\x1c" <= c <= "\x1f" or c.isalnum() and not c.isalpha() and not c.isdecimal()
+            or unicodedata.category(c) == "Cn")
 
 
 class _Words(dict):
-    """Ids, as bytes, of a word with the white space before it; found on first use.
+    """Ids, as bytes, of a piece of text: mostly a word with the space before it; found on first use.
 
-    Raises LookupError for what is no word: nothing at all, or with white space inside.
-
-    Keys begin with the sign before the word: a space is left out, "\\n" is a line
-    break and "\\r" stands for the start of the text.
+    Raises LookupError for pieces that the tokenizer may cut elsewhere.
     """
 
     def __init__(self, tokenizer: Tokenizer, dtype: str):
         super().__init__()
-        self.tokenizer, self.dtype, self.letters = tokenizer, dtype, _byte_letters()
-        self.split = tokenizer.model.tokenize
+        self.code, self.split = "H" if dtype == "<u2" else "I", tokenizer.model.tokenize
+        letters = _byte_letters()
+        self.letters = "".join(chr(letters.get(b, b)) for b in range(256))
         self.older: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        mapped = piece.encode().decode("latin-1").translate(self.letters)
-        return self._bytes([t.id for t in self.split(mapped)])
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return array("H" if self.dtype == "<u2" else "I", ids).tobytes()
-
     def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED_WORDS:           # words not used since the last time go
             self.older = dict(self)
             self.clear()
         if (out := self.older.get(key)) is None:
-            word = key[1:] if key[:1] in ("\n", "\r") else key
-            if word.split() != [word] and key != "\r\n":
-                raise LookupError("not a word")
             out = self._encode(key)
         self[key] = out
         return out
 
     def _encode(self, key: str) -> bytes:
-        if key[:1] == "\n":
-            return self["\r\n"] + self._encode("\r" + key[1:])
-        text = key[1:] if key[:1] == "\r" else " " + key
-        if text == "\n" or key.isalpha() or text.isalpha():
-            return self._piece(text)
-        # Letters are one piece for the tokenizer, and the marks after them another.
-        letters = key.rstrip(MARKS)
-        if letters != key and letters.lstrip("\r").isalpha():
-            return self[letters] + self["\r" + key[len(letters):]]
-        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if not (key.isalpha() or key.isascii() and key.isprintable()) and any(map(_classed_otherwise, key)):
+            raise LookupError("not surely a piece")
+        mapped, _ = charmap_decode(key.encode(), "strict", self.letters)
+        return array(self.code, [t.id for t in self.split(mapped)]).tobytes()
 
 
 class Encoder:
     """Texts to ids, the same as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Such a tokenizer never joins bytes across a single space or line break
-    between words, so words are encoded once and remembered.  Texts with other
-    white space, and other kinds of tokenizer, are encoded whole.
+    Byte-level BPE cuts texts into words, numbers, marks and white space before it
+    looks for ids, so each such piece is encoded once and remembered.  Texts that
+    hold an added token, and other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         kind = json.loads(content)
         pre = kind.get("pre_tokenizer") or {}
-        self.by_word = (kind["model"].get("type", "BPE") == "BPE" and not kind.get("normalizer")
-                        and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
-                        and pre.get("use_regex", True)
-                        and all(map(_inside_odd_words, kind.get("added_tokens") or [])))
+        self.by_piece = (kind["model"].get("type", "BPE") == "BPE" and not kind.get("normalizer")
+                         and pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
+                         and pre.get("use_regex", True))
+        self.added = [t["content"] for t in kind.get("added_tokens") or []]
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.words = _Words(self.tokenizer, self.dtype)
 
@@ -108,11 +99,10 @@ class Encoder:
         """The ids of ``text`` (NULL: none)."""
         if not text:
             return np.empty(0, self.dtype)
-        if self.by_word and text[0] != "\n" and "\r" not in text:
-            words = text.replace("\n", " \n").split(" ")
-            words[0] = "\r" + words[0]
-            with contextlib.suppress(LookupError):      # other white space than single signs between words
-                return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
+        if self.by_piece and not any(t in text for t in self.added):
+            pieces = ASCII_PIECES(text) if text.isascii() else PIECES(text)
+            with contextlib.suppress(LookupError):
+                return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), self.dtype)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
 

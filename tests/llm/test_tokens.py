@@ -45,11 +45,21 @@ def test_word_by_word_encoding_equals_the_tokenizer():
 
 def test_white_space_and_marks_in_all_places():
     rng, enc = random.Random(8), encoder(tokenizer_json())
-    signs = ["a", "Bé", " ", " ", "\n", "\r", "\t", "\xa0", "\x1c", ".", "##", "'s", "_", "7", "漢", "²"]
+    signs = ["a", "Bé", " ", " ", "\n", "\r", "\t", "\xa0", "\x1c", ".", "##", "'s", "_", "7", "漢", "²", "\u0301", "٣", "\u1c89"]
     for text in ("a \rb", "a \n", "\n", "\r", "\r\n", "a\r\nb", *("".join(rng.choices(signs, k=rng.randrange(1, 9))) for _ in range(5000))):
         assert enc.encode(text).tolist() == expected(text, 0)[:-1], repr(text)
 
 
+def test_known_words_need_no_tokenizer_whatever_stands_between_them(monkeypatch):
+    enc = encoder(tokenizer_json())
+    enc.encode("house, Bé.  \t\r\n river 7")
+    text = " river  \t\r\n house, Bé. 7"
+    want = expected(text, 0)[:-1]
+    enc.encode(text)
+    monkeypatch.setattr(enc, "tokenizer", None)
+    assert enc.encode(text).tolist() == want
+
+
 def test_memory_for_words_is_bounded(monkeypatch):
     monkeypatch.setattr(token_ids._Words, "_encode", lambda self, key: b"")
     words = token_ids._Words(library_tokenizer(), "<u2")
